@@ -1,26 +1,32 @@
 """Commit-graph operators: depth, branch of origin, revision ranges, push ranges.
 
 Commits form a DAG per repository (edges child -> parent, only to parents
-present in the repository).  All operators are set-based fixpoints driven
-from the Spark driver: each round joins the *changed* rows (the frontier)
-with the edge list, so a round costs the frontier, not the whole graph.
-Lineage is cut with ``checkpoint()`` into the session's checkpoint folder
-every few rounds, so a lost executor recomputes at most those rounds.
-
-Rounds grow with the graph's depth along the propagated direction, never
-with its size; per round nothing is collected to the driver except a
-frontier count.
+present in the repository).  Every operator works in two phases:
+
+1. **Chain contraction.**  Runs of commits linked one-to-one (a single
+   parent, or a single child, depending on the direction of the question)
+   are collapsed by pointer doubling: every commit learns the end of its run
+   and the value accumulated along it in O(log run length) self-joins.
+2. **Fixpoint over the contracted graph.**  Only run ends (roots, merges,
+   branch points) remain; a semi-naive loop joins the nodes that changed in
+   the previous round with the contracted edges until nothing changes.
+
+Rounds of phase 2 follow the number of merges and branch points along a path,
+not the number of commits.  Each round is a few joins of small frontiers;
+state is checkpointed into the session's checkpoint folder every round, so
+lineage stays flat and a lost executor recomputes at most one round.  Nothing
+but an emptiness test reaches the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
-CHECKPOINT_EVERY = 1
-
 # Patterns naming the merged branch in a merge message, tried in order and anchored at the start:
 # a local branch merge, a remote-tracking merge, a numbered pull request, a ticket key followed
 # by "merge", and "branch > master".
@@ -33,6 +39,12 @@ BRANCH_PATTERNS = [
 ]
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise and cut lineage in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def parent_edges(commits: DataFrame) -> DataFrame:
     """Edges (repo_name, child, parent) to parents present in the same repository."""
     c = commits.select("repo_name", "version_id", "parents")
@@ -41,33 +53,56 @@ def parent_edges(commits: DataFrame) -> DataFrame:
     return e.join(present, ["repo_name", "parent"], "left_semi").distinct()
 
 
-def _cut(df: DataFrame, rnd: int) -> DataFrame:
-    if rnd % CHECKPOINT_EVERY == 0:
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df.cache()
+def _degrees(commits: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per commit its number of present parents and children."""
+    nodes = commits.select("repo_name", F.col("version_id").alias("node"))
+    np_ = edges.groupBy("repo_name", F.col("child").alias("node")).agg(F.count(F.lit(1)).alias("n_par"))
+    nc = edges.groupBy("repo_name", F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("n_chi"))
+    return nodes.join(np_, ["repo_name", "node"], "left").join(nc, ["repo_name", "node"], "left").select(
+        "repo_name", "node", F.coalesce("n_par", F.lit(0)).alias("n_par"), F.coalesce("n_chi", F.lit(0)).alias("n_chi"))
 
 
-def _propagate_best(values: DataFrame, edges: DataFrame, src: str, dst: str, better: str) -> DataFrame:
-    """Fixpoint of value(dst) = best(value(dst), value(src)) along ``edges``.
+def contract(links: DataFrame, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pointer doubling along one-to-one links.
 
-    ``values`` has (repo_name, node, v) with v a comparable struct or NULL.
-    ``better`` is ``min`` or ``max``.  Only nodes whose value changed in the
-    previous round propagate in the next one (semi-naive evaluation).
+    ``links`` has (repo_name, node, ptr, acc): ``ptr`` is the next node of the
+    run (NULL at a run end) and ``acc`` the value of that step.  Returns the
+    same columns with ``ptr`` the run end reached from ``node`` (NULL for run
+    ends themselves) and ``acc`` all steps combined up to and including it.
+    """
+    state = _cut(links)
+    while True:
+        t = state.select("repo_name", F.col("node").alias("ptr"), F.col("ptr").alias("t_ptr"), F.col("acc").alias("t_acc"))
+        j = state.join(t, ["repo_name", "ptr"], "left")
+        hop = F.col("ptr").isNotNull() & F.col("t_ptr").isNotNull()
+        nxt = _cut(j.select(
+            "repo_name", "node",
+            F.when(hop, F.col("t_ptr")).otherwise(F.col("ptr")).alias("ptr"),
+            F.when(hop, combine(F.col("acc"), F.col("t_acc"))).otherwise(F.col("acc")).alias("acc"),
+            hop.alias("moved"),
+        ))
+        if nxt.filter("moved").isEmpty():
+            return nxt.drop("moved")
+        state = nxt.drop("moved")
+
+
+def _fixpoint(values: DataFrame, edges: DataFrame, better: str) -> DataFrame:
+    """Semi-naive fixpoint of v(dst) = best(v(dst), v(src) + w) over (repo_name, src, dst, w).
+
+    ``better`` is ``"max"`` (w numeric, added) or ``"min"`` (w ignored, v structs).
     """
-    agg = F.min if better == "min" else F.max
-    cur = _cut(values, 0)
+    agg = F.max if better == "max" else F.min
+    cur = _cut(values)
     frontier = cur.filter(F.col("v").isNotNull())
-    rnd = 0
     while True:
-        rnd += 1
-        cand = frontier.join(edges.withColumnRenamed(src, "node"), ["repo_name", "node"]).select(
-            "repo_name", F.col(dst).alias("node"), "v").groupBy("repo_name", "node").agg(agg("v").alias("nv"))
+        step = frontier.join(edges.withColumnRenamed("src", "node"), ["repo_name", "node"])
+        nv = (F.col("v") + F.col("w")) if better == "max" else F.col("v")
+        cand = step.groupBy("repo_name", F.col("dst").alias("node")).agg(agg(nv).alias("nv"))
         j = cur.join(cand, ["repo_name", "node"], "left")
-        improves = F.col("nv").isNotNull() & (
-            F.col("v").isNull() | ((F.col("nv") < F.col("v")) if better == "min" else (F.col("nv") > F.col("v"))))
+        gain = (F.col("nv") > F.col("v")) if better == "max" else (F.col("nv") < F.col("v"))
+        improves = F.col("nv").isNotNull() & (F.col("v").isNull() | gain)
         nxt = _cut(j.select("repo_name", "node", F.when(improves, F.col("nv")).otherwise(F.col("v")).alias("v"),
-                            improves.alias("changed")), rnd)
+                            improves.alias("changed")))
         frontier = nxt.filter("changed").select("repo_name", "node", "v")
         if frontier.isEmpty():
             return nxt.select("repo_name", "node", "v")
@@ -77,33 +112,30 @@ def _propagate_best(values: DataFrame, edges: DataFrame, src: str, dst: str, bet
 def commit_depth(commits: DataFrame) -> DataFrame:
     """Generation number: 0 for roots, else 1 + the greatest depth of present parents.
 
-    Depths are pushed from parents to children, keeping the maximum; a
-    child's value is final once no parent changes, which takes as many rounds
-    as the longest path.
+    Runs of single-parent commits contract to their bottom (a root or a
+    merge) with the run length; the longest-path fixpoint then runs over
+    roots and merges only.
     """
     edges = parent_edges(commits)
-    nodes = commits.select("repo_name", F.col("version_id").alias("node"))
-    has_parent = edges.select("repo_name", F.col("child").alias("node")).distinct().withColumn("__hp", F.lit(True))
-    init = nodes.join(has_parent, ["repo_name", "node"], "left").select(
-        "repo_name", "node", F.when(F.col("__hp").isNull(), F.lit(0).cast("bigint")).alias("v"))
-    # A depth grows along child edges: value(child) = max(value(child), value(parent) + 1).
-    agg_edges = edges
-    cur = _cut(init, 0)
-    frontier = cur.filter(F.col("v").isNotNull())
-    rnd = 0
-    while True:
-        rnd += 1
-        cand = frontier.join(agg_edges.withColumnRenamed("parent", "node"), ["repo_name", "node"]).groupBy(
-            "repo_name", F.col("child").alias("node")).agg((F.max("v") + 1).alias("nv"))
-        j = cur.join(cand, ["repo_name", "node"], "left")
-        improves = F.col("nv").isNotNull() & (F.col("v").isNull() | (F.col("nv") > F.col("v")))
-        nxt = _cut(j.select("repo_name", "node", F.when(improves, F.col("nv")).otherwise(F.col("v")).alias("v"),
-                            improves.alias("changed")), rnd)
-        frontier = nxt.filter("changed").select("repo_name", "node", "v")
-        if frontier.isEmpty():
-            break
-        cur = nxt.select("repo_name", "node", "v")
-    return nxt.select("repo_name", F.col("node").alias("version_id"), F.col("v").alias("depth"))
+    deg = _degrees(commits, edges)
+    single = edges.join(deg.filter("n_par = 1").select("repo_name", F.col("node").alias("child")), ["repo_name", "child"])
+    links = deg.join(single.select("repo_name", F.col("child").alias("node"), F.col("parent").alias("ptr")),
+                     ["repo_name", "node"], "left").select(
+        "repo_name", "node", "ptr", F.when(F.col("ptr").isNotNull(), F.lit(1).cast("bigint")).alias("acc"))
+    runs = contract(links, lambda a, b: a + b)
+    # Bottom of each commit's run and the distance to it.
+    bottom = runs.select("repo_name", "node", F.coalesce("ptr", "node").alias("anchor"),
+                         F.coalesce("acc", F.lit(0).cast("bigint")).alias("dist"))
+    merges = deg.filter("n_par > 1").select("repo_name", F.col("node").alias("dst"))
+    medges = edges.join(merges.withColumnRenamed("dst", "child"), ["repo_name", "child"]).join(
+        bottom.withColumnRenamed("node", "parent"), ["repo_name", "parent"]).select(
+        "repo_name", F.col("anchor").alias("src"), F.col("child").alias("dst"), (F.col("dist") + 1).alias("w"))
+    medges = _cut(medges.groupBy("repo_name", "src", "dst").agg(F.max("w").alias("w")))
+    anchors = deg.filter("n_par != 1").select(
+        "repo_name", "node", F.when(F.col("n_par") == 0, F.lit(0).cast("bigint")).alias("v"))
+    anchor_depth = _fixpoint(anchors, medges, "max")
+    return bottom.join(anchor_depth.withColumnRenamed("node", "anchor"), ["repo_name", "anchor"]).select(
+        "repo_name", F.col("node").alias("version_id"), (F.col("v") + F.col("dist")).alias("depth"))
 
 
 def branch_name(message: Column) -> Column:
@@ -118,44 +150,88 @@ def branch_name(message: Column) -> Column:
 def origin_branch(commits: DataFrame) -> DataFrame:
     """Per commit, the branch named by the oldest merge among its strict descendants.
 
-    The oldest merge is the smallest (commit_date, version_id).  Each merge
-    offers itself to its parents; a commit passes the best offer it holds to
-    its own parents.  Values flow from descendants to ancestors, so a commit
-    settles after as many rounds as the distance to its oldest descendant
-    merge.
+    The oldest merge is the smallest (commit_date, version_id).  With
+    ``own(c)`` a merge's key (NULL for other commits), ``best(x)`` is the
+    minimum of ``own(c)`` and ``best(c)`` over the children ``c`` of ``x``.
+    Runs of single-child commits contract upwards to a junction (no child or
+    several); the minimum fixpoint then runs over junctions only.
     """
     edges = parent_edges(commits)
-    merges = commits.filter(F.size("parents") > 1).select(
-        "repo_name", F.col("version_id").alias("node"),
-        F.struct("commit_date", "version_id", "message").alias("own"))
-    nodes = commits.select("repo_name", F.col("version_id").alias("node"))
-    # best(x) = min over children c of min(own(c), best(c)); seed with offers from merges.
-    seed = merges.join(edges.withColumnRenamed("child", "node"), ["repo_name", "node"]).groupBy(
-        "repo_name", F.col("parent").alias("node")).agg(F.min("own").alias("v"))
-    init = nodes.join(seed, ["repo_name", "node"], "left")
-    best = _propagate_best(init, edges, "child", "parent", "min")
-    return best.select(
-        "repo_name", F.col("node").alias("version_id"), branch_name(F.col("v.message")).alias("branch"))
-
-
-def ancestors(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """All ancestors (inclusive) of each (repo_name, qid, node) start.
-
-    Breadth-first over parent edges; each round expands only the nodes first
-    reached in the round before.
+    deg = _degrees(commits, edges)
+    own = commits.select("repo_name", F.col("version_id").alias("node"),
+                         F.when(F.size("parents") > 1, F.struct("commit_date", "version_id", "message")).alias("own"))
+    single = edges.join(deg.filter("n_chi = 1").select("repo_name", F.col("node").alias("parent")), ["repo_name", "parent"])
+    links = deg.select("repo_name", "node").join(
+        single.select("repo_name", F.col("parent").alias("node"), F.col("child").alias("ptr")), ["repo_name", "node"], "left"
+    ).join(own.withColumnRenamed("node", "ptr"), ["repo_name", "ptr"], "left").select(
+        "repo_name", "node", "ptr", F.col("own").alias("acc"))
+    runs = contract(links, lambda a, b: F.least(a, b))
+    top = runs.select("repo_name", "node", F.coalesce("ptr", "node").alias("junction"),
+                      F.when(F.col("ptr").isNotNull(), F.col("acc")).alias("acc"))
+    # Junction edges: from the run end above each child to the junction, carrying own(child) and the run's minimum.
+    child_top = top.join(own, ["repo_name", "node"]).select(
+        "repo_name", F.col("node").alias("child"), F.col("junction").alias("src"),
+        F.least(F.col("own"), F.col("acc")).alias("w"))
+    jedges = edges.join(deg.filter("n_chi != 1").select("repo_name", F.col("node").alias("parent")), ["repo_name", "parent"]).join(
+        child_top, ["repo_name", "child"]).select("repo_name", "src", F.col("parent").alias("dst"), "w")
+    jedges = _cut(jedges)
+    init = deg.filter("n_chi != 1").select("repo_name", "node").join(
+        jedges.groupBy("repo_name", F.col("dst").alias("node")).agg(F.min("w").alias("v")), ["repo_name", "node"], "left")
+    best_j = _fixpoint(init, jedges.select("repo_name", "src", "dst", F.lit(0).alias("w")), "min")
+    res = top.join(best_j.withColumnRenamed("node", "junction"), ["repo_name", "junction"]).select(
+        "repo_name", "node", F.least(F.col("acc"), F.col("v")).alias("best"))
+    return res.select("repo_name", F.col("node").alias("version_id"), branch_name(F.col("best.message")).alias("branch"))
+
+
+def ancestor_chains(commits: DataFrame, edges: DataFrame) -> DataFrame:
+    """Simple chains for ancestor walks.
+
+    A commit links to its parent when it has exactly one parent and that
+    parent has exactly one child, so every chain is a path.  Returns
+    (repo_name, node, chain, dist): ``chain`` is the bottom commit of the
+    path and ``dist`` the number of steps above it.
+    """
+    deg = _degrees(commits, edges)
+    single_par = edges.join(deg.filter("n_par = 1").select("repo_name", F.col("node").alias("child")), ["repo_name", "child"])
+    ok = single_par.join(deg.filter("n_chi = 1").select("repo_name", F.col("node").alias("parent")), ["repo_name", "parent"])
+    links = deg.select("repo_name", "node").join(
+        ok.select("repo_name", F.col("child").alias("node"), F.col("parent").alias("ptr")), ["repo_name", "node"], "left"
+    ).select("repo_name", "node", "ptr", F.when(F.col("ptr").isNotNull(), F.lit(1).cast("bigint")).alias("acc"))
+    runs = contract(links, lambda a, b: a + b)
+    return runs.select("repo_name", "node", F.coalesce("ptr", "node").alias("chain"),
+                       F.coalesce("acc", F.lit(0).cast("bigint")).alias("dist"))
+
+
+def ancestors(starts: DataFrame, commits: DataFrame, edges: DataFrame) -> DataFrame:
+    """All ancestors (inclusive) of each start (repo_name, qid, node).
+
+    The walk moves a chain at a time: entering a chain at height ``dist``
+    covers the chain up to that height; a chain's bottom leads to the chains
+    of its parents.  State per (query, chain) is the highest entry.
     """
-    e = edges.select("repo_name", F.col("child").alias("node"), "parent")
-    reached = _cut(starts.select("repo_name", "qid", "node").distinct(), 0)
+    chains = _cut(ancestor_chains(commits, edges))
+    # Chain steps: from a chain bottom to each parent's chain at the parent's height.
+    steps = _cut(edges.join(chains.select("repo_name", F.col("node").alias("child"), F.col("chain").alias("from_chain"),
+                                          F.col("dist").alias("cd")), ["repo_name", "child"]).filter(F.col("cd") == 0).join(
+        chains.select("repo_name", F.col("node").alias("parent"), "chain", "dist"), ["repo_name", "parent"]).select(
+        "repo_name", "from_chain", "chain", "dist"))
+    entry = starts.join(chains, ["repo_name", "node"]).groupBy("repo_name", "qid", "chain").agg(F.max("dist").alias("top"))
+    reached = _cut(entry)
     frontier = reached
-    rnd = 0
     while True:
-        rnd += 1
-        step = frontier.join(e, ["repo_name", "node"]).select("repo_name", "qid", F.col("parent").alias("node")).distinct()
-        new = _cut(step.join(reached, ["repo_name", "qid", "node"], "left_anti"), rnd)
-        if new.isEmpty():
-            return reached
-        reached = _cut(reached.unionByName(new), rnd)
-        frontier = new
+        nxt = frontier.select("repo_name", "qid", F.col("chain").alias("from_chain")).join(steps, ["repo_name", "from_chain"]).groupBy(
+            "repo_name", "qid", "chain").agg(F.max("dist").alias("top"))
+        j = nxt.join(reached.withColumnRenamed("top", "old_top"), ["repo_name", "qid", "chain"], "left")
+        new_chains = _cut(j.filter(F.col("old_top").isNull()).select("repo_name", "qid", "chain", "top"))
+        raised = j.filter(F.col("old_top").isNotNull() & (F.col("top") > F.col("old_top"))).select("repo_name", "qid", "chain", "top")
+        if new_chains.isEmpty():
+            reached = _cut(reached.unionByName(raised).groupBy("repo_name", "qid", "chain").agg(F.max("top").alias("top")))
+            break
+        reached = _cut(reached.unionByName(new_chains).unionByName(raised).groupBy("repo_name", "qid", "chain").agg(
+            F.max("top").alias("top")))
+        frontier = new_chains
+    return reached.join(chains, ["repo_name", "chain"]).filter(F.col("dist") <= F.col("top")).select(
+        "repo_name", "qid", "node")
 
 
 def revision_range(commits: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -164,10 +240,10 @@ def revision_range(commits: DataFrame, bounds: DataFrame) -> DataFrame:
     ``bounds`` has (repo_name, to_id, from_id); a NULL ``from_id`` gives all
     ancestors of ``to_id``.
     """
-    edges = parent_edges(commits)
+    edges = _cut(parent_edges(commits))
     starts = bounds.select("repo_name", F.lit("to").alias("qid"), F.col("to_id").alias("node")).unionByName(
         bounds.filter(F.col("from_id").isNotNull()).select("repo_name", F.lit("from").alias("qid"), F.col("from_id").alias("node")))
-    anc = ancestors(starts, edges)
+    anc = ancestors(starts, commits, edges)
     counted = anc.groupBy("repo_name", "node").agg(F.count_distinct("qid").alias("sets"))
     return counted.filter(F.col("sets") == 1).select("repo_name", F.col("node").alias("version_id"))
 
@@ -178,19 +254,19 @@ def expand_push_ranges(pushes: DataFrame, commits: DataFrame) -> DataFrame:
     Both walks run together keyed by the push; a push whose old or new hash
     is not a commit of the repository gives no rows.
     """
-    edges = parent_edges(commits)
+    edges = _cut(parent_edges(commits))
     known = commits.select("repo_name", F.col("version_id").alias("node"))
     p = pushes.select("repo_name", "event_id", "old_sha", "new_sha")
     p = p.join(known.withColumnRenamed("node", "old_sha"), ["repo_name", "old_sha"], "left_semi").join(
         known.withColumnRenamed("node", "new_sha"), ["repo_name", "new_sha"], "left_semi")
-    starts = p.select("repo_name", F.concat(F.col("event_id").cast("string"), F.lit(":new")).alias("qid"),
+    starts = p.select("repo_name", F.struct(F.col("event_id"), F.lit("new").alias("side")).alias("qid"),
                       F.col("new_sha").alias("node")).unionByName(
-        p.select("repo_name", F.concat(F.col("event_id").cast("string"), F.lit(":old")).alias("qid"),
+        p.select("repo_name", F.struct(F.col("event_id"), F.lit("old").alias("side")).alias("qid"),
                  F.col("old_sha").alias("node")))
-    anc = ancestors(starts, edges).withColumn("event_id", F.split("qid", ":")[0].cast("bigint")).withColumn(
-        "side", F.split("qid", ":")[1])
-    new = anc.filter(F.col("side") == "new").select("repo_name", "event_id", "node")
-    old = anc.filter(F.col("side") == "old").select("repo_name", "event_id", "node")
+    anc = ancestors(starts, commits, edges).select("repo_name", F.col("qid.event_id").alias("event_id"),
+                                                   F.col("qid.side").alias("side"), "node")
+    new = anc.filter(F.col("side") == "new").drop("side")
+    old = anc.filter(F.col("side") == "old").drop("side")
     return new.join(old, ["repo_name", "event_id", "node"], "left_anti").select(
         "event_id", "repo_name", F.col("node").alias("version_id"))
 
