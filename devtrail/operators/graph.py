@@ -40,7 +40,11 @@ BRANCH_PATTERNS = [
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise and cut lineage in the shared checkpoint folder."""
+    """Materialise a round's state and cut its lineage in the shared checkpoint folder.
+
+    Each round's plan references the previous state more than once, so
+    without a cut the lineage would double every round.
+    """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -202,8 +206,8 @@ def ancestor_chains(commits: DataFrame, edges: DataFrame) -> DataFrame:
                        F.coalesce("acc", F.lit(0).cast("bigint")).alias("dist"))
 
 
-def ancestors(starts: DataFrame, commits: DataFrame, edges: DataFrame) -> DataFrame:
-    """All ancestors (inclusive) of each start (repo_name, qid, node).
+def ancestor_cover(starts: DataFrame, commits: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Chains and, per (query, chain), the highest height covered by the query's ancestors.
 
     The walk moves a chain at a time: entering a chain at height ``dist``
     covers the chain up to that height; a chain's bottom leads to the chains
@@ -230,6 +234,12 @@ def ancestors(starts: DataFrame, commits: DataFrame, edges: DataFrame) -> DataFr
         reached = _cut(reached.unionByName(new_chains).unionByName(raised).groupBy("repo_name", "qid", "chain").agg(
             F.max("top").alias("top")))
         frontier = new_chains
+    return chains, reached
+
+
+def ancestors(starts: DataFrame, commits: DataFrame, edges: DataFrame) -> DataFrame:
+    """All ancestors (inclusive) of each start (repo_name, qid, node)."""
+    chains, reached = ancestor_cover(starts, commits, edges)
     return reached.join(chains, ["repo_name", "chain"]).filter(F.col("dist") <= F.col("top")).select(
         "repo_name", "qid", "node")
 
@@ -251,8 +261,11 @@ def revision_range(commits: DataFrame, bounds: DataFrame) -> DataFrame:
 def expand_push_ranges(pushes: DataFrame, commits: DataFrame) -> DataFrame:
     """One row per commit in each pushed range old..new: ancestors of new except those of old.
 
-    Both walks run together keyed by the push; a push whose old or new hash
-    is not a commit of the repository gives no rows.
+    Both walks run together keyed by the push, a chain at a time.  The
+    difference is taken per (push, chain) on the covered heights, so only
+    the part of a chain reached from ``new`` above the part reached from
+    ``old`` is expanded back to commits.  A push whose old or new hash is not
+    a commit of the repository gives no rows.
     """
     edges = _cut(parent_edges(commits))
     known = commits.select("repo_name", F.col("version_id").alias("node"))
@@ -263,12 +276,15 @@ def expand_push_ranges(pushes: DataFrame, commits: DataFrame) -> DataFrame:
                       F.col("new_sha").alias("node")).unionByName(
         p.select("repo_name", F.struct(F.col("event_id"), F.lit("old").alias("side")).alias("qid"),
                  F.col("old_sha").alias("node")))
-    anc = ancestors(starts, commits, edges).select("repo_name", F.col("qid.event_id").alias("event_id"),
-                                                   F.col("qid.side").alias("side"), "node")
-    new = anc.filter(F.col("side") == "new").drop("side")
-    old = anc.filter(F.col("side") == "old").drop("side")
-    return new.join(old, ["repo_name", "event_id", "node"], "left_anti").select(
-        "event_id", "repo_name", F.col("node").alias("version_id"))
+    chains, reached = ancestor_cover(starts, commits, edges)
+    cover = reached.select("repo_name", F.col("qid.event_id").alias("event_id"), F.col("qid.side").alias("side"), "chain", "top")
+    new = cover.filter(F.col("side") == "new").select("repo_name", "event_id", "chain", F.col("top").alias("t_top"))
+    old = cover.filter(F.col("side") == "old").select("repo_name", "event_id", "chain", F.col("top").alias("f_top"))
+    only_new = new.join(old, ["repo_name", "event_id", "chain"], "left").filter(
+        F.col("f_top").isNull() | (F.col("t_top") > F.col("f_top")))
+    return only_new.join(chains, ["repo_name", "chain"]).filter(
+        (F.col("dist") <= F.col("t_top")) & (F.col("f_top").isNull() | (F.col("dist") > F.col("f_top")))
+    ).select("event_id", "repo_name", F.col("node").alias("version_id"))
 
 
 def latest_commit(commits: DataFrame, before: Column | None = None) -> DataFrame:
