@@ -25,3 +25,16 @@ def stream_host_health(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = run_health_stream(spark, data_dir, f"{out}/bigboat_status", f"{out}/quarantine",
                              f"{out}/checkpoint", file_glob="health_lines.parquet")
     return rows.select("line_id", "name", "checked_time", "ok", "value")
+
+
+def stream_target_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report snapshots read as a stream and replayed into target rows, state held between batches."""
+    from ..sources.tables import read_table
+    from ..streaming.target_stream import stream_target_changes as run_target_stream
+
+    use_utc(spark)
+    out = run_folder(spark, "target_stream")
+    types = read_table(spark, data_dir, "metric_types")
+    rows = run_target_stream(spark, data_dir, types, f"{out}/quality", f"{out}/checkpoint",
+                             file_glob="metric_settings.parquet")
+    return rows.select("report_uuid", "version_time", "metric_uuid", "target")

@@ -13,6 +13,16 @@ from devtrail.streaming.health_stream import stream_host_health
 from devtrail.streaming.issue_stream import stream_issue_versions
 
 
+def place(files: list[str], folder: str, first: int) -> None:
+    """Copy files into a stream's source folder with increasing modification times (arrival order)."""
+    import os
+    import shutil
+
+    for i, f in enumerate(files):
+        target = shutil.copy(f, folder)
+        os.utime(target, (1_700_000_000 + first + i, 1_700_000_000 + first + i))
+
+
 def split_by(path: str, column: str, parts: int, folder: str) -> list[str]:
     table = pq.read_table(path).sort_by(column)
     n = table.num_rows
@@ -30,12 +40,9 @@ def test_issue_stream_restart_equals_batch(spark, odd):
     staging = tempfile.mkdtemp(prefix="issue-stage-")
     out = tempfile.mkdtemp(prefix="issue-out-")
     files = split_by(f"{odd}/tracker_issues.parquet", "fetched_at", 3, staging)
-    import shutil
-
-    for f in files[:2]:
-        shutil.copy(f, src)
+    place(files[:2], src, 0)
     stream_issue_versions(spark, src, f"{out}/issue", f"{out}/ckpt", max_files_per_trigger=1)
-    shutil.copy(files[2], src)
+    place(files[2:], src, 2)
     got = stream_issue_versions(spark, src, f"{out}/issue", f"{out}/ckpt", max_files_per_trigger=1)
     want = issue_jobs.issue_history(spark, odd)
     a, b = bag(got.collect()), bag(want.collect())
@@ -47,14 +54,32 @@ def test_health_stream_restart_equals_batch(spark, odd):
     staging = tempfile.mkdtemp(prefix="health-stage-")
     out = tempfile.mkdtemp(prefix="health-out-")
     files = split_by(f"{odd}/health_lines.parquet", "received_at", 3, staging)
-    import shutil
-
-    shutil.copy(files[0], src)
+    place(files[:1], src, 0)
     stream_host_health(spark, src, f"{out}/rows", f"{out}/quarantine", f"{out}/ckpt", max_files_per_trigger=1)
-    for f in files[1:]:
-        shutil.copy(f, src)
+    place(files[1:], src, 1)
     got = stream_host_health(spark, src, f"{out}/rows", f"{out}/quarantine", f"{out}/ckpt", max_files_per_trigger=1)
     lines = spark.read.parquet(f"{odd}/health_lines.parquet")
     want = H.health_rows(H.parse_health_lines(lines))
     a, b = bag(got.select(*want.columns).collect()), bag(want.collect())
     assert a == b, diff(a, b)
+
+
+def test_target_stream_in_pieces_equals_batch(spark, odd):
+    """Snapshots split over files (one snapshot may straddle two) replay to the batch result."""
+
+    from devtrail.operators import quality as Q
+    from devtrail.streaming.target_stream import stream_target_changes
+
+    src = tempfile.mkdtemp(prefix="target-src-")
+    staging = tempfile.mkdtemp(prefix="target-stage-")
+    out = tempfile.mkdtemp(prefix="target-out-")
+    files = split_by(f"{odd}/metric_settings.parquet", "snapshot_at", 4, staging)
+    types = spark.read.parquet(f"{odd}/metric_types.parquet")
+    place(files[:2], src, 0)
+    stream_target_changes(spark, src, types, f"{out}/q", f"{out}/ckpt", max_files_per_trigger=1)
+    place(files[2:], src, 2)
+    got = stream_target_changes(spark, src, types, f"{out}/q", f"{out}/ckpt", max_files_per_trigger=1)
+    settings = spark.read.parquet(f"{odd}/metric_settings.parquet")
+    _, want = Q.target_changes(settings, types)
+    a, b = bag(got.collect()), bag(want.collect())
+    assert a == b, diff(a, b)
