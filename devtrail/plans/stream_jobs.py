@@ -38,3 +38,14 @@ def stream_target_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = run_target_stream(spark, data_dir, types, f"{out}/quality", f"{out}/checkpoint",
                              file_glob="metric_settings.parquet")
     return rows.select("report_uuid", "version_time", "metric_uuid", "target")
+
+
+def stream_review_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notes and pushes as streams: automated accounts dropped, authors hashed, late rows dropped."""
+    from ..streaming.review_stream import stream_review_activity as run_review_stream
+    from .common import secrets
+
+    use_utc(spark)
+    salt, pepper = secrets(spark)
+    out = run_folder(spark, "review_stream")
+    return run_review_stream(spark, data_dir, f"{out}/activity", f"{out}/checkpoint", salt, pepper)

@@ -83,3 +83,74 @@ def test_target_stream_in_pieces_equals_batch(spark, odd):
     _, want = Q.target_changes(settings, types)
     a, b = bag(got.collect()), bag(want.collect())
     assert a == b, diff(a, b)
+
+
+def _activity_walk(data_dir):
+    """Rows in arrival order with a running watermark, written as a plain loop."""
+    import datetime as dt
+    import hashlib
+
+    notes = pq.read_table(f"{data_dir}/review_notes.parquet").to_pylist()
+    pushes = pq.read_table(f"{data_dir}/push_events.parquet").to_pylist()
+    rows = [("note", n["note_id"], str(n["request_id"]), n["author_login"], n["author_type"], n["created_at"], n["landed_at"],
+             tuple(sorted(n.items())))
+            for n in notes]
+    rows += [("push", p["event_id"], p["repo_name"], p["pusher_login"], None, p["pushed_at"], p["landed_at"],
+              tuple(sorted(p.items())))
+             for p in pushes]
+    rows.sort(key=lambda r: (r[6], r[0], r[1], r[2], r[5], r[3] or ""))
+    best, out, seen = None, [], set()
+    for src, i, ref, login, kind, t, _, whole in rows:
+        late = best is not None and t < best - dt.timedelta(days=1)
+        best = t if best is None else max(best, t)
+        if late:
+            continue
+        bot = (kind == "Bot") or (login or "").endswith("[bot]")
+        group = (login or "").startswith("[") and "]\\" in (login or "")
+        if bot or group or whole in seen:
+            continue
+        seen.add(whole)
+        canon = (login or "").strip().lower()
+        canon = canon[3:] if canon.startswith("ad\\") else canon
+        author = hashlib.sha256(f"s4lt{canon}p3pp3r".encode()).hexdigest() if login is not None else None
+        out.append((src, i, ref, author, t))
+    return out
+
+
+def test_review_activity_matches_walk(spark, odd):
+    from devtrail.plans.stream_jobs import stream_review_activity
+
+    got = bag(stream_review_activity(spark, odd).collect())
+    want = bag(_activity_walk(odd))
+    assert got == want, diff(got, want)
+
+
+def test_review_activity_stream_in_pieces_equals_walk(spark, odd):
+    """Both sources split by landing time and delivered over two runs give the same rows."""
+    from devtrail.streaming.review_stream import stream_review_activity
+
+    src = tempfile.mkdtemp(prefix="review-src-")
+    staging = tempfile.mkdtemp(prefix="review-stage-")
+    out = tempfile.mkdtemp(prefix="review-out-")
+    import os
+
+    notes_dir, pushes_dir = f"{staging}/n", f"{staging}/p"
+    os.makedirs(notes_dir)
+    os.makedirs(pushes_dir)
+    notes = split_by(f"{odd}/review_notes.parquet", "landed_at", 3, notes_dir)
+    pushes = split_by(f"{odd}/push_events.parquet", "landed_at", 3, pushes_dir)
+    renamed = []
+    for kind, files in (("review_notes", notes), ("push_events", pushes)):
+        for i, f in enumerate(files):
+            target = f"{staging}/{kind}-{i}.parquet"
+            os.rename(f, target)
+            renamed.append((i, target))
+    first = [f for i, f in renamed if i == 0]
+    rest = [f for i, f in sorted(renamed) if i > 0]
+    place(first, src, 0)
+    kwargs = dict(notes_glob="review_notes-*.parquet", pushes_glob="push_events-*.parquet")
+    stream_review_activity(spark, src, f"{out}/a", f"{out}/c", "s4lt", "p3pp3r", **kwargs)
+    place(rest, src, 10)
+    got = bag(stream_review_activity(spark, src, f"{out}/a", f"{out}/c", "s4lt", "p3pp3r", **kwargs).collect())
+    want = bag(_activity_walk(odd))
+    assert got == want, diff(got, want)
