@@ -47,7 +47,7 @@ def with_canonical_source(df: DataFrame, url: str, source_type: str | None = Non
         F.when(F.col("dialect") == "tfs", first)
         .when(F.col("dialect").isin("gitlab", "github"),
               F.array_join(F.slice("__parts", 1, F.greatest(F.size("__parts") - 1, F.lit(1))), "/")).alias("namespace"),
-        F.element_at("__parts", -1).alias("source_repo"),
+        F.try_element_at("__parts", F.lit(-1)).alias("source_repo"),
         F.when(F.col("dialect").isin("gitlab", "github", "tfs"), F.concat_ws("/", F.col("__host"), first)).alias("environment"),
     )
     return d

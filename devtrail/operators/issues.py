@@ -48,7 +48,7 @@ class TrackedField:
 
 def last_sprint_id(text: Column) -> Column:
     """Last ID of a changelog sprint list such as ``"2046, 2047"``."""
-    return F.trim(F.element_at(F.split(text, ","), -1)).try_cast("bigint")
+    return F.trim(F.try_element_at(F.split(text, ","), F.lit(-1))).try_cast("bigint")
 
 
 def current_sprint_id(sprints: Column) -> Column:
