@@ -165,25 +165,27 @@ def issue_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def sprint_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project, sprint and status at the issues' last change: counts, points, contributors.
 
-    Contributors are the distinct authors over all versions of the group's
-    issues plus their creators: one row per (issue, person) is aggregated to
-    a per-issue set first, so the final distinct count shuffles small rows.
+    Versions are already partitioned by issue, so one aggregation per issue
+    takes its last version and its set of authors without a shuffle.  The
+    per-issue author sets are exploded and counted distinct per group in the
+    same aggregation that counts issues and sums points (the first exploded
+    row of an issue carries its count and points).
     """
     use_utc(spark)
     versions = I.issue_versions(_current(spark, data_dir))
-    last = versions.filter(F.col("changelog_id") == F.col("n"))
-    people = versions.select("issue_id", F.col("updated_by").alias("person")).filter(F.col("person").isNotNull())
-    groups = last.select("issue_id", "project_key", "sprint_id", "status", "story_points")
-    per_issue = groups.join(people, "issue_id", "left")
+    per_issue = versions.groupBy("issue_id").agg(
+        F.max_by(F.struct("project_key", "sprint_id", "status", "story_points"), "changelog_id").alias("last"),
+        F.collect_set("updated_by").alias("people"),
+    )
+    rows = per_issue.select("last.*", F.posexplode_outer("people").alias("pos", "person"))
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    counts = rows.groupBy("project_key", "sprint_id", "status").agg(
+        F.count_if(first).alias("issues"),
+        F.sum(F.when(first, F.col("story_points"))).alias("story_points"),
+        F.count_distinct("person").alias("contributors"),
+    )
     board = read_table(spark, data_dir, "sprint_board").select("sprint_id", F.col("name").alias("sprint_name"))
-    counts = groups.groupBy("project_key", "sprint_id", "status").agg(
-        F.count(F.lit(1)).alias("issues"), F.sum("story_points").alias("story_points"))
-    contributors = per_issue.groupBy("project_key", "sprint_id", "status").agg(
-        F.count_distinct("person").alias("contributors"))
-    keys = ["project_key", "sprint_id", "status"]
-    joined = counts.join(contributors, [counts[k].eqNullSafe(contributors[k]) for k in keys]).select(
-        *[counts[k] for k in keys], "issues", "story_points", "contributors")
-    return joined.join(board, "sprint_id", "left").select(
+    return counts.join(board, "sprint_id", "left").select(
         "project_key", "sprint_id", "sprint_name", "status", "issues", "story_points", "contributors")
 
 

@@ -151,3 +151,27 @@ def test_incremental_equals_full(spark, sf001):
         "issue_id", "changelog_id", "status", "assignee", "story_points", "sprint_id", "updated").collect())
     inc = bag(issue_jobs.issue_history_incremental(spark, sf001).collect())
     assert inc == full, diff(inc, full)
+
+
+def test_sprint_status_summary_matches_walk(spark, odd):
+    import pyarrow.parquet as pq2
+
+    rows = pq2.read_table(f"{odd}/tracker_issues.parquet").to_pylist()
+    walk = rewind(rows)
+    last, people = {}, {}
+    for (iid, k), (r, v) in walk.items():
+        if iid not in last or k > last[iid][0]:
+            last[iid] = (k, r, v)
+        if v["updated_by"] is not None:
+            people.setdefault(iid, set()).add(v["updated_by"])
+    names = {b["sprint_id"]: b["name"] for b in pq2.read_table(f"{odd}/sprint_board.parquet").to_pylist()}
+    groups = {}
+    for iid, (_, r, v) in last.items():
+        g = groups.setdefault((r["project_key"], v["sprint_id"], v["status"]), [0, None, set()])
+        g[0] += 1
+        if v["story_points"] is not None:
+            g[1] = (g[1] or 0.0) + v["story_points"]
+        g[2] |= people.get(iid, set())
+    want = bag((p, s, names.get(s), st, n, pts, len(ppl)) for (p, s, st), (n, pts, ppl) in groups.items())
+    got = bag(issue_jobs.sprint_status_summary(spark, odd).collect())
+    assert got == want, diff(got, want)
