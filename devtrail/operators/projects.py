@@ -26,8 +26,8 @@ def project_metadata(projects: DataFrame, sources: DataFrame, reports: DataFrame
     first_report = reports.groupBy("project_key").agg(
         F.min_by("report_title", F.struct("snapshot_at", "report_title")).alias("quality_display_name"))
     return projects.join(per_dialect, "project_key", "left").join(first_report, "project_key", "left").select(
-        F.col("project_key").alias("jira_key"),
-        F.coalesce("name", "project_key").alias("jira_name"),
+        F.col("project_key").alias("tracker_key"),
+        F.coalesce("name", "project_key").alias("tracker_name"),
         "github_team", "gitlab_group_name", "tfs_collection",
         F.when(F.col("main_project").isNull() & F.col("quality_display_name").isNotNull(), F.lower("project_key")).alias("quality_name"),
         "quality_display_name", "main_project",

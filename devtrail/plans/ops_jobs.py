@@ -26,8 +26,8 @@ def import_health(lines: DataFrame, warehouse: str, quarantine: str) -> DataFram
 def host_health_import(spark: SparkSession, data_dir: str) -> DataFrame:
     (lines,) = load(spark, data_dir, "health_lines")
     out = run_folder(spark, "host_health")
-    import_health(lines, f"{out}/bigboat_status", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/bigboat_status")
+    import_health(lines, f"{out}/host_status", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/host_status")
 
 
 def host_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def stream_host_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health lines read as a stream, flattened and appended once each."""
     use_utc(spark)
     out = run_folder(spark, "health_stream")
-    rows = run_health_stream(spark, data_dir, f"{out}/bigboat_status", f"{out}/quarantine",
+    rows = run_health_stream(spark, data_dir, f"{out}/host_status", f"{out}/quarantine",
                              f"{out}/checkpoint", file_glob="health_lines.parquet")
     return rows.select("line_id", "name", "checked_time", "ok", "value")
 

@@ -43,4 +43,4 @@ def duck_rows(data_dir: str, sql: str):
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"only spark: {only_a}\nonly reference: {only_b}"
+    return f"only spark: {only_a}\nonly expected: {only_b}"
