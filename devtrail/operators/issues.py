@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import wall_clock
 from .keyed import keep_first, keep_last
+from .sizing import bounded_broadcast
 
 
 @dataclass(frozen=True)
@@ -262,7 +263,7 @@ def versions_since(versions: DataFrame, cursors: DataFrame) -> DataFrame:
     and version 0 only when the issue was created after it.  Projects without
     a cursor emit everything.
     """
-    c = F.broadcast(cursors.select("project_key", F.col("cursor").alias("__cursor")))
+    c = bounded_broadcast(cursors.select("project_key", F.col("cursor").alias("__cursor")))
     return (
         versions.join(c, "project_key", "left")
         .filter(F.col("__cursor").isNull() | (F.col("changed_at") > F.col("__cursor")))
@@ -445,7 +446,7 @@ def link_intervals(current: DataFrame) -> DataFrame:
 
     A Link item's text (``to_text`` for adds, ``from_text`` for removals)
     names a phrase by substring: a theta join against the phrase table, which
-    holds one row per distinct link phrase and so is broadcast.  Among the
+    holds one row per distinct link phrase and is broadcast after a size check.  Among the
     matches the first phrase in text order that gives a current link of the
     issue wins, else the last match; no match drops the change.
     """
@@ -457,7 +458,7 @@ def link_intervals(current: DataFrame) -> DataFrame:
         F.when(F.col("is_add"), F.col("to_text")).otherwise(F.col("from_text")).alias("text"),
         F.when(F.col("is_add"), F.col("to_id")).otherwise(F.col("from_id")).alias("to_key"),
     ).filter(F.col("text").isNotNull() & F.col("to_key").isNotNull())
-    phrases = F.broadcast(link_phrases(current))
+    phrases = bounded_broadcast(link_phrases(current))
     cand = items.join(phrases, F.col("text").contains(F.col("phrase"))).withColumn(
         "at", F.instr(F.col("text"), F.col("phrase")))
     now = current_links(current)
