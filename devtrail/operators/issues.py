@@ -498,13 +498,12 @@ def issue_flags_and_labels(current: DataFrame) -> DataFrame:
 
 
 def issue_lead_times(current: DataFrame, done_ids: tuple[str, ...] = ("5", "6")) -> DataFrame:
-    """Per project and month of first done status: issues and lower-median hours."""
-    items = changelog_items(current, ["status"]).join(current.select("issue_id", "project_key", "created"), "issue_id")
-    done = items.filter(F.col("new_value").isin(*done_ids)).groupBy("issue_id", "project_key", "created").agg(
-        F.min("changed_at").alias("done_at"))
-    hours = (F.unix_micros(F.col("done_at").cast("timestamp")) -
-             F.unix_micros(wall_clock(F.col("created")).cast("timestamp"))) / F.lit(3.6e9)
-    return done.select("project_key", F.trunc("done_at", "month").alias("month"), hours.alias("h")).groupBy(
-        "project_key", "month").agg(
-        F.count(F.lit(1)).alias("issues"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY h)").alias("median_hours"))
+    """Per project and month of the first done status: issues and the lower median of hours from creation."""
+    from .stats import lower_median
+
+    items = changelog_items(current, ["status"]).filter(F.col("new_value").isin(*done_ids))
+    done = items.groupBy("issue_id").agg(F.min("changed_at").alias("done_at"))
+    facts = done.join(current.select("issue_id", "project_key", wall_clock(F.col("created")).alias("created_at")), "issue_id")
+    hours = (F.unix_micros(F.col("done_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))) / 3.6e9
+    facts = facts.select("project_key", F.trunc("done_at", "month").alias("month"), hours.alias("hours"))
+    return lower_median(facts, ["project_key", "month"], "hours", "issues", "median_hours")

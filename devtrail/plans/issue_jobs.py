@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..operators import issues as I
 from ..operators.keyed import merge_with_previous
-from ..operators.stats import lower_median
 from ..session import run_folder, use_utc
 from ..sources.tables import read_table
 
@@ -150,16 +149,7 @@ def issue_flags_and_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project and month of first done status: issues and lower-median hours."""
-    current = _current(spark, data_dir)
-    items = I.changelog_items(current, ["status"]).filter(F.col("new_value").isin("5", "6"))
-    done = items.groupBy("issue_id").agg(F.min("changed_at").alias("done_at"))
-    from ..functions.times import wall_clock
-    facts = done.join(current.select("issue_id", "project_key", wall_clock(F.col("created")).alias("created_at")), "issue_id")
-    facts = facts.select(
-        "project_key", F.trunc("done_at", "month").alias("month"),
-        ((F.unix_micros(F.col("done_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))) / 3.6e9)
-        .alias("hours"))
-    return lower_median(facts, ["project_key", "month"], "hours", "issues", "median_hours")
+    return I.issue_lead_times(_current(spark, data_dir))
 
 
 def sprint_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
