@@ -12,9 +12,13 @@ BROADCAST_ROWS = 100_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast when the side has at most ``max_rows`` rows, else leave the join to the planner.
 
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap
-    even when the side turns out large.
+    Use it for sides expected to be small (one row per phrase, per project).
+
+    The side is cached while it is counted, so the join reuses it instead of
+    deriving it again; a side over the bound is released and joined as it is.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    cached = df.cache()
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
     return df
