@@ -162,8 +162,9 @@ def origin_branch(commits: DataFrame) -> DataFrame:
     """
     edges = parent_edges(commits)
     deg = _degrees(commits, edges)
+    # Only the ordering key travels through the rounds; the merge's branch name is joined at the end.
     own = commits.select("repo_name", F.col("version_id").alias("node"),
-                         F.when(F.size("parents") > 1, F.struct("commit_date", "version_id", "message")).alias("own"))
+                         F.when(F.size("parents") > 1, F.struct("commit_date", "version_id")).alias("own"))
     single = edges.join(deg.filter("n_chi = 1").select("repo_name", F.col("node").alias("parent")), ["repo_name", "parent"])
     links = deg.select("repo_name", "node").join(
         single.select("repo_name", F.col("parent").alias("node"), F.col("child").alias("ptr")), ["repo_name", "node"], "left"
@@ -183,8 +184,10 @@ def origin_branch(commits: DataFrame) -> DataFrame:
         jedges.groupBy("repo_name", F.col("dst").alias("node")).agg(F.min("w").alias("v")), ["repo_name", "node"], "left")
     best_j = _fixpoint(init, jedges.select("repo_name", "src", "dst", F.lit(0).alias("w")), "min")
     res = top.join(best_j.withColumnRenamed("node", "junction"), ["repo_name", "junction"]).select(
-        "repo_name", "node", F.least(F.col("acc"), F.col("v")).alias("best"))
-    return res.select("repo_name", F.col("node").alias("version_id"), branch_name(F.col("best.message")).alias("branch"))
+        "repo_name", "node", F.least(F.col("acc"), F.col("v"))["version_id"].alias("best"))
+    names = commits.filter(F.size("parents") > 1).select(
+        "repo_name", F.col("version_id").alias("best"), branch_name(F.col("message")).alias("branch"))
+    return res.join(names, ["repo_name", "best"], "left").select("repo_name", F.col("node").alias("version_id"), "branch")
 
 
 def ancestor_chains(commits: DataFrame, edges: DataFrame) -> DataFrame:
