@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import wall_clock
-from .keyed import keep_first, keep_last
+from .keyed import first_by_key, keep_first, keep_last
 from .sizing import bounded_broadcast
 
 
@@ -287,7 +287,7 @@ def issue_dimensions(current: DataFrame) -> DataFrame:
                      F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("category")),
         )).alias("d"),
     ).select(*order, "d.*").filter(F.col("id").isNotNull())
-    return keep_first(dims, ["dimension", "id"], order).select("dimension", "id", "name", "category")
+    return first_by_key(dims, ["dimension", "id"], order).select("dimension", "id", "name", "category")
 
 
 def sprint_definitions(text: Column) -> Column:
@@ -338,7 +338,7 @@ def sprint_dimension(issues: DataFrame, board: DataFrame) -> DataFrame:
         wall_clock(kv_get(F.col("kv"), "completeDate")).alias("complete_date"),
         kv_get(F.col("kv"), "rapidViewId").try_cast("bigint").alias("board_id"),
     ).filter(F.col("sprint_id").isNotNull())
-    parsed = keep_first(parsed, ["sprint_id"], ["fetched_at", "page_no", "item_no", "pos"]).select(
+    parsed = first_by_key(parsed, ["sprint_id"], ["fetched_at", "page_no", "item_no", "pos"]).select(
         "sprint_id", "name", "start_date", "end_date", "complete_date", "board_id")
     catalogue = board.select(
         "sprint_id", "name",
@@ -358,7 +358,7 @@ def release_dimension(current: DataFrame) -> DataFrame:
     rel = rel.select("fetched_at", "page_no", "item_no", "pos", F.col("v.id").alias("release_id"),
                      F.col("v.name").alias("name"),
                      F.when(F.col("v.released"), 1).otherwise(-1).cast("int").alias("released"))
-    return keep_first(rel, ["release_id"], ["fetched_at", "page_no", "item_no", "pos"]).select("release_id", "name", "released")
+    return first_by_key(rel, ["release_id"], ["fetched_at", "page_no", "item_no", "pos"]).select("release_id", "name", "released")
 
 
 def issue_last_release(current: DataFrame) -> DataFrame:
@@ -429,7 +429,7 @@ def link_phrases(current: DataFrame) -> DataFrame:
         )).alias("d"),
     ).select("issue_id", "pos", "relationshiptype", "d.*").filter(
         F.col("phrase").isNotNull() & (F.length("phrase") > 0) & F.col("relationshiptype").isNotNull())
-    return keep_last(defs, ["phrase"], ["issue_id", "pos", "sub"]).select("phrase", "relationshiptype", "outward")
+    return first_by_key(defs, ["phrase"], ["issue_id", "pos", "sub"], last=True).select("phrase", "relationshiptype", "outward")
 
 
 def current_links(current: DataFrame) -> DataFrame:

@@ -31,6 +31,19 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
+def first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool = False) -> DataFrame:
+    """The first (or last) row per key by ``order``, as an aggregate.
+
+    Unlike ``keep_first`` this combines rows map-side before the shuffle, so
+    a key that most rows share (a status, a release, a link phrase) never
+    brings all of them to one task.  Use it where keys repeat heavily.
+    """
+    values = [c for c in df.columns if c not in keys]
+    pick = F.max_by if last else F.min_by
+    agg = pick(F.struct(*[F.col(c) for c in values]), F.struct(*[F.col(c) for c in order])).alias("__row")
+    return df.groupBy(*keys).agg(agg).select(*keys, "__row.*")
+
+
 def upsert(base: DataFrame, patch: DataFrame, keys: Sequence[str], insert: bool = True) -> DataFrame:
     """Overwrite only the patch's columns of matching rows; keys never change.
 
