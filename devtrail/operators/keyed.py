@@ -80,3 +80,30 @@ def merge_with_previous(new: DataFrame, old: DataFrame, keys: Sequence[str] | No
 def insert_if_absent(registry: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add only unseen keys; the stored row wins."""
     return registry.unionByName(candidates.join(registry.select(*keys), list(keys), "left_anti"))
+
+
+def match_rows(df: DataFrame, probes: DataFrame, keys: Sequence[str] | None = None, how: str = "semi") -> DataFrame:
+    """Rows of ``df`` that match ``probes`` by ``keys`` (or by the whole probe row), NULL equal to NULL.
+
+    ``how`` is ``semi`` (matching rows), ``anti`` (rows without a match) or
+    ``left`` (every row with the probe's other columns).
+    """
+    on = list(keys) if keys else list(probes.columns)
+    renamed = probes.select(*[F.col(c).alias(f"__m_{c}") for c in probes.columns])
+    cond = None
+    for k in on:
+        c = df[k].eqNullSafe(renamed[f"__m_{k}"])
+        cond = c if cond is None else cond & c
+    kind = {"semi": "left_semi", "anti": "left_anti", "left": "left"}[how]
+    out = df.join(renamed, cond, kind)
+    if how == "left":
+        out = out.drop(*[f"__m_{k}" for k in on])
+    return out
+
+
+def union_repositories(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union of same-named tables from several repositories or dialects; missing optional columns are NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

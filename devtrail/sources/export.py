@@ -70,3 +70,36 @@ def validate(df: DataFrame, rules: list[tuple[str, str, Column]], keys: Sequence
         F.col("b.column").alias("column"), F.col("b.rule").alias("rule")).agg(
         F.count_distinct(*keys).alias("violations"))
     return counts, bad.withColumnRenamed("__broken", "broken_rules")
+
+
+def read_export_or_empty(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Like ``read_export``, but a missing export is an empty table with the same columns."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], ", ".join(f"`{c}` STRING" for c in columns))
+    return read_export(spark, path, columns)
+
+
+def decode_missing(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Turn export sentinels back into typed NULLs.
+
+    ``columns`` maps a text column to its type; ``"0"`` means missing for
+    the columns named here only (``"-1"`` too for measurement values).
+    """
+    out = df
+    for c, dtype in columns.items():
+        missing = F.col(c).isin("0", "-1") if dtype == "measurement" else (F.col(c) == "0")
+        target = "bigint" if dtype == "measurement" else dtype
+        out = out.withColumn(c, F.when(missing, F.lit(None)).otherwise(F.col(c)).try_cast(target))
+    return out
+
+
+def read_csv_dump(spark: SparkSession, path: str, names: dict[str, str]) -> DataFrame:
+    """Read a CSV dump with a header row and rename localised headers through ``names``.
+
+    Quoted fields may span lines.  Columns absent from ``names`` keep their header.
+    """
+    df = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    return df.select(*[F.col(f"`{c}`").alias(names.get(c, c)) for c in df.columns])
