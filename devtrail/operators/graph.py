@@ -264,25 +264,26 @@ def revision_range(commits: DataFrame, bounds: DataFrame) -> DataFrame:
 def expand_push_ranges(pushes: DataFrame, commits: DataFrame) -> DataFrame:
     """One row per commit in each pushed range old..new: ancestors of new except those of old.
 
-    Both walks run together keyed by the push, a chain at a time.  The
-    difference is taken per (push, chain) on the covered heights, so only
-    the part of a chain reached from ``new`` above the part reached from
-    ``old`` is expanded back to commits.  A push whose old or new hash is not
-    a commit of the repository gives no rows.
+    Each distinct start commit is walked once, a chain at a time, however
+    many pushes name it (one push's new commit is usually the next push's
+    old one).  The difference is taken per (push, chain) on the covered
+    heights, so only the part of a chain reached from ``new`` above the part
+    reached from ``old`` is expanded back to commits.  A push whose old or
+    new hash is not a commit of the repository gives no rows.
     """
     edges = _cut(parent_edges(commits))
     known = commits.select("repo_name", F.col("version_id").alias("node"))
     p = pushes.select("repo_name", "event_id", "old_sha", "new_sha")
     p = p.join(known.withColumnRenamed("node", "old_sha"), ["repo_name", "old_sha"], "left_semi").join(
         known.withColumnRenamed("node", "new_sha"), ["repo_name", "new_sha"], "left_semi")
-    starts = p.select("repo_name", F.struct(F.col("event_id"), F.lit("new").alias("side")).alias("qid"),
-                      F.col("new_sha").alias("node")).unionByName(
-        p.select("repo_name", F.struct(F.col("event_id"), F.lit("old").alias("side")).alias("qid"),
-                 F.col("old_sha").alias("node")))
+    starts = p.select("repo_name", F.col("new_sha").alias("node")).unionByName(
+        p.select("repo_name", F.col("old_sha").alias("node"))).distinct().withColumn("qid", F.col("node"))
     chains, reached = ancestor_cover(starts, commits, edges)
-    cover = reached.select("repo_name", F.col("qid.event_id").alias("event_id"), F.col("qid.side").alias("side"), "chain", "top")
-    new = cover.filter(F.col("side") == "new").select("repo_name", "event_id", "chain", F.col("top").alias("t_top"))
-    old = cover.filter(F.col("side") == "old").select("repo_name", "event_id", "chain", F.col("top").alias("f_top"))
+    cover = reached.select("repo_name", F.col("qid").alias("start"), "chain", "top")
+    new = p.select("repo_name", "event_id", F.col("new_sha").alias("start")).join(cover, ["repo_name", "start"]).select(
+        "repo_name", "event_id", "chain", F.col("top").alias("t_top"))
+    old = p.select("repo_name", "event_id", F.col("old_sha").alias("start")).join(cover, ["repo_name", "start"]).select(
+        "repo_name", "event_id", "chain", F.col("top").alias("f_top"))
     only_new = new.join(old, ["repo_name", "event_id", "chain"], "left").filter(
         F.col("f_top").isNull() | (F.col("t_top") > F.col("f_top")))
     return only_new.join(chains, ["repo_name", "chain"]).filter(
