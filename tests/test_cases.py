@@ -197,3 +197,13 @@ def test_component_intervals_keep_earliest_add_and_latest_removal(spark):
     got = {r["component_id"]: (r["start_date"], r["end_date"], r["is_current"]) for r in I.component_intervals(current).collect()}
     assert got["c1"] == (dt.datetime(2024, 3, 1, 14, 29, 49), dt.datetime(2024, 3, 1, 17, 22, 44), True)
     assert got["c2"] == (None, dt.datetime(2024, 3, 2, 10, 0, 0), False)
+
+
+def test_week_dates_follow_strptime(spark):
+    from devtrail.operators.calendar import week_date
+
+    days = [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(0, 800, 3)]
+    probe = [(d, int(d.strftime("%w")), int(d.strftime("%W")), d.year) for d in days]
+    df = spark.createDataFrame(probe, "d DATE, w INT, wk INT, y INT")
+    got = df.select("d", week_date(F.col("w"), F.col("wk"), F.col("y")).alias("back")).collect()
+    assert all(r["d"] == r["back"] for r in got)
