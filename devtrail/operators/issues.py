@@ -507,3 +507,21 @@ def issue_lead_times(current: DataFrame, done_ids: tuple[str, ...] = ("5", "6"))
     hours = (F.unix_micros(F.col("done_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))) / 3.6e9
     facts = facts.select("project_key", F.trunc("done_at", "month").alias("month"), hours.alias("hours"))
     return lower_median(facts, ["project_key", "month"], "hours", "issues", "median_hours")
+
+
+def external_projects(current: DataFrame) -> DataFrame:
+    """Projects that issue fields point to, NULL for the issue's own project or an unknown issue.
+
+    Fields that name other issues (link targets and the parent) are resolved
+    to the project of the named issue through the current issue table.
+    """
+    refs = current.select("issue_id", "project_key", F.explode(F.array(
+        F.struct(F.lit("parent").alias("field"), F.col("parent_key").alias("ref")),
+    )).alias("r")).select("issue_id", "project_key", "r.*").unionByName(
+        current.select("issue_id", "project_key", F.explode("links").alias("l")).select(
+            "issue_id", "project_key", F.lit("link").alias("field"), F.col("l.other_key").alias("ref"))
+    ).filter(F.col("ref").isNotNull()).distinct()
+    owners = current.select(F.col("issue_key").alias("ref"), F.col("project_key").alias("ref_project"))
+    j = refs.join(owners, "ref", "left")
+    return j.select("issue_id", "field", "ref",
+                    F.when(F.col("ref_project") != F.col("project_key"), F.col("ref_project")).alias("external_project"))

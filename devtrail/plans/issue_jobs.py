@@ -210,3 +210,8 @@ def issue_child_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return with_child_table(_current(spark, data_dir), labels, ["issue_id", "label"], ["position"]).select(
         "issue_id", "label", F.col("position").cast("int").alias("position"))
+
+
+def external_project_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per issue and referring field, the other project it points to (NULL for its own project or unknown issues)."""
+    return I.external_projects(_current(spark, data_dir))

@@ -242,3 +242,18 @@ def test_commit_history_export(spark, odd):
                      h(c["author_email"]), h(c["author_name"]), c["commit_date"], c["author_date"], c["size"]))
     got = bag(vcs_jobs.commit_history_export(spark, odd).collect())
     assert got == bag(want), diff(got, bag(want))
+
+
+def test_external_projects(spark, odd):
+    cur = latest(rows(odd, "tracker_issues"))
+    owner = {r["issue_key"]: r["project_key"] for r in cur.values()}
+    want = set()
+    for r in cur.values():
+        refs = [("parent", r["parent_key"])] + [("link", link["other_key"]) for link in r["links"] or []]
+        for field, ref in refs:
+            if ref is None:
+                continue
+            other = owner.get(ref)
+            want.add((r["issue_id"], field, ref, other if other is not None and other != r["project_key"] else None))
+    got = issue_jobs.external_project_resolution(spark, odd).collect()
+    assert bag(got) == bag(want), diff(bag(got), bag(want))
