@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import issues as I
+from ..operators import custom_fields as C
 from ..operators.keyed import merge_with_previous
 from ..session import run_folder, use_utc
 from ..sources.tables import read_table
@@ -181,8 +182,6 @@ def sprint_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_custom_fields() -> list:
     """Fields a tracker team typically declares beyond the built-in ones."""
-    from ..operators import custom_fields as C
-
     return [
         C.CustomField("label_count", "labels", [C.list_count], changelog="labels", old_casts=[C.word_count]),
         C.CustomField("flagged", "flagged", [C.any_nonempty], changelog="Flagged", old_casts=[C.flag]),
@@ -194,21 +193,17 @@ def sample_custom_fields() -> list:
 
 def issue_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue versions with user-declared fields: rewound label count, flag and description length."""
-    from ..operators.custom_fields import custom_field_history
-
-    versions = custom_field_history(_current(spark, data_dir), sample_custom_fields())
+    versions = C.custom_field_history(_current(spark, data_dir), sample_custom_fields())
     return versions.select("issue_id", "changelog_id", "label_count", "flagged", "description_length", "resolution",
                            "points_whole")
 
 
 def issue_child_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A child table from a user extractor: each current issue's distinct labels, first position wins."""
-    from ..operators.custom_fields import with_child_table
-
     def labels(issues: DataFrame) -> DataFrame:
         return issues.select("issue_id", F.posexplode("labels").alias("position", "label")).filter(F.col("label").isNotNull())
 
-    return with_child_table(_current(spark, data_dir), labels, ["issue_id", "label"], ["position"]).select(
+    return C.with_child_table(_current(spark, data_dir), labels, ["issue_id", "label"], ["position"]).select(
         "issue_id", "label", F.col("position").cast("int").alias("position"))
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.privacy import pseudonym
+from ..functions.privacy import pseudonym, pseudonymize
 from ..operators import graph as G
 from ..operators import sprints as S
 from ..operators import vcs as V
-from ..operators.keyed import merge_with_previous
+from ..operators.incremental import stale_repositories as stale
+from ..operators.keyed import keep_last, merge_with_previous
 from ..session import run_folder
 from .common import load, secrets
 
@@ -69,7 +70,6 @@ def export_commit_history(commits: DataFrame, changes: DataFrame, board: DataFra
     table = commit_table(commits, changes, board, salt, pepper)
     table.select(*COMMIT_COLUMNS, "project_key").write.mode("overwrite").partitionBy("project_key").parquet(f"{out_dir}/vcs_versions")
     written = commits.sparkSession.read.parquet(f"{out_dir}/vcs_versions")
-    from ..operators.keyed import keep_last
     cursor = keep_last(written.select("repo_name", "version_id", "commit_date"), ["repo_name"], ["commit_date", "version_id"])
     cursor.write.mode("overwrite").parquet(f"{out_dir}/vcs_cursor")
     return written
@@ -142,7 +142,6 @@ def drop_denylisted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymize_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..functions.privacy import pseudonymize
     (commits,) = load(spark, data_dir, "vcs_commits")
     salt, pepper = secrets(spark)
     c = V.distinct_commits(commits).select("repo_name", "version_id", "author_name", "author_email")
@@ -152,10 +151,8 @@ def pseudonymize_people(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories needing a run, judged against cursors taken at 2024-10-01."""
     commits, pushes = load(spark, data_dir, "vcs_commits", "push_events")
-    from ..operators.incremental import stale_repositories as stale
     cut = F.lit("2024-10-01 00:00:00").cast("timestamp")
     c = V.distinct_commits(commits)
-    from ..operators.keyed import keep_last
     heads_then = keep_last(c.filter(F.col("commit_date") < cut), ["repo_name"], ["commit_date", "version_id"]).select(
         "repo_name", F.col("version_id").alias("head"), cut.alias("cursor"))
     return stale(c, pushes, heads_then)
