@@ -524,3 +524,23 @@ def external_projects(current: DataFrame) -> DataFrame:
     j = refs.join(owners, "ref", "left")
     return j.select("issue_id", "field", "ref",
                     F.when(F.col("ref_project") != F.col("project_key"), F.col("ref_project")).alias("external_project"))
+
+
+COMMENT = "STRUCT<id: BIGINT, author: STRING, body: STRING, created: STRING, updated: STRING>"
+
+
+def issue_comments(issues: DataFrame, since: Column | None = None) -> DataFrame:
+    """One row per comment of the latest fetch of each issue, kept when created or updated after ``since``.
+
+    ``issues`` carries ``comments ARRAY<STRUCT<id, author, body, created,
+    updated>>`` with tracker text times (wall clock).  Without a cursor every
+    comment is kept.
+    """
+    cur = keep_last(issues.select("issue_id", "fetched_at", "comments"), ["issue_id"], ["fetched_at"])
+    c = cur.select("issue_id", F.explode("comments").alias("c")).select(
+        F.col("c.id").alias("id"), "issue_id", F.col("c.body").alias("comment"), F.col("c.author").alias("author"),
+        wall_clock(F.col("c.created")).alias("created_at"), F.col("c.author").alias("updater"),
+        wall_clock(F.coalesce(F.col("c.updated"), F.col("c.created"))).alias("updated_at"))
+    if since is not None:
+        c = c.filter(F.greatest("created_at", "updated_at") > since)
+    return c
