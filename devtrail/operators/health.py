@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECK_SCHEMA = "ARRAY<STRUCT<name: STRING, lastCheck: STRUCT<time: BIGINT, ISO: STRING>, isOk: BOOLEAN, details: STRING>>"
@@ -43,3 +43,15 @@ def hourly(rows: DataFrame) -> DataFrame:
         F.count_if(F.col("ok") == F.lit(False)).alias("failures"),
         F.avg("value").alias("mean_value"),
     ).select("project_key", "name", F.col("w.start").alias("hour"), "checks", "failures", "mean_value")
+
+
+def read_status_lines(spark: SparkSession, path: str, project_key: str | None = None) -> DataFrame:
+    """Health lines spooled as text files, one JSON array of checks per line, as (line_id, project_key, payload).
+
+    ``line_id`` hashes the file, its modification time and the line, so a re-read gives the same ids.
+    """
+    lines = spark.read.text(path).select(
+        F.col("value").alias("payload"), F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_modification_time").alias("__mtime"))
+    numbered = lines.withColumn("line_id", F.xxhash64("__file", "__mtime", "payload"))
+    return numbered.select("line_id", F.lit(project_key).cast("string").alias("project_key"), "payload")

@@ -207,3 +207,21 @@ def test_week_dates_follow_strptime(spark):
     df = spark.createDataFrame(probe, "d DATE, w INT, wk INT, y INT")
     got = df.select("d", week_date(F.col("w"), F.col("wk"), F.col("y")).alias("back")).collect()
     assert all(r["d"] == r["back"] for r in got)
+
+
+def test_status_lines_from_text_files(spark):
+    import tempfile
+
+    from devtrail.operators import health as H
+
+    folder = tempfile.mkdtemp(prefix="status-")
+    # Made-up host checks; the second line is cut short as spooled files sometimes are.
+    with open(f"{folder}/status.log", "w") as f:
+        f.write('[{"name": "ips", "lastCheck": {"time": 1700000000000, "ISO": "x"}, "isOk": true, '
+                '"details": {"usedIps": 5, "totalIps": 10}}]\n')
+        f.write('[{"name": "load", "lastCheck"\n')
+    lines = H.read_status_lines(spark, folder, "P")
+    parsed = H.parse_health_lines(lines)
+    rows = H.health_rows(parsed).collect()
+    assert [(r["name"], r["value"], r["max"], r["ok"]) for r in rows] == [("ips", 5.0, 10.0, True)]
+    assert H.quarantined(parsed).count() == 1
