@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from compare import bag
 from devtrail.operators import issues as I
+from devtrail.operators.keyed import merge_with_previous
 
 ISSUE_SCHEMA = (
     "issue_id BIGINT, project_key STRING, issue_key STRING, fetched_at TIMESTAMP, page_no INT, item_no INT, "
@@ -63,3 +64,22 @@ def test_rewind_recovers_forward_history(spark, histories):
         assert got == expected
     assert bag(I.history_table(I.issue_versions(I.current_issues(df))).collect()) == bag(
         I.history_table(I.issue_versions(I.current_issues(df.repartition(5)))).collect())
+
+
+rows_strategy = st.lists(st.tuples(st.sampled_from(["r1", "r2"]), st.integers(0, 5), st.one_of(st.none(), st.text(max_size=3))),
+                         max_size=12)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows_strategy, rows_strategy)
+def test_keyed_merge_is_idempotent(spark, old_rows, new_rows):
+    schema = "repo_name STRING, version_id INT, message STRING"
+    old = spark.createDataFrame(old_rows, schema).distinct()
+    new = spark.createDataFrame(new_rows, schema).dropDuplicates(["repo_name", "version_id"])
+    once = merge_with_previous(new, old, ["repo_name", "version_id"])
+    twice = merge_with_previous(new, once, ["repo_name", "version_id"])
+    assert bag(once.collect()) == bag(twice.collect())
+    keys = {(r[0], r[1]) for r in new_rows}
+    for r in once.collect():
+        if (r["repo_name"], r["version_id"]) in keys:
+            assert tuple(r) in {tuple(x) for x in new.collect()}
