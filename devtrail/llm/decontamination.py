@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .selection import with_ids, without_ids
+from .storage import stored
+
 RADIUS = 3
 BLOCK_BITS = 16
 SHINGLE_WORDS = 5
@@ -97,13 +100,13 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80)
     if hits is None:
         return texts.limit(0).join(items.limit(0)).select("doc_id", "item_id", F.lit(0).alias("start_word"), F.lit(0.0).alias("similarity"))
 
+    hits = stored(hits.distinct(), "benchmark-hits")
     place = ["doc_id", "item_id", "start_word"]
     stretch = F.expr("slice(words, greatest(start_word, 0) + 1, greatest(size(item_words) + least(start_word, 0), 0))")
     sides = F.expr(f"concat(transform({_shingles('stretch')}, s -> struct(s, 1 as here, 0 as there)), transform({_shingles('item_words')}, s -> struct(s, 0 as here, 1 as there)))")
     alike = (
-        hits.distinct()
-        .join(items.select("item_id", F.col("words").alias("item_words")), "item_id")
-        .join(texts, "doc_id")
+        hits.join(items.select("item_id", F.col("words").alias("item_words")), "item_id")
+        .join(with_ids(texts, hits.select("doc_id").distinct()), "doc_id")
         .withColumn("words", words("text"))
         .select(*place, "item_words", stretch.alias("stretch"))
         .select(*place, F.explode(sides).alias("side"))
@@ -117,4 +120,4 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80)
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no passage of a benchmark item; all others and rows without an id stay as they are."""
-    return docs.join(benchmark_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, stored(benchmark_passages(docs, benchmark).select("doc_id").distinct(), "leaking"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
+from .selection import split_by_ids, with_ids
 from .storage import stored
 from .text import mix, shingles, word_hashes
 
@@ -184,7 +185,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     pairs = stored(found.union(ends).where("b is not null").groupBy("a", "b").agg(F.min("apart").alias("apart")), "candidates")
 
     members = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    texts = stored(with_ids(docs.select(F.col("doc_id").cast("long"), "text"), members).dropDuplicates(["doc_id"]), "candidate-texts")
 
     def confirm(some: DataFrame) -> DataFrame:
         both = some.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -207,7 +208,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of the smallest doc_id of every group; rows without a doc_id stay."""
-    groups = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("__dropped")).distinct()
-    left = docs.join(groups, F.col("doc_id") == F.col("__dropped"), "left_anti")
-    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).union(left.where("doc_id is null"))
+    """``docs`` with the document of the smallest doc_id of every group, once; rows without a doc_id stay."""
+    groups = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    changed = stored(groups.where("not kept or rows > 1"), "dropped")
+    near, others = split_by_ids(docs, changed)
+    left = near.join(changed.where("not kept").select(F.col("doc_id").alias("__id")), F.col("doc_id") == F.col("__id"), "left_anti")
+    return others.union(left.where("doc_id is null")).union(left.where("doc_id is not null").dropDuplicates(["doc_id"]))
