@@ -13,33 +13,31 @@ import base64
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .text import mix, shingles, word_hashes
+from .text import mix, placed_words, run_hashes
 
 #: Lanes modulo 2**64 and lanes modulo 2**16.
 WHOLE, PAIRS = 4, 256
 _STEPS = mix(np.arange(1, WHOLE + 1, dtype=np.uint64))
 
 
-def paragraphs(text: str) -> list[str]:
-    return text.split("\n")
-
-
 def fingerprint(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Both groups of lanes; null counts as the empty text."""
-    whole, pairs = np.zeros(WHOLE, np.uint64), np.zeros(PAIRS, np.uint16)
-    lines = paragraphs(text or "")
-    hashes = [xxhash.xxh3_128_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines]
-    low, high = (np.array([(h >> s) & (2**64 - 1) for h in hashes], np.uint64) for s in (0, 64))
-    whole += mix(low[:, None] * (_STEPS | np.uint64(1)) + mix(high[:, None] + _STEPS)).sum(0, dtype=np.uint64)
-    for line in lines:
-        found = shingles(word_hashes(line), 2)
-        lanes, signs = (found & np.uint64(PAIRS - 1)).astype(np.int64), (found >> np.uint64(63)).astype(np.int64)
-        pairs += np.bincount(lanes, 1.0 - 2.0 * signs, PAIRS).astype(np.int64).astype(np.uint16)
-    return whole, pairs
+    """Both groups of lanes; null counts as the empty text.  Paragraphs end at line feeds."""
+    text = text or ""
+    words, starts, _ = placed_words(text)
+    raw = np.frombuffer((text + "\n").encode("utf-8", "surrogatepass"), np.uint8)
+    ends = np.flatnonzero(raw == 10)
+    hashes = run_hashes(raw, np.diff(ends, prepend=-1))
+    whole = mix(hashes[:, None] * (_STEPS | np.uint64(1)) + _STEPS).sum(0, dtype=np.uint64)
+
+    line = np.searchsorted(ends, starts)
+    joined = line[1:] == line[:-1]
+    alone = ~(np.r_[False, joined] | np.r_[joined, False])[: len(words)]
+    found = mix(np.r_[(words[:-1] * _STEPS[0] + words[1:])[joined], words[alone]])
+    lanes, signs = (found & np.uint64(PAIRS - 1)).astype(np.int64), (found >> np.uint64(63)).astype(np.int64)
+    return whole, np.bincount(lanes, 1.0 - 2.0 * signs, PAIRS).astype(np.int64).astype(np.uint16)
 
 
 def combine(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], sign: int = 1) -> tuple[np.ndarray, np.ndarray]:

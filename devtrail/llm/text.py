@@ -28,18 +28,26 @@ def _powers_up_to(n: int) -> np.ndarray:
     return _powers
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of every word in order; A-Z count as a-z.  None has no words."""
+def run_hashes(raw: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every run of bytes; the runs, none empty, make up ``raw`` in order."""
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(len(raw)) - np.repeat(first, lengths)
+    return mix(np.add.reduceat(raw.astype(np.uint64) * _powers_up_to(int(lengths.max()))[place], first) + lengths.astype(np.uint64))
+
+
+def placed_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash and the first byte of every word in order, and the bytes; A-Z count as a-z."""
     raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
     inside = ~SPACE[raw]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     if not len(edges):
-        return np.empty(0, np.uint64)
-    lengths = edges[1::2] - edges[::2]
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(first[-1] + lengths[-1]) - np.repeat(first, lengths)
-    letters = raw[inside].astype(np.uint64)
-    return mix(np.add.reduceat(letters * _powers_up_to(int(lengths.max()))[place], first) + lengths.astype(np.uint64))
+        return np.empty(0, np.uint64), edges, raw
+    return run_hashes(raw[inside], edges[1::2] - edges[::2]), edges[::2], raw
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash of every word in order; None has no words."""
+    return placed_words(text)[0]
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
