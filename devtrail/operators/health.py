@@ -9,8 +9,9 @@ CHECK_SCHEMA = "ARRAY<STRUCT<name: STRING, lastCheck: STRUCT<time: BIGINT, ISO:
 
 
 def parse_health_lines(lines: DataFrame, payload: str = "payload") -> DataFrame:
-    """Parse each payload as a JSON array of checks; ``checks`` is NULL for lines that do not parse."""
-    return lines.withColumn("checks", F.from_json(F.col(payload), CHECK_SCHEMA, {"mode": "PERMISSIVE"}))
+    """Parse each payload as a JSON array of checks; ``checks`` is NULL for lines that are anything else as a whole."""
+    array = F.try_parse_json(payload).isNotNull() & F.col(payload).rlike(r"(?s)^\s*\[.*\]\s*$")
+    return lines.withColumn("checks", F.when(array, F.from_json(F.col(payload), CHECK_SCHEMA, {"mode": "PERMISSIVE"})))
 
 
 def _first_present(details: Column, paths: list[str]) -> Column:

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from ..functions.times import wall_clock
 from .keyed import first_by_key, keep_first, keep_last
-from .sizing import bounded_broadcast
 from .stats import lower_median
 
 
@@ -61,8 +60,8 @@ def current_sprint_id(sprints: Column) -> Column:
 
 
 def points(text: Column) -> Column:
-    """Story points text as a double; ``''`` and non-numbers give NULL."""
-    return F.trim(text).try_cast("double")
+    """Story points text as a double; anything but a decimal number gives NULL."""
+    return F.when(F.trim(text).rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), F.trim(text).try_cast("double"))
 
 
 def history_fields() -> list[TrackedField]:
@@ -79,6 +78,8 @@ def history_fields() -> list[TrackedField]:
 
 
 # Item fields that the changelog export keeps.
+# Characters of a link phrase that a changelog text must share before the whole phrase is looked for.
+PHRASE_START = 4
 CHANGELOG_FIELDS = [
     "status", "priority", "assignee", "issuetype", "summary", "Story Points", "Sprint",
     "Attachment", "Rank", "Component", "Link", "labels", "Flagged",
@@ -264,7 +265,7 @@ def versions_since(versions: DataFrame, cursors: DataFrame) -> DataFrame:
     and version 0 only when the issue was created after it.  Projects without
     a cursor emit everything.
     """
-    c = bounded_broadcast(cursors.select("project_key", F.col("cursor").alias("__cursor")))
+    c = cursors.select("project_key", F.col("cursor").alias("__cursor"))
     return (
         versions.join(c, "project_key", "left")
         .filter(F.col("__cursor").isNull() | (F.col("changed_at") > F.col("__cursor")))
@@ -446,8 +447,8 @@ def link_intervals(current: DataFrame) -> DataFrame:
     """Per directed typed link: earliest add, latest removal, current membership.
 
     A Link item's text (``to_text`` for adds, ``from_text`` for removals)
-    names a phrase by substring: a theta join against the phrase table, which
-    holds one row per distinct link phrase and is broadcast after a size check.  Among the
+    names a phrase by substring: texts and phrases meet on the phrase's first
+    characters, then the whole phrase is looked for.  Among the
     matches the first phrase in text order that gives a current link of the
     issue wins, else the last match; no match drops the change.
     """
@@ -459,9 +460,10 @@ def link_intervals(current: DataFrame) -> DataFrame:
         F.when(F.col("is_add"), F.col("to_text")).otherwise(F.col("from_text")).alias("text"),
         F.when(F.col("is_add"), F.col("to_id")).otherwise(F.col("from_id")).alias("to_key"),
     ).filter(F.col("text").isNotNull() & F.col("to_key").isNotNull())
-    phrases = bounded_broadcast(link_phrases(current))
-    cand = items.join(phrases, F.col("text").contains(F.col("phrase"))).withColumn(
-        "at", F.instr(F.col("text"), F.col("phrase")))
+    phrases = link_phrases(current).withColumn("__start", F.left("phrase", F.lit(PHRASE_START)))
+    starts = F.expr(f"flatten(transform(sequence(1, {PHRASE_START}), n -> transform(sequence(1, greatest(length(text), 1)), i -> substring(text, i, n))))")
+    cand = items.withColumn("__start", F.explode(F.array_distinct(starts))).join(phrases, "__start").drop("__start").filter(
+        F.col("text").contains(F.col("phrase"))).withColumn("at", F.instr(F.col("text"), F.col("phrase")))
     now = current_links(current)
     cand = cand.join(now.withColumn("known", F.lit(True)), keys, "left")
     w = Window.partitionBy("issue_id", "position").orderBy(

@@ -10,7 +10,7 @@ Rules apply in order:
 5. rows neither assigned nor admitted are dropped when their text looks like a person's name, or all
    of them in strict mode.
 
-Patterns ignore case.  Rule tables are small and joined by a theta join on ``regexp_like`` after a size check.
+Patterns ignore case.  A regular expression has no join key, so every reservation meets every project's pattern.
 """
 
 from __future__ import annotations
@@ -18,10 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .sizing import bounded_broadcast
-
-# A text of two or three capitalised words and nothing else reads as a person's name.
-PERSON_NAME = r"^\s*[A-Z][a-z]+(\s+[A-Z][a-z]+){1,2}\s*$"
+# Capitalised words of any alphabet, with particles between them and nothing else, read as a person's name.
+PERSON_NAME = r"^\s*\p{Lu}[\p{L}'.-]*(\s+(van|von|der|den|de|del|della|di|da|la|le|ten|ter|te|el|al|bin|zu|'t))*(\s+\p{Lu}[\p{L}'.-]*){1,2}\s*$"
 
 
 def attribute_reservations(rows: DataFrame, passes: DataFrame, rules: DataFrame, deny: list[str],
@@ -32,13 +30,13 @@ def attribute_reservations(rows: DataFrame, passes: DataFrame, rules: DataFrame,
     text = F.coalesce(F.col("description"), F.lit(""))
     r = rows
     if deny:
-        r = r.filter(~text.rlike("(?i)^(?:" + "|".join(f"(?:{p})" for p in deny) + ")"))
+        r = r.filter(~text.rlike("(?i)(?:" + "|".join(f"(?:{p})" for p in deny) + ")"))
     words = F.filter(F.split(F.lower(F.trim(F.coalesce("requester", F.lit("")))), r"[\s._\\\\]+"), lambda w: F.length(w) > 0)
     personal = (F.size(words) > 0) & F.forall(words, lambda w: F.lower(text).contains(w))
     r = r.filter(~personal)
-    r = r.join(bounded_broadcast(passes.select("project_pass", F.col("project_key").alias("pass_project"))),
+    r = r.join(passes.select("project_pass", F.col("project_key").alias("pass_project")),
                "project_pass", "left")
-    ruleset = bounded_broadcast(rules.select(F.col("project_key").alias("rule_project"), F.concat(F.lit("(?i)"), F.col("pattern")).alias("rx")))
+    ruleset = rules.select(F.col("project_key").alias("rule_project"), F.concat(F.lit("(?i)"), F.col("pattern")).alias("rx"))
     hits = r.select("reservation_id", "description", "pass_project").join(
         ruleset, F.regexp_like(F.coalesce(F.col("description"), F.lit("")), F.col("rx")))
     w = Window.partitionBy("reservation_id").orderBy(

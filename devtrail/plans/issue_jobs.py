@@ -34,11 +34,12 @@ def export_issue_history(issues: DataFrame, out_dir: str) -> DataFrame:
     project (the greatest change time kept) is written only after the data,
     so a failed run never advances a cursor past unwritten versions.
     """
-    history = I.history_table(I.issue_versions(I.current_issues(issues)))
+    versions = I.issue_versions(I.current_issues(issues))
+    history = I.history_table(versions)
     table_dir = f"{out_dir}/issue"
     history.write.mode("overwrite").partitionBy("project_key").parquet(table_dir)
-    written = issues.sparkSession.read.parquet(table_dir)
-    cursors = written.groupBy("project_key").agg(F.max("updated").alias("cursor"))
+    written = issues.sparkSession.read.schema(history.schema).parquet(table_dir)
+    cursors = versions.groupBy("project_key").agg(F.max("changed_at").alias("cursor"))
     cursors.write.mode("overwrite").parquet(f"{out_dir}/issue_cursor")
     return written.select(*history.columns)
 
@@ -69,7 +70,7 @@ def incremental_issue_history(stored: DataFrame, issues: DataFrame, cursors: Dat
         .select("project_key", F.greatest("cursor", "kept").alias("cursor"))
     )
     advanced.write.mode("overwrite").parquet(f"{out_dir}/issue_cursor")
-    return issues.sparkSession.read.parquet(f"{out_dir}/issue").select(*new_rows.columns)
+    return issues.sparkSession.read.schema(merged.schema).parquet(f"{out_dir}/issue").select(*new_rows.columns)
 
 
 def issue_history_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,8 @@ COLLAPSED_FIELDS = [("status", "status"), ("priority", "priority"), ("assignee",
 def collapsed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One diff per issue and change second with touched flags and old values."""
     fields = [I.TrackedField(name, item, F.lit(None).cast("string")) for name, item in COLLAPSED_FIELDS]
-    diffs = I.collapse_changes(I.issue_events(_current(spark, data_dir), fields), fields).filter(~F.col("is_v0"))
+    tracked = I.issue_events(_current(spark, data_dir), fields).filter((F.col("kind") == "item") & F.col("field").isin(I.CHANGELOG_FIELDS))
+    diffs = I.collapse_changes(tracked, fields)
     cols = ["issue_id", "changed_at", "author"]
     for name, _ in COLLAPSED_FIELDS:
         cols += [F.col(f"d_{name}").isNotNull().alias(f"{name}_touched"), F.col(f"d_{name}.v").alias(f"{name}_old")]

@@ -6,10 +6,13 @@ WITH cur AS (
 ), e AS (
   SELECT issue_id, hpos, h.author AS author, try_cast(replace(substr(h.created, 1, 19), 'T', ' ') AS TIMESTAMP) AS t, h.items AS items
   FROM h
-), it AS (
+), every_item AS (
   SELECT issue_id, hpos, t, unnest(items) AS i, unnest(generate_series(1, len(items))) AS ipos FROM e WHERE t IS NOT NULL
+), it AS (
+  SELECT * FROM every_item WHERE i.field IN ('status', 'priority', 'assignee', 'issuetype', 'summary', 'Story Points', 'Sprint',
+    'Attachment', 'Rank', 'Component', 'Link', 'labels', 'Flagged')
 ), last_author AS (
-  SELECT issue_id, t, arg_max(author, hpos) AS author FROM e WHERE t IS NOT NULL GROUP BY ALL
+  SELECT it.issue_id, it.t, arg_max(e.author, hpos) AS author FROM it JOIN e USING (issue_id, hpos) GROUP BY ALL
 ), f AS (
   SELECT issue_id, t,
     bool_or(i.field = 'status') AS status_touched, arg_max(coalesce(i.from_id, i.from_text), hpos * 100000 + ipos) FILTER (WHERE i.field = 'status') AS status_old,

@@ -12,26 +12,27 @@ from devtrail.functions.times import wall_clock, wall_clock_or_fallback
 from devtrail.operators import issues as I
 from devtrail.operators import quality as Q
 from devtrail.operators.custom_fields import as_int
+from devtrail.operators.health import parse_health_lines
+from devtrail.operators.reservations import PERSON_NAME
 from devtrail.operators.sprints import assign_allowed_sprint, assign_sprint
+from devtrail.plans.issue_jobs import changelog_items, collapsed_changes, export_issue_history
 
 
 def ts(text):
     return dt.datetime.strptime(text, "%Y-%m-%d %H:%M")
 
 
-SPRINTS = [  # made-up 2024 sprints that overlap and leave gaps
-    (91, "2024-02-06 10:00", "2024-02-19 10:00"),
-    (92, "2024-02-19 10:00", "2024-03-05 10:00"),
-    (93, "2024-03-04 12:00", "2024-03-25 12:00"),
-    (94, "2024-03-18 10:00", "2024-03-25 10:00"),
-    (95, "2024-03-27 14:00", "2024-04-10 14:00"),
-    (96, "2024-04-08 10:00", "2024-04-22 10:00"),
+SPRINTS = [  # two in a row that overlap by a day, a short one inside the second, a gap, and a last one
+    (11, "2024-05-01 08:00", "2024-05-15 08:00"),
+    (12, "2024-05-14 09:00", "2024-05-29 09:00"),
+    (13, "2024-05-20 09:00", "2024-05-27 09:00"),
+    (14, "2024-06-03 07:30", "2024-06-17 07:30"),
 ]
 
 
 def sprint_board(spark, names=None):
     rows = [("P", sid, (names or {}).get(sid, f"Sprint {sid}"), ts(a), ts(b)) for sid, a, b in SPRINTS]
-    rows.append(("P", 97, "Undated", None, None))
+    rows.append(("P", 15, "Undated", None, None))
     return spark.createDataFrame(rows, "project_key STRING, sprint_id BIGINT, name STRING, start_date TIMESTAMP, end_date TIMESTAMP")
 
 
@@ -40,20 +41,20 @@ def probes(spark, times):
 
 
 def test_sprint_at_time_overlaps_and_boundaries(spark):
-    times = ["2024-03-05 06:07", "2024-03-18 12:06", "2024-03-25 11:00", "2024-04-09 10:11",
-             "2024-02-19 10:00", "2024-01-01 00:00", "2024-05-01 00:00"]
+    times = ["2024-05-14 12:00", "2024-05-21 10:00", "2024-05-28 10:00", "2024-06-10 10:00",
+             "2024-05-01 08:00", "2024-04-01 00:00", "2024-06-01 00:00"]
     got = {r["id"]: r["sprint_id"] for r in assign_sprint(probes(spark, times), sprint_board(spark), "at").collect()}
-    assert got == {0: 93, 1: 94, 2: 93, 3: 96, 4: 92, 5: None, 6: None}
+    assert got == {0: 12, 1: 13, 2: 12, 3: 14, 4: 11, 5: None, 6: None}
 
 
 def test_allowed_sprint_walks_back_through_containing_sprints(spark):
-    board = sprint_board(spark, {94: "Sprint 94 Team B", 93: "Sprint 93 Team B"})
-    allowed = ~F.col("name").contains("Team B")
-    got = assign_allowed_sprint(probes(spark, ["2024-03-19 10:00", "2024-03-25 11:00"]), board, "at", allowed, ["id"])
+    board = sprint_board(spark, {12: "Sprint 12 guests", 13: "Sprint 13 guests"})
+    allowed = ~F.col("name").contains("guests")
+    got = assign_allowed_sprint(probes(spark, ["2024-05-21 10:00", "2024-05-28 10:00"]), board, "at", allowed, ["id"])
     assert {r["id"]: r["sprint_id"] for r in got.collect()} == {0: None, 1: None}
-    board = sprint_board(spark, {94: "Sprint 94 Team B"})
-    got = assign_allowed_sprint(probes(spark, ["2024-03-19 10:00"]), board, "at", allowed, ["id"])
-    assert [r["sprint_id"] for r in got.collect()] == [93]
+    board = sprint_board(spark, {13: "Sprint 13 guests"})
+    got = assign_allowed_sprint(probes(spark, ["2024-05-21 10:00"]), board, "at", allowed, ["id"])
+    assert [r["sprint_id"] for r in got.collect()] == [12]
 
 
 def test_sprint_strings(spark):
@@ -186,7 +187,7 @@ def test_rewind_same_second_changes(spark):
 
 
 def test_component_intervals_keep_earliest_add_and_latest_removal(spark):
-    times = ["15:20:40", "14:29:49", "14:44:44", "16:21:42", "17:22:44", "17:15:13"]
+    times = ["11:20:10", "10:05:30", "10:40:00", "12:10:20", "13:50:05", "13:30:45"]
     histories = []
     for i, t in enumerate(times):
         change = item("Component", to_id="c1", to_text="web") if i < 3 else item("Component", from_id="c1", from_text="web")
@@ -195,7 +196,7 @@ def test_component_intervals_keep_earliest_add_and_latest_removal(spark):
                       "items": [item("Component", from_id="c2", from_text="db")]})
     current = I.current_issues(spark.createDataFrame([issue_row(histories, ["c1"])], ISSUE_SCHEMA))
     got = {r["component_id"]: (r["start_date"], r["end_date"], r["is_current"]) for r in I.component_intervals(current).collect()}
-    assert got["c1"] == (dt.datetime(2024, 3, 1, 14, 29, 49), dt.datetime(2024, 3, 1, 17, 22, 44), True)
+    assert got["c1"] == (dt.datetime(2024, 3, 1, 10, 5, 30), dt.datetime(2024, 3, 1, 13, 50, 5), True)
     assert got["c2"] == (None, dt.datetime(2024, 3, 2, 10, 0, 0), False)
 
 
@@ -225,3 +226,36 @@ def test_status_lines_from_text_files(spark):
     rows = H.health_rows(parsed).collect()
     assert [(r["name"], r["value"], r["max"], r["ok"]) for r in rows] == [("ips", 5.0, 10.0, True)]
     assert H.quarantined(parsed).count() == 1
+
+
+def test_points_are_decimal_numbers(spark):
+    rows = spark.createDataFrame([("3.0",), (" 5 ",), ("5d",), ("NaN",), ("",), (None,)], "p STRING")
+    assert [r[0] for r in rows.select(I.points(F.col("p"))).collect()] == [3.0, 5.0, None, None, None, None]
+
+
+def test_health_lines_must_be_whole_arrays(spark):
+    lines = ['[{"name": "a", "isOk": true}]', '{"name": "a"}', '[{"name": "a"}] more', '[{"name": "a"', "[]", None]
+    parsed = parse_health_lines(spark.createDataFrame([(x,) for x in lines], "payload STRING")).collect()
+    assert [r["checks"] is not None for r in parsed] == [True, False, False, False, True, False]
+
+
+def test_history_keeps_numeric_project_keys_and_change_cursors(spark, tmp_path):
+    """The issue was updated after its last change, by a comment say; the cursor stays at the change."""
+    change = {"history_id": 1, "created": "2024-01-05T10:00:00.000+0000", "author": "a", "items": [item("status", from_id="9", to_id="1")]}
+    row = issue_row([change]) | {"project_key": "007"}
+    out = export_issue_history(spark.createDataFrame([row], ISSUE_SCHEMA), str(tmp_path))
+    assert {r["project_key"] for r in out.collect()} == {"007"}
+    cursor = spark.read.schema("cursor TIMESTAMP_NTZ, project_key STRING").parquet(f"{tmp_path}/issue_cursor").collect()
+    assert [(r["project_key"], r["cursor"].day) for r in cursor] == [("007", 5)]
+
+
+def test_collapsed_changes_cover_the_seconds_of_tracked_items(spark, odd):
+    seconds = changelog_items(spark, odd).select("issue_id", "changed_at").distinct()
+    found = collapsed_changes(spark, odd).select("issue_id", "changed_at")
+    assert found.count() == seconds.count() and found.exceptAll(seconds).count() == 0
+
+
+def test_names_with_particles_and_accents_are_personal(spark):
+    texts = ["Jan van der Berg", "Zo\u00eb Jansen", "Planning team blue", "Review"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    assert [r[0] for r in rows.select(F.col("t").rlike(PERSON_NAME)).collect()] == [True, True, False, False]
