@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .storage import in_small_batches
+
 ORDER = 3
 #: Nodes kept of all trees together: short contexts first, then the most frequent.
 NODES = 1_000_000
@@ -99,15 +101,22 @@ def build(languages: list[str], language: np.ndarray, depth: np.ndarray, run: np
     return trees
 
 
+def _sum(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    runs, at = np.unique(np.concatenate([r for r, _ in found]), return_inverse=True)
+    return runs, np.bincount(at, np.concatenate([c for _, c in found]), len(runs)).astype(np.int64)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of a whole task; the texts of a batch are summed up before the next one comes."""
+    total: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
         texts: dict[str, list] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             texts.setdefault(lang, []).append(sequences(text.as_py()))
         for lang, found in texts.items():
-            runs, at = np.unique(np.concatenate([r for r, _ in found]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([c for _, c in found]), len(runs)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(runs), pa.string()), pa.array(runs.astype(np.int64)), pa.array(counts)], ["lang", "run", "n"])
+            total[lang] = _sum([*found, *([total[lang]] if lang in total else [])])
+    for lang, (runs, counts) in total.items():
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(runs), pa.string()), pa.array(runs.astype(np.int64)), pa.array(counts)], ["lang", "run", "n"])
 
 
 def train_languages(docs: DataFrame) -> ContextTrees:
@@ -116,7 +125,7 @@ def train_languages(docs: DataFrame) -> ContextTrees:
     Sequences are counted over all documents.  The trees that reach the driver
     and the tasks have at most ``NODES`` nodes, however much text there is.
     """
-    texts = docs.where("lang is not null and text is not null").select("lang", "text")
+    texts = in_small_batches(docs).where("lang is not null and text is not null").select("lang", "text")
     counted = texts.mapInArrow(_count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
     depths = F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), F.col("run").bitwiseAND(F.lit((1 << (8 * d + 8)) - 1)).alias("run")) for d in range(ORDER + 1))))
     nodes = counted.select("lang", "n", depths.alias("s")).groupBy("lang", "s.depth", "s.run").agg(F.sum("n").alias("n"))

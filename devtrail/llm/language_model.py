@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from .storage import stored
+from .storage import in_small_batches, stored
 from .text import mix, word_hashes
 
 START, END = np.uint64(1), np.uint64(2)
 #: Words are known by 48 bits of their hash, which a billion words share in about 2,000 cases.
 WORD_BITS = 48
 #: Tokens whose pairs are counted at once in a task.
-TOKENS = 2_000_000
+TOKENS = 1_000_000
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -267,7 +267,7 @@ def train_language_model(docs: DataFrame, parts: int | None = None) -> KneserNey
     The number of ranges defaults to the shuffle partitions, so a task holds
     one share of the distinct pairs, however common a single word is.
     """
-    spark = docs.sparkSession
+    spark = in_small_batches(docs).sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = run_folder(spark, "kneser-ney")
 
@@ -303,5 +303,5 @@ def text_scores(docs: DataFrame, model: KneserNey) -> DataFrame:
                 parts = [model.score(found) for found in _chunks(tokens(t.as_py()) for t in batch.column(1))]
                 yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(np.concatenate(c)) for c in zip(*parts))], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    rows = docs.select("doc_id", F.col("text").cast("string"))
+    rows = in_small_batches(docs).select("doc_id", F.col("text").cast("string"))
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .selection import split_by_ids, with_ids
-from .storage import stored
+from .storage import in_small_batches, stored
 from .text import mix, shingles, word_hashes
 
 TREES = 20
@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     grouped: its component_id is null and it is kept.
     """
     signed = stored(
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
             _signatures(shingle_words), "doc_id long, n_shingles long, sum_a long, sum_b long, sketch long, signature array<int>"
         ),
         "signatures",

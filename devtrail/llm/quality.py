@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import in_small_batches
 from .text import SPACE, word_hashes
 
 WORD_BITS = 14
@@ -148,7 +149,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...]
             m = fit(rows, np.array(labels, float), features)
             yield pa.RecordBatch.from_pydict({"bias": [m.bias], "weights": [m.weights.tobytes()], "vectors": [m.vectors.tobytes()]})
 
-    encoded = docs.join(chosen, "doc_id").select("__label", F.col("text").cast("string"), *(F.col(m).cast("double") for m in metadata)).mapInArrow(encode, "label int, at array<int>, x array<float>")
+    encoded = in_small_batches(docs).join(chosen, "doc_id").select("__label", F.col("text").cast("string"), *(F.col(m).cast("double") for m in metadata)).mapInArrow(encode, "label int, at array<int>, x array<float>")
     found = encoded.repartition(1).mapInArrow(learn, "bias double, weights binary, vectors binary").collect()
     if not found:
         return FactorisationMachine(features, 0.0, np.zeros(features.size, np.float32), np.zeros((features.size, RANK), np.float32))

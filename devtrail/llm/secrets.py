@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .storage import in_small_batches
+
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -120,7 +122,7 @@ def redacted_text(texts: pa.Array) -> pa.Array:
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """doc_id and ``secrets``, the spans of :func:`find_secrets`, for every row; null and empty texts have none."""
-    return docs.select("doc_id", secret_spans(F.col("text")).alias("secrets"))
+    return in_small_batches(docs).select("doc_id", secret_spans(F.col("text")).alias("secrets"))
 
 
 def listed(spans: Column) -> Column:
@@ -130,7 +132,7 @@ def listed(spans: Column) -> Column:
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with secrets in text replaced; n_chars, where there is one, follows the changed texts."""
-    clean = docs.withColumn("text", redacted_text(F.col("text")))
+    clean = in_small_batches(docs).withColumn("text", redacted_text(F.col("text")))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)))
     return clean.select(docs.columns)

@@ -7,6 +7,16 @@ from pyspark.sql import DataFrame
 from ..session import run_folder
 
 
+#: Texts can be long, so Python tasks get fewer of them at once than Spark's default of 10,000 rows.
+BATCH_TEXTS = 500
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs`` as they are, after telling the session to hand rows to Python in small batches from now on."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_TEXTS))
+    return docs
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back, which cuts its lineage.
 
