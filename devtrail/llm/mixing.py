@@ -54,7 +54,8 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     totals = {r.source: r.size for r in docs.groupBy("source").agg(F.sum(text_size()).alias("size")).collect()}
     rates = {s: (t, t / totals[s] if totals[s] else 0.0) for s, t in targets(totals, weights).items()}
     fields = T.StructType([T.StructField("of", kind), T.StructField("source_size", T.LongType()), T.StructField("target", T.DoubleType()), T.StructField("rate", T.DoubleType())])
-    plan = spark.createDataFrame([(s, totals[s], *r) for s, r in rates.items()], fields)
+    # What has been on the driver as a few numbers a source is small enough for every executor.
+    plan = F.broadcast(spark.createDataFrame([(s, totals[s], *r) for s, r in rates.items()], fields))
     part = F.col("rate") - F.floor("rate")
     added = [F.sum(F.when(F.col(f"d{i}") < part, F.col("size")).otherwise(0)).alias(f"d{i}") for i in range(DRAWS)]
     missed = F.array(*(F.struct(F.abs(F.col(f"d{i}") - part * F.col("source_size")).alias("by"), F.lit(i).alias("seed")) for i in range(DRAWS)))
@@ -63,7 +64,7 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...]) -> DataFrame:
         .groupBy("of", "source_size", "target", "rate").agg(*added)
         .select(F.struct("of", "source_size", "target", "rate", F.array_min(missed)["seed"].alias("seed")).alias("__plan"))
     )
-    return spark.createDataFrame(seeded.collect(), seeded.schema)
+    return F.broadcast(spark.createDataFrame(seeded.collect(), seeded.schema))
 
 
 def _copies() -> Column:
