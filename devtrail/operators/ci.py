@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUILD = "STRUCT<number: BIGINT, result: STRING, building: BOOLEAN, timestamp: BIGINT>"
@@ -71,3 +71,31 @@ def ci_usage(instances: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.size("views"), F.lit(0))).alias("views"),
         F.sum(F.coalesce(F.size("nodes"), F.lit(0))).alias("nodes"),
     )
+
+
+def broken_stretches(jobs: DataFrame) -> DataFrame:
+    """Every stretch in which a branch of a build job was broken.
+
+    A stretch starts at an unstable or failed build and ends at the branch's
+    next success.  Builds that still run, have no number or another result don't
+    count; of builds with the same number the first one listed does.  The
+    duration is in hours, up to the end of the build that fixed the branch.
+    """
+    listed = jobs.select("job_id", "project_key", F.posexplode("builds").alias("place", "build"))
+    builds = (
+        listed.where("build.number is not null")
+        .groupBy("job_id", "project_key", F.col("build.number").alias("number")).agg(F.min_by("build", "place").alias("build"))
+        .where("not coalesce(build.building, false) and build.result in ('SUCCESS', 'UNSTABLE', 'FAILURE')")
+        .select("job_id", "project_key", "number", "build.branch", "build.started_ms", "build.duration_ms", (F.col("build.result") == "SUCCESS").alias("good"))
+    )
+    before = Window.partitionBy("job_id", "branch").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    # Builds between two successes, with the success that ends them, share the number of successes before them.
+    stretches = builds.withColumn("successes", F.coalesce(F.count_if("good").over(before), F.lit(0))).groupBy("job_id", "project_key", "branch", "successes").agg(
+        F.min(F.when(~F.col("good"), F.struct("number", "started_ms"))).alias("first"),
+        F.max(F.when(F.col("good"), F.struct("number", (F.col("started_ms") + F.col("duration_ms")).alias("ended_ms")))).alias("fix"),
+        F.count_if(~F.col("good")).alias("failed_builds"),
+    )
+    return stretches.where("failed_builds > 0").select(
+        "job_id", "branch", F.col("first.number").alias("broken_build"), F.col("fix.number").alias("fixed_build"), "failed_builds",
+        F.timestamp_millis("first.started_ms").alias("broken_at"), ((F.col("fix.ended_ms") - F.col("first.started_ms")) / 3_600_000).alias("hours"), "project_key",
+    )

@@ -7,6 +7,7 @@ changed export fails loudly and Parquet scans prune columns and push filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 HISTORY_ITEM = "STRUCT<field: STRING, from_id: STRING, from_text: STRING, to_id: STRING, to_text: STRING>"
 HISTORY = f"STRUCT<history_id: BIGINT, created: STRING, author: STRING, items: ARRAY<{HISTORY_ITEM}>>"
@@ -70,6 +71,29 @@ SCHEMAS: dict[str, str] = {
         "percentage_status STRING"
     ),
     "health_lines": "line_id BIGINT, project_key STRING, received_at TIMESTAMP, payload STRING",
+    "landed_texts": (
+        "text_id BIGINT, kind STRING, project_key STRING, source STRING, url STRING, query_id BIGINT, "
+        "issue_id BIGINT, number BIGINT, fetched_at TIMESTAMP, body STRING"
+    ),
+    "config_entries": (
+        "name STRING, project_key STRING, "
+        "secrets STRUCT<salt: STRING, pepper: STRING, "
+        "username_rules: ARRAY<STRUCT<prefix: STRING, pattern: STRING, replacement: STRING, mutate: STRING>>>, "
+        "source STRUCT<source_type: STRING, name: STRING, url: STRING>, "
+        "host STRUCT<new_host: STRING, protocol: STRING, strip: STRING, group_name: STRING>, "
+        "field STRUCT<primary_name: STRING, field: STRING, property: STRING, casts: ARRAY<STRING>>, "
+        "metric STRUCT<value_type: STRING, direction: INT, qualitative: BOOLEAN, hidden: BOOLEAN>, "
+        "gate STRUCT<is_default: BOOLEAN, conditions: ARRAY<STRUCT<metric: STRING, error: STRING>>>, "
+        "component STRUCT<gate: STRING>"
+    ),
+    "ci_jobs": (
+        "job_id BIGINT, server STRING, project_key STRING, parent_name STRING, name STRING, "
+        "builds ARRAY<STRUCT<number: BIGINT, branch: STRING, result: STRING, building: BOOLEAN, "
+        "started_ms: BIGINT, duration_ms: BIGINT>>"
+    ),
+    "analysis_measures": (
+        "measure_id BIGINT, component STRING, metric STRING, measured_at TIMESTAMP, value STRING"
+    ),
 }
 
 
@@ -80,3 +104,9 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table from ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def settings(entries: DataFrame, kind: str) -> DataFrame:
+    """Settings of one kind: ``key`` (the name behind ``kind/``), project_key and the kind's own columns."""
+    named = entries.where(F.col("name").startswith(f"{kind}/"))
+    return named.select(F.expr(f"substring(name, {len(kind) + 2})").alias("key"), "project_key", f"{kind}.*")

@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "tracker_issues", "sprint_board", "vcs_commits", "file_changes", "review_requests", "review_notes",
     "push_events", "metric_types", "metric_settings", "metric_changelog", "quality_measurements", "health_lines",
+    "landed_texts", "config_entries", "ci_jobs", "analysis_measures",
 ]
 
 
