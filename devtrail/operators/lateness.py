@@ -1,48 +1,43 @@
-"""Event-time lateness in arrival order, computed without a global single-partition window.
+"""Event-time lateness by arrival time.
 
 A row is late when its event time is behind the watermark at its arrival:
 the greatest event time of the rows that arrived before it, minus a delay.
-The running maximum over the arrival order is computed in three distributed
-steps: rows are grouped into arrival buckets (days of the arrival time),
-each bucket's maximum is combined with those of all earlier buckets, and a
-running maximum is taken inside each bucket.  Buckets are a deterministic
-function of the data, so a recomputed task lands its rows in the same bucket.
+Rows are first reduced to one maximum per arrival time.  The running maximum
+over those is taken inside each minute, over the minutes of each day and over
+the days, so no task gets more than the arrivals of a minute.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+GRAINS = ("minute", "day")
+
+
+def _max_before(maxima: DataFrame, grains: tuple[str, ...] = GRAINS) -> DataFrame:
+    """(at, before) of every row of ``maxima`` (at, top): the greatest ``top`` at any earlier ``at``."""
+    part = F.date_trunc(grains[0], "at") if grains else F.lit(0)
+    parted = maxima.withColumn("part", part)
+    earlier = Window.partitionBy("part").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    inside = parted.withColumn("before", F.max("top").over(earlier))
+    if not grains:
+        return inside.select("at", "before")
+    outer = _max_before(parted.groupBy(F.col("part").alias("at")).agg(F.max("top").alias("top")), grains[1:])
+    outer = outer.select(F.col("at").alias("outer_part"), F.col("before").alias("outer_before"))
+    return inside.join(outer, F.col("part").eqNullSafe(F.col("outer_part"))).select(
+        "at", F.greatest("before", "outer_before").alias("before"))
+
 
-def previous_max(df: DataFrame, order: Sequence[str], value: str, initial: Column | None = None,
-                 bucket: Column | None = None) -> DataFrame:
-    """Add ``__prev_max``: the greatest ``value`` over rows strictly earlier in ``order``.
+def drop_late(df: DataFrame, arrival: str, event_time: str, delay: str, initial: Column | None = None) -> DataFrame:
+    """Keep rows whose event time is not behind the watermark at their arrival.
 
-    ``order`` must make rows unique and start with the arrival time;
-    ``bucket`` must not decrease along ``order`` (default: the arrival day).
-    ``initial`` is the maximum carried in from earlier input (a stream's
-    state), NULL when none.
+    Rows with the same ``arrival`` don't count for each other.  ``initial`` is
+    the greatest event time of earlier input (a stream's state).
     """
-    b = bucket if bucket is not None else F.date_trunc("day", F.col(order[0]))
-    tagged = df.withColumn("__bucket", b)
-    bucket_max = tagged.groupBy("__bucket").agg(F.max(value).alias("__bmax"))
-    # One row per bucket on each side: the prefix over buckets joins bucket maxima with earlier buckets.
-    earlier = bucket_max.select(F.col("__bucket").alias("__eb"), F.col("__bmax").alias("__emax"))
-    before = bucket_max.select("__bucket").join(earlier, F.col("__eb") < F.col("__bucket"), "left").groupBy(
-        "__bucket").agg(F.max("__emax").alias("__before"))
-    w = Window.partitionBy("__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inside = tagged.withColumn("__inside", F.max(value).over(w))
-    out = inside.join(before, "__bucket", "left")
-    start = initial if initial is not None else F.lit(None).cast(df.schema[value].dataType)
-    return out.withColumn("__prev_max", F.greatest(start, F.col("__before"), F.col("__inside"))).drop(
-        "__bucket", "__before", "__inside")
-
-
-def drop_late(df: DataFrame, order: Sequence[str], event_time: str, delay: str, initial: Column | None = None) -> DataFrame:
-    """Keep rows whose event time is not behind the watermark at their arrival."""
-    marked = previous_max(df, order, event_time, initial)
-    watermark = F.col("__prev_max") - F.expr(f"INTERVAL {delay}")
-    return marked.filter(F.col("__prev_max").isNull() | (F.col(event_time) >= watermark)).drop("__prev_max")
+    maxima = df.groupBy(F.col(arrival).alias("at")).agg(F.max(event_time).alias("top"))
+    start = initial if initial is not None else F.lit(None).cast(df.schema[event_time].dataType)
+    before = _max_before(maxima).select(F.col("at").alias("__at"), F.greatest(start, F.col("before")).alias("__before"))
+    watermark = F.col("__before") - F.expr(f"INTERVAL {delay}")
+    return df.join(before, F.col(arrival).eqNullSafe(F.col("__at"))).filter(
+        F.col("__before").isNull() | (F.col(event_time) >= watermark)).drop("__at", "__before")

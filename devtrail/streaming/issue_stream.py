@@ -1,12 +1,10 @@
 """Issue pages as a stream, merged into the issue history table.
 
 Each micro-batch keeps the latest fetch of every issue it carries, rebuilds
-those issues' versions and merges them into the stored history: an issue
-fetched again replaces all of its versions when the new fetch is not older
-than the stored one.  Parquet has no MERGE, so every batch writes a new
-snapshot folder named by its batch id and never overwrites a folder being
-read; a replayed batch after a restart rewrites its own snapshot from the
-previous one, so a restart neither loses nor repeats rows.
+those issues' versions and writes them to a folder named by its batch id.
+Nothing stored is read or written again: readers take every issue from the
+batch with its latest fetch, the later batch on equal times.  A batch replayed
+after a restart rewrites its own folder, so no row is lost or repeated.
 """
 
 from __future__ import annotations
@@ -16,49 +14,27 @@ from pyspark.sql import functions as F
 
 from ..operators import issues as I
 from ..sources.tables import SCHEMAS, table_path
+from .batches import finished_batches, read_batches
 
 HISTORY_COLUMNS = ["issue_id", "changelog_id", "issue_key", "project_key", "issuetype", "status", "priority",
                    "assignee", "summary", "story_points", "sprint_id", "updated", "updated_by"]
 
 
-def _snapshots(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    ids = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
 def latest_history(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    ids = _snapshots(spark, f"{table_dir}/snapshots")
+    """The versions of every issue as of its latest fetch; None before the first batch."""
+    root = f"{table_dir}/fetches"
+    ids = finished_batches(spark, root)
     if not ids:
         return None
-    return spark.read.parquet(f"{table_dir}/snapshots/batch={ids[-1]}")
+    stored = read_batches(spark, root, ids)
+    latest = stored.groupBy("issue_id").agg(F.max(F.struct("fetched_at", "batch"))["batch"].alias("batch"))
+    return stored.join(latest, ["issue_id", "batch"], "left_semi").drop("batch")
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    spark = batch.sparkSession
     current = I.current_issues(batch)
-    fresh = I.history_table(I.issue_versions(current)).join(
-        current.select("issue_id", "fetched_at"), "issue_id")
-    ids = [i for i in _snapshots(spark, f"{table_dir}/snapshots") if i < batch_id]
-    if ids:
-        stored = spark.read.parquet(f"{table_dir}/snapshots/batch={ids[-1]}")
-        stored_fetch = stored.groupBy("issue_id").agg(F.max("fetched_at").alias("__sf"))
-        incoming = fresh.join(stored_fetch, "issue_id", "left").filter(
-            F.col("__sf").isNull() | (F.col("fetched_at") >= F.col("__sf"))).drop("__sf")
-        kept = stored.join(incoming.select("issue_id").distinct(), "issue_id", "left_anti")
-        merged = kept.unionByName(incoming)
-    else:
-        merged = fresh
-    merged.write.mode("overwrite").parquet(f"{table_dir}/snapshots/batch={batch_id}")
+    fresh = I.history_table(I.issue_versions(current)).join(current.select("issue_id", "fetched_at"), "issue_id")
+    fresh.write.mode("overwrite").parquet(f"{table_dir}/fetches/batch={batch_id}")
 
 
 def stream_issue_versions(spark: SparkSession, source: str, table_dir: str, checkpoint: str,

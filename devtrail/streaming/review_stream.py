@@ -2,10 +2,11 @@
 
 Event time is the note's ``created_at`` or the push's ``pushed_at``; rows
 arrive in ``landed_at`` order.  The watermark at a row's arrival is the
-greatest event time seen before it minus the allowed delay; a row behind it
-is dropped.  State between batches is that greatest event time, written per
-batch id; the output is appended per batch id and a row identical to one
-already emitted is not emitted again.
+greatest event time of rows with an earlier ``landed_at`` minus the allowed
+delay; a row behind it is dropped.  State between batches is that greatest
+event time, written per batch id; the output is appended per batch id with a
+hash of each row's input columns, and a row identical to one already emitted
+is not emitted again.
 """
 
 from __future__ import annotations
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 from ..functions.privacy import canonical_login, is_bot, is_group_account, pseudonym
 from ..operators.lateness import drop_late
 from ..sources.tables import SCHEMAS
-from .issue_stream import _snapshots
+from .batches import finished_batches
 
-OUTPUT = "source STRING, id BIGINT, request_or_repo STRING, author STRING, event_time TIMESTAMP"
-ARRIVAL = ["landed_at", "source", "id", "request_or_repo", "event_time", "login", "row_hash"]
+OUTPUT = "source STRING, id BIGINT, request_or_repo STRING, author STRING, event_time TIMESTAMP, row_hash BIGINT"
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns that also tells which of them are NULL."""
+    return F.xxhash64(*[x for c in rows.columns for x in (F.col(c).isNull(), F.col(c))]).alias("row_hash")
 
 
 def note_events(notes: DataFrame) -> DataFrame:
@@ -27,7 +32,7 @@ def note_events(notes: DataFrame) -> DataFrame:
         F.lit("note").alias("source"), F.col("note_id").alias("id"), F.col("request_id").cast("string").alias("request_or_repo"),
         F.col("author_login").alias("login"), F.col("author_type").alias("login_type"),
         F.col("created_at").alias("event_time"), "landed_at",
-        F.xxhash64(*[F.col(c) for c in notes.columns]).alias("row_hash"))
+        row_hash(notes))
 
 
 def push_events(pushes: DataFrame) -> DataFrame:
@@ -35,17 +40,17 @@ def push_events(pushes: DataFrame) -> DataFrame:
         F.lit("push").alias("source"), F.col("event_id").alias("id"), F.col("repo_name").alias("request_or_repo"),
         F.col("pusher_login").alias("login"), F.lit(None).cast("string").alias("login_type"),
         F.col("pushed_at").alias("event_time"), "landed_at",
-        F.xxhash64(*[F.col(c) for c in pushes.columns]).alias("row_hash"))
+        row_hash(pushes))
 
 
 def review_activity(events: DataFrame, salt: Column | str, pepper: Column | str, delay: str,
                     initial: Column | None = None) -> DataFrame:
     """Drop late rows, automated accounts and repeats; hash the author."""
-    on_time = drop_late(events, ARRIVAL, "event_time", delay, initial)
+    on_time = drop_late(events, "landed_at", "event_time", delay, initial)
     human = on_time.filter(~is_bot(F.col("login"), F.col("login_type")) & ~is_group_account(F.col("login")))
     once = human.dropDuplicates(["source", "id", "request_or_repo", "login", "event_time", "row_hash"])
     return once.select("source", "id", "request_or_repo",
-                       pseudonym(canonical_login(F.col("login")), salt, pepper).alias("author"), "event_time")
+                       pseudonym(canonical_login(F.col("login")), salt, pepper).alias("author"), "event_time", "row_hash")
 
 
 PROJECTED = ("source STRING, id BIGINT, request_or_repo STRING, login STRING, login_type STRING, "
@@ -53,7 +58,7 @@ PROJECTED = ("source STRING, id BIGINT, request_or_repo STRING, login STRING, lo
 
 
 def _read(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    ids = [i for i in _snapshots(spark, root) if before is None or i < before]
+    ids = finished_batches(spark, root, before)
     return spark.read.parquet(f"{root}/batch={ids[-1]}") if ids else None
 
 
@@ -61,11 +66,14 @@ def _process(ready: DataFrame, out_dir: str, batch_id: int, salt: str, pepper: s
              initial: Column | None, target: str) -> DataFrame:
     spark = ready.sparkSession
     rows = review_activity(ready, salt, pepper, delay, initial)
-    done = [i for i in _snapshots(spark, f"{out_dir}/rows") if i < batch_id]
+    done = finished_batches(spark, f"{out_dir}/rows", batch_id)
     if done:
-        emitted = spark.read.schema(OUTPUT).parquet(*[f"{out_dir}/rows/batch={i}" for i in done]).select(
-            "source", "id", "request_or_repo", "author", "event_time")
-        rows = rows.join(emitted, ["source", "id", "request_or_repo", "author", "event_time"], "left_anti")
+        emitted = spark.read.schema(OUTPUT).parquet(*[f"{out_dir}/rows/batch={i}" for i in done])
+        if initial is not None:  # repeats of earlier rows are late now
+            emitted = emitted.filter(F.col("event_time").isNull() | (F.col("event_time") >= initial - F.expr(f"INTERVAL {delay}")))
+        emitted = emitted.select(F.col("source").alias("__source"), F.col("row_hash").alias("__hash"), F.col("event_time").alias("__time"))
+        rows = rows.join(emitted, (F.col("source") == F.col("__source")) & (F.col("row_hash") == F.col("__hash"))
+                         & F.col("event_time").eqNullSafe(F.col("__time")), "left_anti")
     rows.write.mode("overwrite").parquet(target)
     return rows
 
@@ -109,7 +117,7 @@ def emit_batch(batch: DataFrame, batch_id: int, out_dir: str, salt: str, pepper:
 
 def flush(spark: SparkSession, out_dir: str, salt: str, pepper: str, delay: str) -> None:
     """Process the buffer as if no further rows will arrive; written apart, replaced on every call."""
-    ids = _snapshots(spark, f"{out_dir}/state")
+    ids = finished_batches(spark, f"{out_dir}/state")
     if not ids:
         return
     last = ids[-1]

@@ -4,9 +4,10 @@ State per report: the latest snapshot seen (it may still grow if its rows
 arrive over several batches) and the snapshot before it, the base it is
 compared with.  Each batch replays, per report it touches, the state plus the
 new rows; versions at or after the latest snapshot of the state are replaced,
-earlier ones are final.  Output and state are written as new folders per
-batch id, so a batch replayed after a restart rewrites exactly its own
-result from the previous batch's folders.
+earlier ones are final.  A batch writes targets and state of the reports it
+touches to folders named by its id.  The state also says from which time on
+the batch replaces earlier targets, which readers apply.  A batch replayed
+after a restart rewrites exactly its own folders.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality as Q
 from ..sources.tables import SCHEMAS
-from .issue_stream import _snapshots
+from .batches import finished_batches, read_batches
 
 TARGET_COLUMNS = ["report_uuid", "version_time", "metric_uuid", "target", "low_target", "debt_target", "comment",
                   "scale", "direction"]
@@ -24,55 +25,53 @@ ROW_COLUMNS = ["report_uuid", "snapshot_at", "metric_uuid", "target", "low_targe
                "scale", "direction"]
 
 
-def _latest(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    ids = [i for i in _snapshots(spark, root) if i < before]
-    return spark.read.parquet(f"{root}/batch={ids[-1]}") if ids else None
+def _state(spark: SparkSession, root: str, before: int) -> DataFrame | None:
+    """The rows that the last batch of every report left."""
+    ids = finished_batches(spark, root, before)
+    if not ids:
+        return None
+    stored = read_batches(spark, root, ids)
+    last = stored.groupBy("report_uuid").agg(F.max("batch").alias("batch"))
+    return stored.join(last, ["report_uuid", "batch"], "left_semi").select(*ROW_COLUMNS)
 
 
 def replay_batch(batch: DataFrame, batch_id: int, types: DataFrame, out_dir: str) -> None:
     spark = batch.sparkSession
     rows = Q.target_rows(batch, types).select(*ROW_COLUMNS)
-    state = _latest(spark, f"{out_dir}/state", batch_id)
-    out = _latest(spark, f"{out_dir}/targets", batch_id)
-    touched = rows.select("report_uuid").distinct()
-    if state is not None:
-        # Earliest snapshot of the touched reports' state (the base) is replayed but never re-emitted.
-        carried = state.join(touched, "report_uuid")
-        combined = carried.select(*ROW_COLUMNS).unionByName(rows)
-        base_time = carried.groupBy("report_uuid").agg(
-            F.min("snapshot_at").alias("__first"), F.max("snapshot_at").alias("__last"),
-            F.count_distinct("snapshot_at").alias("__k"),
-        ).select("report_uuid", F.when(F.col("__k") > 1, F.col("__first")).alias("__base"), "__last")
-    else:
-        combined = rows
-        base_time = None
+    state = _state(spark, f"{out_dir}/state", batch_id)
+    if state is None:
+        state = rows.limit(0)
+    carried = state.join(rows.select("report_uuid").distinct(), "report_uuid", "left_semi")
+    combined = carried.unionByName(rows)
+    # With two snapshots in the state, the earlier one is the base, which is replayed but never emitted again.
+    known = carried.groupBy("report_uuid").agg(
+        F.min("snapshot_at").alias("__first"), F.max("snapshot_at").alias("replaces_from"),
+    ).withColumn("__base", F.when(F.col("__first") < F.col("replaces_from"), F.col("__first")))
     settings_like = combined.select(
         "report_uuid", "snapshot_at", "metric_uuid", "target", F.col("low_target").alias("near_target"),
         "debt_target", "comment", "scale", "direction", F.lit(None).cast("string").alias("metric_type"))
     _, targets = Q.target_changes(settings_like, types.limit(0))
-    if base_time is not None:
-        targets = targets.join(base_time, "report_uuid", "left").filter(
-            F.col("__base").isNull() | (F.col("version_time") > F.col("__base")))
-        replace_from = base_time.select("report_uuid", F.col("__last").alias("__from"))
-    else:
-        replace_from = None
-    targets = targets.select(*TARGET_COLUMNS)
-    if out is not None:
-        kept = out
-        if replace_from is not None:
-            kept = out.join(replace_from, "report_uuid", "left").filter(
-                F.col("__from").isNull() | (F.col("version_time") < F.col("__from"))).select(*TARGET_COLUMNS)
-        new_out = kept.unionByName(targets)
-    else:
-        new_out = targets
-    new_out.write.mode("overwrite").parquet(f"{out_dir}/targets/batch={batch_id}")
+    targets.join(known, "report_uuid", "left").filter(
+        F.col("__base").isNull() | (F.col("version_time") > F.col("__base"))
+    ).select(*TARGET_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/targets/batch={batch_id}")
     # New state per touched report: its last two snapshots of the combined rows.
     w = Window.partitionBy("report_uuid").orderBy(F.col("snapshot_at").desc())
-    snaps = combined.select("report_uuid", "snapshot_at").distinct().withColumn("__r", F.dense_rank().over(w)).filter("__r <= 2")
-    fresh_state = combined.join(snaps.select("report_uuid", "snapshot_at"), ["report_uuid", "snapshot_at"])
-    if state is not None:
-        fresh_state = state.join(touched, "report_uuid", "left_anti").select(*ROW_COLUMNS).unionByName(fresh_state)
-    fresh_state.write.mode("overwrite").parquet(f"{out_dir}/state/batch={batch_id}")
+    last_two = combined.select("report_uuid", "snapshot_at").distinct().withColumn("__r", F.row_number().over(w)).filter("__r <= 2")
+    combined.join(last_two, ["report_uuid", "snapshot_at"], "left_semi").join(
+        known.select("report_uuid", "replaces_from"), "report_uuid", "left"
+    ).select(*ROW_COLUMNS, "replaces_from").write.mode("overwrite").parquet(f"{out_dir}/state/batch={batch_id}")
+
+
+def current_targets(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Target rows of all batches without those that a later batch of their report replaced; None before the first batch."""
+    ids = finished_batches(spark, f"{out_dir}/state")
+    if not ids:
+        return None
+    later = Window.partitionBy("report_uuid").orderBy("batch")
+    final = read_batches(spark, f"{out_dir}/state", ids).select("report_uuid", "batch", "replaces_from").distinct().withColumn(
+        "__until", F.lead("replaces_from").over(later))
+    return read_batches(spark, f"{out_dir}/targets", ids).join(final, ["report_uuid", "batch"]).filter(
+        F.col("__until").isNull() | (F.col("version_time") < F.col("__until"))).select(*TARGET_COLUMNS)
 
 
 def stream_target_changes(spark: SparkSession, source: str, types: DataFrame, out_dir: str, checkpoint: str,
@@ -83,7 +82,6 @@ def stream_target_changes(spark: SparkSession, source: str, types: DataFrame, ou
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    types = types.cache()
     q = (
         reader.parquet(source).writeStream
         .foreachBatch(lambda df, bid: replay_batch(df, bid, types, out_dir))
@@ -92,8 +90,8 @@ def stream_target_changes(spark: SparkSession, source: str, types: DataFrame, ou
         .start()
     )
     q.awaitTermination()
-    ids = _snapshots(spark, f"{out_dir}/targets")
-    if not ids:
+    out = current_targets(spark, out_dir)
+    if out is None:
         return spark.createDataFrame([], "report_uuid STRING, version_time TIMESTAMP, metric_uuid STRING, target STRING, "
                                          "low_target STRING, debt_target STRING, comment STRING, scale STRING, direction STRING")
-    return spark.read.parquet(f"{out_dir}/targets/batch={ids[-1]}")
+    return out

@@ -98,11 +98,13 @@ def _activity_walk(data_dir):
     rows += [("push", p["event_id"], p["repo_name"], p["pusher_login"], None, p["pushed_at"], p["landed_at"],
               tuple(sorted(p.items())))
              for p in pushes]
-    rows.sort(key=lambda r: (r[6], r[0], r[1], r[2], r[5], r[3] or ""))
-    best, out, seen = None, [], set()
-    for src, i, ref, login, kind, t, _, whole in rows:
+    rows.sort(key=lambda r: r[6])
+    best, newest, landed, out, seen = None, None, None, [], set()
+    for src, i, ref, login, kind, t, at, whole in rows:
+        if at != landed:  # rows that land together don't count for each other
+            best, landed = newest, at
         late = best is not None and t < best - dt.timedelta(days=1)
-        best = t if best is None else max(best, t)
+        newest = t if newest is None else max(newest, t)
         if late:
             continue
         bot = (kind == "Bot") or (login or "").endswith("[bot]")
