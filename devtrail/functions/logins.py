@@ -36,7 +36,7 @@ def canonicalize(login: Column, rules: list[LoginRule]) -> Column:
         elif rule.pattern is not None:
             action = F.regexp_replace(base, rule.pattern, rule.replace)
         else:
-            action = F.replace(base, F.lit(prefix), F.lit(""))
+            action = base.substr(F.lit(len(prefix) + 1), F.length(base))
         out = F.when(base.startswith(prefix), action).otherwise(out)
     return F.trim(out)
 

@@ -48,24 +48,6 @@ def commit_stats(commits: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def numstat_file(numstat_path: Column) -> Column:
-    """The new path a line-count path names: ``pre/{a => b}/suf`` is ``pre/b/suf``.
-
-    Empty parts collapse the double slash they would leave.
-    """
-    m = r"^(.*)\{(.*) => (.*)\}(.*)$"
-    pre = F.regexp_extract(numstat_path, m, 1)
-    new = F.regexp_extract(numstat_path, m, 3)
-    suf = F.regexp_extract(numstat_path, m, 4)
-    renamed = F.regexp_replace(F.concat(pre, new, suf), "/{2,}", "/")
-    plain_rename = F.regexp_extract(numstat_path, r"^(.*) => (.*)$", 2)
-    return (
-        F.when(numstat_path.rlike(m), renamed)
-        .when(numstat_path.contains(" => "), plain_rename)
-        .otherwise(numstat_path)
-    )
-
-
 def file_change_paths(changes: DataFrame) -> DataFrame:
     """One row per commit, parent and file with line counts and blob size.
 

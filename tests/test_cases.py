@@ -7,6 +7,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
+from devtrail.functions.logins import DEFAULT_RULES, canonicalize
 from devtrail.functions.privacy import pseudonymize
 from devtrail.functions.times import wall_clock, wall_clock_or_fallback
 from devtrail.operators import issues as I
@@ -15,6 +16,8 @@ from devtrail.operators.custom_fields import as_int
 from devtrail.operators.health import parse_health_lines
 from devtrail.operators.reservations import PERSON_NAME
 from devtrail.operators.sprints import assign_allowed_sprint, assign_sprint
+from devtrail.operators.stats import lower_median
+from devtrail.operators.vcs import drop_denylisted
 from devtrail.plans.issue_jobs import changelog_items, collapsed_changes, export_issue_history
 
 
@@ -259,3 +262,40 @@ def test_names_with_particles_and_accents_are_personal(spark):
     texts = ["Jan van der Berg", "Zo\u00eb Jansen", "Planning team blue", "Review"]
     rows = spark.createDataFrame([(t,) for t in texts], "t STRING")
     assert [r[0] for r in rows.select(F.col("t").rlike(PERSON_NAME)).collect()] == [True, True, False, False]
+
+
+def test_lower_median_of_a_dominant_group(spark):
+    """One group has nearly all rows, in shuffled order with many ties; others have one to four, a null key among them."""
+    rows = [("big", float((i * 7919) % 30011 // 3)) for i in range(30011)] + [("tied", 5.0)] * 40 + [("tied", 6.0)] * 39
+    rows += [(None, 2.0), (None, 1.0), ("one", 3.0), ("four", 4.0), ("four", 1.0), ("four", 3.0), ("four", 2.0), ("four", None), ("none", None)]
+    groups = {}
+    for key, value in rows:
+        if value is not None:
+            groups.setdefault(key, []).append(value)
+    want = {k: (len(v), sorted(v)[(len(v) + 1) // 2 - 1]) for k, v in groups.items()}
+    got = lower_median(spark.createDataFrame(rows, "k STRING, v DOUBLE"), ["k"], "v", "n", "median").collect()
+    assert {r["k"]: (r["n"], r["median"]) for r in got} == want and len(got) == len(want)
+
+
+def test_only_the_leading_directory_prefix_is_removed(spark):
+    rows = spark.createDataFrame([("AD\\brad\\x",), (" ad\\Kim ",), ("kim",), ("vstfs:///1",), (None,)], "login STRING")
+    assert [r[0] for r in rows.select(canonicalize(F.col("login"), DEFAULT_RULES)).collect()] == ["brad\\x", "kim", "kim", None, None]
+
+
+def test_denied_texts_are_dropped_by_their_start(spark):
+    rows = spark.createDataFrame([("Revert a",), ("No Revert a",), (None,)], "message STRING")
+    assert [r[0] for r in drop_denylisted(rows, "message", ["Revert "]).collect()] == ["No Revert a", None]
+    assert drop_denylisted(rows, "message", []).count() == 3
+
+
+def test_a_metric_in_two_reports_is_classified_once(spark):
+    """Both reports have settings for the metric; the later snapshot before the measurement's end counts."""
+    settings = [("r1", ts("2024-01-01 00:00"), 1, "10"), ("r2", ts("2024-01-03 00:00"), 2, "2"), ("r1", ts("2024-02-01 00:00"), 3, "50")]
+    settings = spark.createDataFrame([(r, s, i, "m", "bugs", "App", "<", t) for r, s, i, t in settings],
+                                     "report_uuid STRING, snapshot_at TIMESTAMP, setting_id BIGINT, metric_uuid STRING, metric_type STRING, "
+                                     "subject_name STRING, direction STRING, target STRING")
+    measurements = spark.createDataFrame([(1, "m", "5", ts("2024-01-02 00:00")), (2, "m", "5", ts("2024-01-05 00:00")), (3, "m", "5", ts("2023-12-01 00:00"))],
+                                         "measurement_id BIGINT, metric_uuid STRING, count_value STRING, end TIMESTAMP")
+    types = spark.createDataFrame([("bugs", "<")], "metric_type STRING, direction STRING")
+    got = Q.classify_measurements(measurements, settings, types).collect()
+    assert sorted((r["measurement_id"], r["name"], r["category"]) for r in got) == [(1, "bugs_App", "green"), (2, "bugs_App", "red"), (3, "bugs_App", "grey")]
