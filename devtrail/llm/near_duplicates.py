@@ -1,13 +1,12 @@
 """Near-duplicate documents through an LSH forest over MinHash signatures.
 
 1. Documents with the same shingle set collapse into one representative.
-2. Every representative enters each tree of the forest under its own signature
-   order.  A tree is one sorted list: documents that share the first ``DEPTH``
-   signature values lie together, and the longer their common prefix, the
-   closer they lie, so large regions are searched at a greater depth.
-3. Candidates are the next neighbours in each list and the centre of the region
-   (the document nearest to its majority sketch), which links the many altered
-   copies of one text without comparing all of them with each other.
+2. In every tree of the forest, representatives that share ``DEPTH`` signature
+   values lie in one region.
+3. In a region of up to ``FEW`` documents all pairs are candidates.  In a larger
+   one every document is paired with the centre of the whole region (the
+   document nearest to its majority sketch), which links the many altered copies
+   of one text without comparing all of them with each other.
 4. Candidates are confirmed on the full shingle sets of the whole texts.  Each
    document's nearest candidate comes first; of the others only those that
    would join different components are still read.
@@ -16,10 +15,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
@@ -29,7 +29,8 @@ from .text import mix, shingles, word_hashes
 
 TREES = 20
 DEPTH = 4
-NEIGHBOURS = 2
+#: Documents of a region up to which all of its pairs are candidates.
+FEW = 16
 #: Of 64 sketch bits, a pair of similarity 0.8 differs in 6.4 on average with a deviation of 2.4.
 SKETCH_DEVIATIONS = 5.5
 
@@ -70,55 +71,17 @@ def _signatures(size: int):
     return run
 
 
-def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(a ^ b)
+def _apart(a: Column, b: Column) -> Column:
+    return F.bit_count(a.bitwiseXOR(b))
 
 
-def _neighbours(most_apart: int):
-    """Candidate pairs of a sorted stretch of the forest, and the rows at its ends (b is null)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("apart", pa.int32()), ("region", pa.int64()), ("sketch", pa.int64()), ("place", pa.int64())])
-        partition = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            partition = batch.column("part")[0].as_py() if partition is None else partition
-            region, ids, sketch = (batch.column(n).to_numpy() for n in ("region", "doc_id", "sketch"))
-            ends = slice(0, NEIGHBOURS) if held is None else slice(0, 0)
-            rows = [_end_rows(region[ends], ids[ends], sketch[ends], 2 * partition)]
-            if held is not None:
-                region, ids, sketch = (np.concatenate([h, x]) for h, x in zip(held, (region, ids, sketch)))
-            pairs = [(np.arange(len(ids) - k), np.arange(k, len(ids))) for k in range(1, NEIGHBOURS + 1) if len(ids) > k]
-            starts = np.flatnonzero(np.r_[True, region[1:] != region[:-1]])
-            sizes = np.diff(np.r_[starts, len(ids)])
-            for start, size in zip(starts[sizes > NEIGHBOURS + 1], sizes[sizes > NEIGHBOURS + 1]):
-                own = sketch[start : start + size].view(np.uint64)
-                ones = np.unpackbits(own.view(np.uint8).reshape(size, 8), axis=1, bitorder="little").mean(0)
-                centre = start + int(_apart(own, _BITS[ones > 0.5].sum(dtype=np.uint64)).argmin())
-                pairs.append((np.full(size, centre), np.arange(start, start + size)))
-            if pairs:
-                i, j = (np.concatenate(x) for x in zip(*pairs))
-                far = _apart(sketch[i].view(np.uint64), sketch[j].view(np.uint64))
-                good = (region[i] == region[j]) & (ids[i] != ids[j]) & (far <= most_apart)
-                i, j, far = i[good], j[good], far[good]
-                found = np.unique(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]), far.astype(np.int64)], 1), axis=0)
-                none = pa.nulls(len(found), pa.int64())
-                rows.append(pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(found[:, 2].astype(np.int32)), none, none, none], schema=schema))
-            held = tuple(x[-NEIGHBOURS:] for x in (region, ids, sketch))
-            yield from rows
-        if held is not None:
-            yield _end_rows(*held, 2 * partition + 1)
-
-    def _end_rows(region, ids, sketch, place) -> pa.RecordBatch:
-        n = len(ids)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.array(region), pa.array(sketch), pa.array(np.full(n, place))],
-            ["a", "b", "apart", "region", "sketch", "place"],
-        )
-
-    return run
+def _centres(members: DataFrame) -> DataFrame:
+    """region, centre and its sketch: the member nearest to the bits that most members of the whole region have."""
+    ones = members.groupBy("region").agg(F.count("*").alias("n"), *(F.sum(F.shiftright("sketch", i).bitwiseAND(F.lit(1))).alias(f"b{i}") for i in range(64)))
+    bits = (F.when(2 * F.col(f"b{i}") > F.col("n"), F.lit(1 << i if i < 63 else -(1 << 63))).otherwise(0).cast("long") for i in range(64))
+    most = stored(ones.select("region", reduce(Column.bitwiseOR, bits).alias("majority")), "majorities")
+    nearest = F.min(F.struct(_apart(F.col("sketch"), F.col("majority")).alias("far"), "doc_id", "sketch"))
+    return stored(members.join(most, "region").groupBy("region").agg(nearest.alias("c")).select("region", F.col("c.doc_id").alias("centre"), F.col("c.sketch").alias("centre_sketch")), "centres")
 
 
 def _confirmed(size: int, percent: int):
@@ -158,31 +121,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     same = stored(usable.groupBy(sets).agg(F.min("doc_id").alias("rep")), "same-sets")
     firsts = usable.join(same.select(F.col("rep").alias("doc_id"), *sets), ["doc_id", *sets]).dropDuplicates(["doc_id"])
 
-    start = F.col("tree") * DEPTH
-    length = TREES * DEPTH
-    turned = F.concat(F.expr("slice(signature, start + 1, %d)" % length), F.expr("slice(signature, 1, start)"))
-    forest = (
-        firsts.select("doc_id", "sketch", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-        .withColumn("start", start)
-        .withColumn("turned", turned)
-        .select("doc_id", "sketch", F.xxhash64("tree", F.slice("turned", 1, DEPTH)).alias("region"), *(F.col("turned")[DEPTH + i].alias(f"v{i}") for i in range(4)))
-    )
-    order = ["region", "v0", "v1", "v2", "v3", "doc_id"]
+    regions = F.expr("transform(sequence(0, %d), t -> xxhash64(t, slice(signature, t * %d + 1, %d)))" % (TREES - 1, DEPTH, DEPTH))
+    forest = stored(firsts.select("doc_id", "sketch", regions.alias("regions")), "forest").select("doc_id", "sketch", F.explode("regions").alias("region"))
+    sizes = stored(forest.groupBy("region").agg(F.count("*").alias("members")).where("members > 1"), "regions")
+    shared = stored(forest.join(sizes, "region"), "shared-regions")
+    small, large = shared.where(F.col("members") <= FEW), shared.where(F.col("members") > FEW).drop("members")
+
     deviation = (64 * 0.5 * (1 - percent / 100) * (1 - 0.5 * (1 - percent / 100))) ** 0.5
     most_apart = int(64 * 0.5 * (1 - percent / 100) + SKETCH_DEVIATIONS * deviation)
-    kind = "a long, b long, apart int, region long, sketch long, place long"
-    found = stored(
-        forest.repartitionByRange(*order).sortWithinPartitions(*order)
-        .select("region", "doc_id", "sketch", F.spark_partition_id().cast("long").alias("part"))
-        .mapInArrow(_neighbours(most_apart), kind),
-        "neighbours",
+    apart = _apart(F.col("sketch"), F.col("other_sketch")).alias("apart")
+    within = (
+        small.select("region", F.col("doc_id").alias("a"), "sketch").join(small.select("region", F.col("doc_id").alias("b"), F.col("sketch").alias("other_sketch")), "region")
+        .where("a < b").select("a", "b", apart)
     )
-    # Neighbours on both sides of a cut between two tasks: a few rows for each task.
-    ends = (
-        found.where("b is null").select("region", F.col("a").alias("doc_id"), "sketch", F.lit(0).cast("long").alias("part"), "place")
-        .coalesce(1).sortWithinPartitions("place", "region").drop("place").mapInArrow(_neighbours(most_apart), kind)
+    central = (
+        large.join(_centres(large).withColumnRenamed("centre_sketch", "other_sketch"), "region")
+        .where("doc_id <> centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"), apart)
     )
-    pairs = stored(found.union(ends).where("b is not null").groupBy("a", "b").agg(F.min("apart").alias("apart")), "candidates")
+    pairs = stored(within.union(central).where(F.col("apart") <= most_apart).groupBy("a", "b").agg(F.min("apart").alias("apart")), "candidates")
 
     members = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = stored(with_ids(docs.select(F.col("doc_id").cast("long"), "text"), members).dropDuplicates(["doc_id"]), "candidate-texts")
