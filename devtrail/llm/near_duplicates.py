@@ -10,6 +10,8 @@
 4. Candidates are confirmed on the full shingle sets of the whole texts.  Each
    document's nearest candidate comes first; of the others only those that
    would join different components are still read.
+5. Documents of a larger region that are still in different components are all
+   compared on their full shingle sets, block by block.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ TREES = 20
 DEPTH = 4
 #: Documents of a region up to which all of its pairs are candidates.
 FEW = 16
+#: Documents of a larger region that a task compares with as many others at once.
+BLOCK = 256
+#: Shingles counted in one matrix product.
+COLUMNS = 4096
 #: Of 64 sketch bits, a pair of similarity 0.8 differs in 6.4 on average with a deviation of 2.4.
 SKETCH_DEVIATIONS = 5.5
 
@@ -100,6 +106,86 @@ def _confirmed(size: int, percent: int):
     return run
 
 
+def _in_both(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each of some sets has in common with each of the others."""
+    rows = [np.repeat(np.arange(len(x)), [len(s) for s in x]) for x in (some, others)]
+    known, of = np.unique(np.concatenate([*some, *others]), return_inverse=True)
+    columns = np.split(of, [len(rows[0])])
+    shared = np.logical_and(*(np.bincount(c, minlength=len(known)) > 0 for c in columns))
+    place = np.where(shared, np.cumsum(shared) - 1, -1)
+    columns = [place[c] for c in columns]
+    both = np.zeros((len(some), len(others)), np.int64)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        sides = []
+        for row, column, n in zip(rows, columns, both.shape):
+            own = (column >= start) & (column < start + COLUMNS)
+            side = np.zeros((n, COLUMNS), np.float32)
+            side[row[own], column[own] - start] = 1
+            sides.append(side)
+        both += (sides[0] @ sides[1].T).astype(np.int64)
+    return both
+
+
+def _linked(size: int, percent: int):
+    """Links that join different components of two blocks, or of one block alone."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, roots, first = (table.column(n).to_numpy() for n in ("doc_id", "root", "first"))
+        sets = [shingles(word_hashes(t.as_py()), size) for t in table.column("text")]
+        some, others = np.flatnonzero(first), np.flatnonzero(~first)
+        others = others if len(others) else some
+        links, up = [], {}
+
+        def top(root: int) -> int:
+            while root in up:
+                root = up[root]
+            return root
+
+        if len(some):
+            both = _in_both([sets[i] for i in some], [sets[i] for i in others])
+            lengths = np.array([len(s) for s in sets])
+            either = lengths[some][:, None] + lengths[others] - both
+            for i, j in zip(*np.nonzero((100 * both >= percent * either) & (roots[some][:, None] != roots[others]))):
+                a, b = top(int(roots[some[i]])), top(int(roots[others[j]]))
+                if a != b:
+                    up[a] = b
+                    links.append((int(ids[some[i]]), int(ids[others[j]])))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return run
+
+
+def _links_between(members: DataFrame, joined: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between the components (id, component) that still share a region of ``members``.
+
+    Documents outside a region's largest component are compared with all others
+    of the region.  Both sides are dealt into blocks, and each pair of blocks is
+    a task's share, so a large region is spread over many tasks.
+    """
+    rooted = stored(
+        members.join(joined.toDF("doc_id", "root"), "doc_id", "left").select("region", "doc_id", F.coalesce("root", "doc_id").alias("root")), "rooted"
+    )
+    shares = rooted.groupBy("region", "root").agg(F.count("*").alias("n"))
+    regions = stored(
+        shares.groupBy("region").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n")).where("main.n < n")
+        .select("region", F.col("main.root").alias("main"), F.expr("int(ceil(main.n / %d))" % BLOCK).alias("mains"), F.expr("int(ceil((n - main.n) / %d))" % BLOCK).alias("others")),
+        "open-regions",
+    )
+    # Blocks of the largest component are numbered from -1 downwards, all others from 0 upwards.
+    shared = """
+        if(root = main,
+           transform(sequence(0, others - 1), i -> struct(i as i, -1 - block as j, false as first)),
+           concat(transform(sequence(0, others - 1), k -> struct(least(block, k) as i, greatest(block, k) as j, block <= k as first)),
+                  transform(sequence(1, mains), k -> struct(block as i, -k as j, true as first))))
+    """
+    block = F.expr("int(pmod(xxhash64(doc_id), if(root = main, mains, others)))")
+    dealt = (
+        rooted.join(regions, "region").withColumn("block", block).select("region", "doc_id", "root", F.explode(F.expr(shared)).alias("at"))
+        .select("region", "doc_id", "root", "at.*").join(texts, "doc_id")
+    )
+    return dealt.groupBy("region", "i", "j").applyInArrow(_linked(size, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -140,7 +226,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     pairs = stored(within.union(central).where(F.col("apart") <= most_apart).groupBy("a", "b").agg(F.min("apart").alias("apart")), "candidates")
 
-    members = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    members = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(large.select("doc_id")).distinct()
     texts = stored(with_ids(docs.select(F.col("doc_id").cast("long"), "text"), members).dropDuplicates(["doc_id"]), "candidate-texts")
 
     def confirm(some: DataFrame) -> DataFrame:
@@ -155,7 +241,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         pairs.join(joined.toDF("a", "root_a"), "a", "left").join(joined.toDF("b", "root_b"), "b", "left")
         .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
     )
-    final = components(links.union(confirm(open_pairs)))
+    links = links.union(confirm(open_pairs))
+    between = stored(_links_between(large, components(links), texts, shingle_words, percent), "links-between")
+    final = components(links.union(between))
 
     roots = same.join(final.withColumnRenamed("id", "rep"), "rep", "left").select(*sets, F.coalesce("component", "rep").alias("root"))
     rows = signed.select("doc_id", *sets).join(roots, sets, "left")
