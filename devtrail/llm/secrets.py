@@ -17,9 +17,9 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A value that a credential's name introduces.
+#: A value that a credential's name introduces; other words may lead the name, as in DB_PASSWORD or dbPassword.
 CONTEXT = re.compile(
-    r"""(?ai)\b(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|credentials?|bearer|auth|login|(?:api|access|private|client)[_-]?(?:key|secret))\b["']?\x20*(?:[:=]\x20*|\x20is\x20)["']?([^\s"']{6,})"""
+    r"""(?ai)(?:(?<![A-Za-z0-9])|(?-i:(?<=[a-z0-9])(?=[A-Z])))(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|credentials?|bearer|auth|login|(?:api|access|private|client)[_-]?(?:key|secret))\b["']?\x20*(?:[:=]\x20*|\x20is\x20)["']?([^\s"']{6,})"""
 )
 #: Parts of which one occurs wherever ASSIGN or CONTEXT match, to pass over other texts quickly.
 STEMS = ("pass", "pwd", "pin", "secret", "token", "credential", "bearer", "auth", "login", "key")
