@@ -57,13 +57,15 @@ def classify_components(measures: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def measured_targets(measures: DataFrame, entries: DataFrame) -> DataFrame:
-    """component, metric, target and is_default for every qualitative metric that a component has measures of.
+def targets_by_component(entries: DataFrame) -> DataFrame:
+    """component, metric, target and is_default for every component and qualitative metric, measured or not.
 
     ``is_default`` marks metrics that the component's own gate sets no target for.
     """
-    measured = measures.select("component", "metric").distinct().join(settings(entries, "component").select(F.col("key").alias("component")), "component")
+    metrics = qualitative_metrics(entries).agg(F.collect_set("metric").alias("metrics"))
+    components = settings(entries, "component").select(F.col("key").alias("component")).distinct()
     return (
-        measured.join(qualitative_metrics(entries).select("metric"), "metric").join(component_targets(entries), ["component", "metric"], "left")
+        components.crossJoin(F.broadcast(metrics)).select("component", F.explode("metrics").alias("metric"))
+        .join(component_targets(entries), ["component", "metric"], "left")
         .select("component", "metric", "target", F.col("target").isNull().alias("is_default"))
     )

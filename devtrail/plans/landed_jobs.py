@@ -30,7 +30,7 @@ def ci_recovery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_quality_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of analysed components against their targets; also writes the targets themselves."""
     measures, entries = load(spark, data_dir, "analysis_measures", "config_entries")
-    components.measured_targets(measures, entries).write.parquet(f"{run_folder(spark, 'component-quality')}/targets")
+    components.targets_by_component(entries).write.parquet(f"{run_folder(spark, 'component-quality')}/targets")
     return components.classify_components(measures, entries)
 
 

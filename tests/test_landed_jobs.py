@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from devtrail.operators.ci import broken_stretches
+from devtrail.operators.components import qualitative_metrics, targets_by_component
 from devtrail.operators.declared_fields import declared_fields, ready_statuses
 from devtrail.operators.delivery import named_issues
 from devtrail.operators.identities import apply_rules
@@ -20,7 +21,7 @@ from devtrail.operators.issues import current_issues, issue_versions
 from devtrail.operators.sources import source_inventory
 from devtrail.plans import landed_jobs
 from devtrail.sources import landed_pages
-from devtrail.sources.tables import SCHEMAS, read_table
+from devtrail.sources.tables import SCHEMAS, read_table, settings
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -219,3 +220,11 @@ def test_sprint_scope_equals_a_walk(spark, folder):
         done = [v for v in end.values() if str(v.status) in ("5", "6")]
         want[s.sprint_id] = (s.project_key, len(start), len(end.keys() - start.keys()), len(start.keys() - end.keys()), len(done), sum(v.story_points or 0 for v in start.values()), sum(v.story_points or 0 for v in done))
     assert len(got) == len(want) and {r.sprint_id: tuple(r[1:]) for r in got} == want
+
+
+def test_every_component_has_a_target_row_for_every_metric(spark, sf001):
+    entries = read_table(spark, sf001, "config_entries")
+    components = {r.key for r in settings(entries, "component").collect()}
+    metrics = {r.metric for r in qualitative_metrics(entries).collect()}
+    found = [(r.component, r.metric) for r in targets_by_component(entries).collect()]
+    assert components and metrics and sorted(found) == sorted((c, m) for c in components for m in metrics)
