@@ -1,7 +1,7 @@
-"""An interpolated modified Kneser-Ney bigram model of a whole corpus.
+"""An interpolated modified Kneser-Ney trigram model of a whole corpus.
 
 Counting and merging run as Spark jobs over blocks of numpy arrays: a block holds
-the pairs or words of one range of hashes.  The merged counts are written to the
+the triples, pairs or words of one range of hashes.  The merged counts are written to the
 shared checkpoint folder as sorted hash arrays, one file a range, which scoring
 tasks map into memory, so all workers of a machine share one copy.
 """
@@ -27,7 +27,9 @@ from .text import mix, word_hashes
 START, END = np.uint64(1), np.uint64(2)
 #: Words are known by 48 bits of their hash, which a billion words share in about 2,000 cases.
 WORD_BITS = 48
-#: Tokens whose pairs are counted at once in a task.
+#: First bits of a hash, which choose its range.
+RANGE_BITS = 24
+#: Tokens whose triples are counted at once in a task.
 TOKENS = 1_000_000
 
 
@@ -40,29 +42,49 @@ def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(mix(first) + second)
 
 
+def _triple_hash(context: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """It begins with the bits of the context's hash that choose the range, so both lie in the same one."""
+    low = np.uint64((1 << 64 - RANGE_BITS) - 1)
+    return (context & ~low) | (_pair_hash(context, third) & low)
+
+
 def _merge(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Sorted distinct keys, where each first occurs, and sums of the columns."""
     found, first, of = np.unique(keys, return_index=True, return_inverse=True)
     return found, first, [np.bincount(of, c, len(found)).astype(np.int64) for c in columns]
 
 
+def _width(column: np.ndarray) -> int:
+    """The bytes that the largest value takes."""
+    return max(1, (int(column.max(initial=0)).bit_length() + 7) // 8)
+
+
+def _planes(column: np.ndarray, width: int) -> bytes:
+    return np.ascontiguousarray(column.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+
+
+def _from_planes(data: np.ndarray, width: int) -> np.ndarray:
+    column = np.zeros((len(data) // width, 8), np.uint8)
+    column[:, :width] = data.reshape(width, -1).T
+    return column.view("<u8").ravel().astype(np.uint64)
+
+
 def _pack(hashes: list[np.ndarray], counts: list[np.ndarray]) -> bytes:
-    """Columns by bytes of equal weight, which compress well; counts end with their longest."""
-    widths = [WORD_BITS // 8] * len(hashes) + [max(1, (int(c.max(initial=0)).bit_length() + 7) // 8) for c in counts]
-    planes = [np.ascontiguousarray(c.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :w].T).tobytes() for c, w in zip([*hashes, *counts], widths)]
-    return bytes([len(widths), *widths]) + b"".join(planes)
+    """Columns by bytes of equal weight, which compress well; each word's hash is listed once, and hashes are places in that list."""
+    words, at = np.unique(np.concatenate(hashes), return_inverse=True)
+    columns = [*np.split(at, len(hashes)), *counts]
+    widths = [_width(c) for c in columns]
+    return bytes([len(hashes), len(widths), *widths]) + len(words).to_bytes(8, "little") + _planes(words, WORD_BITS // 8) + b"".join(map(_planes, columns, widths))
 
 
 def _unpack(block: bytes) -> list[np.ndarray]:
-    widths = list(block[1 : 1 + block[0]])
-    data = np.frombuffer(block, np.uint8, offset=1 + len(widths))
-    n, at, out = len(data) // sum(widths), 0, []
-    for w in widths:
-        column = np.zeros((n, 8), np.uint8)
-        column[:, :w] = data[at : at + n * w].reshape(w, n).T
-        out.append(column.view("<u8").ravel().astype(np.uint64))
-        at += n * w
-    return out
+    start = 2 + block[1]
+    widths, listed = list(block[2:start]), int.from_bytes(block[start : start + 8], "little") * (WORD_BITS // 8)
+    data = np.frombuffer(block, np.uint8, offset=start + 8)
+    words, data = _from_planes(data[:listed], WORD_BITS // 8), data[listed:]
+    n = len(data) // sum(widths)
+    columns = [_from_planes(c, w) for c, w in zip(np.split(data, np.cumsum(widths)[:-1] * n), widths)]
+    return [words[c.astype(np.int64)] for c in columns[: block[0]]] + columns[block[0] :]
 
 
 def _blocks(part: np.ndarray, hashes: list[np.ndarray], counts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +99,7 @@ def _blocks(part: np.ndarray, hashes: list[np.ndarray], counts: list[np.ndarray]
 
 def _part(hashes: np.ndarray, bits: int, parts: int) -> np.ndarray:
     """Ranges of equal width, in the order of the hashes."""
-    return ((hashes >> np.uint64(bits - 32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    return ((hashes >> np.uint64(bits - RANGE_BITS)) * np.uint64(parts) >> np.uint64(RANGE_BITS)).astype(np.int64)
 
 
 def _chunks(texts: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
@@ -92,19 +114,23 @@ def _chunks(texts: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
         yield held
 
 
-def _pairs(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    second = np.concatenate(found)
+def _triples(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every token behind the two before it; two starts lead each text."""
+    third, starts = np.concatenate(found), np.cumsum([0] + [len(f) for f in found[:-1]])
+    second = np.r_[START, third[:-1]]
+    second[starts] = START
     first = np.r_[START, second[:-1]]
-    first[np.cumsum([0] + [len(f) for f in found[:-1]])] = START
-    return first, second
+    first[starts] = START
+    return first, second, third
 
 
-def _count_pairs(parts: int):
+def _count_triples(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _chunks(tokens(t.as_py()) for batch in batches for t in batch.column(0)):
-            first, second = _pairs(found)
-            hashes, at, (n,) = _merge(_pair_hash(first, second), [np.ones(len(first))])
-            yield from _blocks(_part(hashes, 64, parts), [first[at], second[at]], [n])
+            first, second, third = _triples(found)
+            context = _pair_hash(first, second)
+            _, at, (n,) = _merge(_triple_hash(context, third), [np.ones(len(first))])
+            yield from _blocks(_part(context[at], 64, parts), [first[at], second[at], third[at]], [n])
 
     return run
 
@@ -130,7 +156,7 @@ def _write(folder: str, name: str, columns: list[np.ndarray]) -> None:
     """
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
-    widths = [8, *(4 if c.max(initial=0) < 2**32 else 8 for c in columns[1:])]
+    widths = [8, *(next(w for w in (1, 2, 4, 8) if w >= _width(c)) for c in columns[1:])]
     draft = f"{path}/.{name}-{uuid.uuid4().hex}"
     with store.open_output_stream(draft) as out:
         out.write(np.array([len(columns), *widths, *[0] * (7 - len(columns))], "<u8").tobytes())
@@ -156,7 +182,7 @@ def _mapped(folder: str, name: str) -> list[np.ndarray] | None:
     widths = [int(w) for w in head[1 : 1 + int(head[0])]]
     n, at, out = (len(data) - 64) // sum(widths), 64, []
     for w in widths:
-        # Columns of four bytes may start off their own width, which numpy reads all the same.
+        # Columns may start off their own width, which numpy reads all the same.
         out.append(np.frombuffer(data, f"<u{w}", n, at))
         at += n * w
     return out
@@ -171,19 +197,42 @@ def _summary(values: list[int]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"part": pa.array([-1], pa.int32()), "block": [np.array(values, np.int64).tobytes()]})
 
 
+def _followers(n: np.ndarray) -> list[np.ndarray]:
+    """What an entry adds to its context: its count, and whether that is 1, 2 or more."""
+    return [n, n == 1, n == 2, n > 2]
+
+
+def _merge_triples(parts: int, folder: str):
+    """Write each range of triples and their contexts; yield in how many triples, and how often, their last pairs occur."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, (first, second, third, n) in _parts(batches):
+            context = _pair_hash(first, second)
+            hashes, at, (n,) = _merge(_triple_hash(context, third), [n])
+            _write(folder, f"triples-{part}", [hashes, n])
+            contexts, _, columns = _merge(context[at], _followers(n))
+            _write(folder, f"contexts-{part}", [contexts, *columns])
+            second, third = second[at], third[at]
+            pairs, at, columns = _merge(_pair_hash(second, third), [np.ones(len(n)), n])
+            yield from _blocks(_part(pairs, 64, parts), [second[at], third[at]], columns)
+            yield _summary([len(n), *_counts_of_counts(n)])
+
+    return run
+
+
 def _merge_pairs(parts: int, folder: str):
-    """Write each range of pairs; yield what they add to the statistics of their words."""
+    """Write each range of pairs with the number of words before them; yield what they add to the statistics of their words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, (first, second, n) in _parts(batches):
-            hashes, at, (n,) = _merge(_pair_hash(first, second), [n])
+        for part, (first, second, before, n) in _parts(batches):
+            hashes, at, (before, n) = _merge(_pair_hash(first, second), [before, n])
             first, second = first[at], second[at]
-            _write(folder, f"pairs-{part}", [hashes, n])
+            _write(folder, f"pairs-{part}", [hashes, before])
             none, one = np.zeros(len(n)), np.ones(len(n))
-            of_second, of_first = [n, one, none, none, none], [np.where(first == START, n, 0), none, n == 1, n == 2, n > 2]
+            of_second, of_first = [n, one, none, none, none, none], [none, none, *_followers(before)]
             words, _, columns = _merge(np.r_[second, first], [np.r_[a, b] for a, b in zip(of_second, of_first)])
             yield from _blocks(_part(words, WORD_BITS, parts), [words], columns)
-            yield _summary([len(n), *_counts_of_counts(n)])
+            yield _summary([len(n), *_counts_of_counts(before)])
 
     return run
 
@@ -214,6 +263,7 @@ class KneserNey:
 
     folder: str
     parts: int
+    triple_discounts: np.ndarray
     pair_types: int
     pair_discounts: np.ndarray
     words: int
@@ -244,28 +294,37 @@ class KneserNey:
 
     def score(self, found: list[np.ndarray]) -> list[np.ndarray]:
         """For each text: tokens, known tokens, log10 of the unigram base and of the model."""
-        first, second = _pairs(found)
-        words, at = np.unique(np.r_[first, second], return_inverse=True)
-        count, before, one, two, more = self._find("words", WORD_BITS, words, 5)
-        of_first, of_second = at[: len(first)], at[len(first) :]
-        pairs, at = np.unique(_pair_hash(first, second), return_inverse=True)
-        (n,) = self._find("pairs", 64, pairs, 1)
-        d, e = self.pair_discounts, self.word_discounts
+        first, second, third = _triples(found)
+        words, at = np.unique(np.r_[second, third], return_inverse=True)
+        count, before, *followers = self._find("words", WORD_BITS, words, 6)
+        of_second, of_third = at[: len(second)], at[len(second) :]
+        e = self.word_discounts
         word = np.maximum(before - e[np.minimum(before, 3)], 0) / max(1, self.pair_types) + self.word_rest / (self.words + 1)
-        rest = np.where(count > 0, (d[1] * one + d[2] * two + d[3] * more) / np.maximum(count, 1), 1.0)
-        pair = np.maximum(n - d[np.minimum(n, 3)], 0)[at] / np.maximum(count, 1)[of_first]
-        known = count[of_second]
+
+        def behind(kind: str, keys: np.ndarray, d: np.ndarray, followers: list[np.ndarray], of_context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+            """The probability behind a context, which leaves what it discounts to the shorter one."""
+            total, one, two, more = followers
+            keys, at = np.unique(keys, return_inverse=True)
+            (n,) = self._find(kind, 64, keys, 1)
+            rest = np.where(total > 0, (d[1] * one + d[2] * two + d[3] * more) / np.maximum(total, 1), 1.0)
+            return np.maximum(n - d[np.minimum(n, 3)], 0)[at] / np.maximum(total, 1)[of_context] + rest[of_context] * shorter
+
+        pair = behind("pairs", _pair_hash(second, third), self.pair_discounts, followers, of_second, word[of_third])
+        context = _pair_hash(first, second)
+        contexts, of_context = np.unique(context, return_inverse=True)
+        triple = behind("triples", _triple_hash(context, third), self.triple_discounts, self._find("contexts", 64, contexts, 4), of_context, pair)
+        known = count[of_third]
         base = np.log10((known + 0.5) / (self.train_tokens + 0.5 * (self.words + 1)))
         starts = np.cumsum([0] + [len(f) for f in found[:-1]])
-        model = np.log10(pair + rest[of_first] * word[of_second])
-        return [np.add.reduceat(x, starts) for x in (np.ones(len(second), np.int64), (known > 0).astype(np.int64), base, model)]
+        model = np.log10(triple)
+        return [np.add.reduceat(x, starts) for x in (np.ones(len(third), np.int64), (known > 0).astype(np.int64), base, model)]
 
 
 def train_language_model(docs: DataFrame, parts: int | None = None) -> KneserNey:
-    """Count all pairs of neighbouring words in ``docs`` (text) and store them as sorted arrays.
+    """Count all runs of three words in ``docs`` (text) and store them as sorted arrays.
 
     The number of ranges defaults to the shuffle partitions, so a task holds
-    one share of the distinct pairs, however common a single word is.
+    one share of the distinct triples, however common a single word is.
     """
     spark = in_small_batches(docs).sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -275,19 +334,21 @@ def train_language_model(docs: DataFrame, parts: int | None = None) -> KneserNey
         return rows.repartition(parts, "part").sortWithinPartitions("part")
 
     kind = "part int, block binary"
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(_count_pairs(parts), kind)
-    words = stored(gathered(counted).mapInArrow(_merge_pairs(parts, folder), kind), "word-statistics")
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(_count_triples(parts), kind)
+    pairs = stored(gathered(counted).mapInArrow(_merge_triples(parts, folder), kind), "pair-statistics")
+    words = stored(gathered(pairs.where("part >= 0")).mapInArrow(_merge_pairs(parts, folder), kind), "word-statistics")
     merged = gathered(words.where("part >= 0")).mapInArrow(_merge_words(folder), kind)
 
     def total(rows: DataFrame, size: int) -> np.ndarray:
         return sum((np.frombuffer(r.block, np.int64) for r in rows.where("part < 0").select("block").toLocalIterator()), np.zeros(size, np.int64))
 
+    _, *triple_counts = total(pairs, 5)
     pair_types, *pair_counts = total(words, 5)
     distinct, train_tokens, *word_counts = total(merged, 6)
     discounts = _discounts(word_counts)
     shares = np.array([0, word_counts[0], word_counts[1], distinct - word_counts[0] - word_counts[1]])
     rest = float(discounts @ shares / pair_types) if pair_types else 1.0
-    return KneserNey(folder, parts, int(pair_types), _discounts(pair_counts), int(distinct), int(train_tokens), discounts, rest)
+    return KneserNey(folder, parts, _discounts(triple_counts), int(pair_types), _discounts(pair_counts), int(distinct), int(train_tokens), discounts, rest)
 
 
 def text_scores(docs: DataFrame, model: KneserNey) -> DataFrame:

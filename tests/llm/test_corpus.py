@@ -63,12 +63,10 @@ def test_languages(spark):
 
 def kneser_ney_by_hand(train, texts):
     """The same model from dictionaries."""
-    lines = [["<s>", *(t or "").lower().split(), "</s>"] for t in train]
-    pairs = Counter(p for line in lines for p in zip(line, line[1:]))
-    first, before = Counter(), Counter()
-    for (a, b), n in pairs.items():
-        first[a] += n
-        before[b] += 1
+    lines = [["<s>", "<s>", *(t or "").lower().split(), "</s>"] for t in train]
+    triples = Counter(p for line in lines for p in zip(line, line[1:], line[2:]))
+    pairs = Counter((b, c) for _, b, c in triples)
+    before = Counter(b for _, b in pairs)
 
     def discounts(counts):
         n = [sum(c == i for c in counts.values()) for i in range(1, 5)]
@@ -77,21 +75,21 @@ def kneser_ney_by_hand(train, texts):
         y = n[0] / (n[0] + 2 * n[1])
         return [0] + [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0), i) for i in (1, 2, 3)]
 
-    d, e, types = discounts(pairs), discounts(before), len(pairs)
+    f, d, e, types = discounts(triples), discounts(pairs), discounts(before), len(pairs)
 
     def word(w):
         return max(before[w] - e[min(before[w], 3)], 0) / types + sum(e[min(c, 3)] for c in before.values()) / types / (len(before) + 1)
 
-    def pair(a, b):
-        if not first[a]:
-            return word(b)
-        rest = sum(d[min(n, 3)] for (x, _), n in pairs.items() if x == a) / first[a]
-        return max(pairs[a, b] - d[min(pairs[a, b], 3)], 0) / first[a] + rest * word(b)
+    def behind(counts, d, key, shorter):
+        own = [n for k, n in counts.items() if k[:-1] == key[:-1]]
+        if not own:
+            return shorter
+        return (max(counts[key] - d[min(counts[key], 3)], 0) + sum(d[min(n, 3)] for n in own) * shorter) / sum(own)
 
     out = []
     for t in texts:
-        line = ["<s>", *(t or "").lower().split(), "</s>"]
-        out.append(sum(math.log10(pair(a, b)) for a, b in zip(line, line[1:])))
+        line = ["<s>", "<s>", *(t or "").lower().split(), "</s>"]
+        out.append(sum(math.log10(behind(triples, f, (a, b, c), behind(pairs, d, (b, c), word(c)))) for a, b, c in zip(line, line[1:], line[2:])))
     return out
 
 
