@@ -8,19 +8,16 @@ tasks map into memory, so all workers of a machine share one copy.
 
 from __future__ import annotations
 
-import shutil
-import tempfile
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_folder
+from .sorted_arrays import mapped_columns, width, write_columns
 from .storage import in_small_batches, stored
 from .text import mix, word_hashes
 
@@ -54,18 +51,13 @@ def _merge(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.
     return found, first, [np.bincount(of, c, len(found)).astype(np.int64) for c in columns]
 
 
-def _width(column: np.ndarray) -> int:
-    """The bytes that the largest value takes."""
-    return max(1, (int(column.max(initial=0)).bit_length() + 7) // 8)
+def _planes(column: np.ndarray, size: int) -> bytes:
+    return np.ascontiguousarray(column.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
 
 
-def _planes(column: np.ndarray, width: int) -> bytes:
-    return np.ascontiguousarray(column.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
-
-
-def _from_planes(data: np.ndarray, width: int) -> np.ndarray:
-    column = np.zeros((len(data) // width, 8), np.uint8)
-    column[:, :width] = data.reshape(width, -1).T
+def _from_planes(data: np.ndarray, size: int) -> np.ndarray:
+    column = np.zeros((len(data) // size, 8), np.uint8)
+    column[:, :size] = data.reshape(size, -1).T
     return column.view("<u8").ravel().astype(np.uint64)
 
 
@@ -73,7 +65,7 @@ def _pack(hashes: list[np.ndarray], counts: list[np.ndarray]) -> bytes:
     """Columns by bytes of equal weight, which compress well; each word's hash is listed once, and hashes are places in that list."""
     words, at = np.unique(np.concatenate(hashes), return_inverse=True)
     columns = [*np.split(at, len(hashes)), *counts]
-    widths = [_width(c) for c in columns]
+    widths = [width(c) for c in columns]
     return bytes([len(hashes), len(widths), *widths]) + len(words).to_bytes(8, "little") + _planes(words, WORD_BITS // 8) + b"".join(map(_planes, columns, widths))
 
 
@@ -149,45 +141,6 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.nda
         yield part, [np.concatenate(c) for c in zip(*held)]
 
 
-def _write(folder: str, name: str, columns: list[np.ndarray]) -> None:
-    """Sorted hashes and their counts in one file: a head with the number and widths of the columns, then the columns.
-
-    It is written under a name of its own first, so a repeated task replaces it whole.
-    """
-    store, path = fs.FileSystem.from_uri(folder)
-    store.create_dir(path, recursive=True)
-    widths = [8, *(next(w for w in (1, 2, 4, 8) if w >= _width(c)) for c in columns[1:])]
-    draft = f"{path}/.{name}-{uuid.uuid4().hex}"
-    with store.open_output_stream(draft) as out:
-        out.write(np.array([len(columns), *widths, *[0] * (7 - len(columns))], "<u8").tobytes())
-        for column, width in zip(columns, widths):
-            out.write(column.astype(f"<u{width}").tobytes())
-    store.move(draft, f"{path}/{name}")
-
-
-def _mapped(folder: str, name: str) -> list[np.ndarray] | None:
-    """Columns of a file without reading it; one in a remote store is copied to an unnamed local file first."""
-    store, path = fs.FileSystem.from_uri(folder)
-    path = f"{path}/{name}"
-    if store.get_file_info(path).type == fs.FileType.NotFound:
-        return None
-    if isinstance(store, fs.LocalFileSystem):
-        data = np.memmap(path, np.uint8, "r")
-    else:
-        with store.open_input_stream(path) as source, tempfile.TemporaryFile() as copy:
-            shutil.copyfileobj(source, copy)
-            copy.flush()
-            data = np.memmap(copy, np.uint8, "r")
-    head = data[:64].view("<u8")
-    widths = [int(w) for w in head[1 : 1 + int(head[0])]]
-    n, at, out = (len(data) - 64) // sum(widths), 64, []
-    for w in widths:
-        # Columns may start off their own width, which numpy reads all the same.
-        out.append(np.frombuffer(data, f"<u{w}", n, at))
-        at += n * w
-    return out
-
-
 def _counts_of_counts(n: np.ndarray) -> np.ndarray:
     """How many are 1, 2, 3 and 4."""
     return np.bincount(np.minimum(n, 5).astype(np.int64), minlength=6)[1:5]
@@ -209,9 +162,9 @@ def _merge_triples(parts: int, folder: str):
         for part, (first, second, third, n) in _parts(batches):
             context = _pair_hash(first, second)
             hashes, at, (n,) = _merge(_triple_hash(context, third), [n])
-            _write(folder, f"triples-{part}", [hashes, n])
+            write_columns(folder, f"triples-{part}", [hashes, n])
             contexts, _, columns = _merge(context[at], _followers(n))
-            _write(folder, f"contexts-{part}", [contexts, *columns])
+            write_columns(folder, f"contexts-{part}", [contexts, *columns])
             second, third = second[at], third[at]
             pairs, at, columns = _merge(_pair_hash(second, third), [np.ones(len(n)), n])
             yield from _blocks(_part(pairs, 64, parts), [second[at], third[at]], columns)
@@ -227,7 +180,7 @@ def _merge_pairs(parts: int, folder: str):
         for part, (first, second, before, n) in _parts(batches):
             hashes, at, (before, n) = _merge(_pair_hash(first, second), [before, n])
             first, second = first[at], second[at]
-            _write(folder, f"pairs-{part}", [hashes, before])
+            write_columns(folder, f"pairs-{part}", [hashes, before])
             none, one = np.zeros(len(n)), np.ones(len(n))
             of_second, of_first = [n, one, none, none, none, none], [none, none, *_followers(before)]
             words, _, columns = _merge(np.r_[second, first], [np.r_[a, b] for a, b in zip(of_second, of_first)])
@@ -241,7 +194,7 @@ def _merge_words(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, (words, *columns) in _parts(batches):
             words, _, columns = _merge(words, columns)
-            _write(folder, f"words-{part}", [words, *columns])
+            write_columns(folder, f"words-{part}", [words, *columns])
             real = words != START
             yield _summary([int(real.sum()), int(columns[0][real].sum()), *_counts_of_counts(columns[1][real])])
 
@@ -281,7 +234,7 @@ class KneserNey:
         for p in np.flatnonzero(np.diff(cuts)):
             name = f"{kind}-{p}"
             if name not in self._open:
-                self._open[name] = _mapped(self.folder, name)
+                self._open[name] = mapped_columns(self.folder, name)
             if self._open[name] is None:
                 continue
             known, *counts = self._open[name]

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontamination import benchmark_passages
+from .alignment import aligned_tokens, pair_counts, with_pair_counts
+from .infilling import fill_in_middle, restored_text
 from .language import predicted_language, train_languages
 from .language_model import text_scores, train_language_model
 from .mixing import mixed_copies
 from .near_duplicates import near_duplicates
 from .quality import quality_score, train_quality
 from .secrets import KINDS, listed, scan_secrets
+from .storage import stored
+from .token_counts import token_counts
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +77,28 @@ def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder of public tokenizers that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where two tokenizers cut every document alike, and how usual the pairs of tokens are that end there."""
+    found = aligned_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    found = stored(found.select("*", digest).drop("groups"), "alignments")
+    return with_pair_counts(found, pair_counts(found)).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and whether it exceeds a context of 4,096."""
+    counts = token_counts(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return counts.select("*", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def infilling_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut for infilling, with digests of the training text and of the text read back from it."""
+    restored = F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256")
+    return fill_in_middle(table(spark, data_dir, "documents")).select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), restored)
