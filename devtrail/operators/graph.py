@@ -1,32 +1,34 @@
 """Commit-graph operators: depth, branch of origin, revision ranges, push ranges.
 
-Commits form a DAG per repository (edges child -> parent, only to parents
-present in the repository).  Every operator works in two phases:
-
-1. **Chain contraction.**  Runs of commits linked one-to-one (a single
-   parent, or a single child, depending on the direction of the question)
-   are collapsed by pointer doubling: every commit learns the end of its run
-   and the value accumulated along it in O(log run length) self-joins.
-2. **Fixpoint over the contracted graph.**  Only run ends (roots, merges,
-   branch points) remain; a semi-naive loop joins the nodes that changed in
-   the previous round with the contracted edges until nothing changes.
-
-Rounds of phase 2 follow the number of merges and branch points along a path,
-not the number of commits.  Each round is a few joins of small frontiers;
-state is checkpointed into the session's checkpoint folder every round, so
-lineage stays flat and a lost executor recomputes at most one round.  Nothing
-but an emptiness test reaches the driver.
+Commits form a DAG per repository (edges to parents present in the repository).
+A history is cut into blocks of bounded size, and a task settles a whole block
+at once.  Only what crosses a border between blocks is shuffled, and blocks that
+get something new are settled again, so rounds follow the number of blocks
+along a history and not its merges.  Histories of one block need no rounds.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
+from functools import reduce
+from heapq import heapify, heappop, heappush
+from operator import or_
+from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
+#: Commits that a task settles at once, about 50 MB of ids and links.
+BLOCK_COMMITS = 100_000
+#: Places at which a history can be cut.
+CUTS = 1_000
+#: Pushes that a task follows through a block.
+BLOCK_PUSHES = 20_000
+
 # Patterns naming the merged branch in a merge message, tried in order and anchored at the start:
 # a local branch merge, a remote-tracking merge, a numbered pull request, a ticket key followed
 # by "merge", and "branch > master".
@@ -49,97 +51,107 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def parent_edges(commits: DataFrame) -> DataFrame:
-    """Edges (repo_name, child, parent) to parents present in the same repository."""
-    c = commits.select("repo_name", "version_id", "parents")
-    e = c.select("repo_name", F.col("version_id").alias("child"), F.explode("parents").alias("parent"))
-    present = c.select("repo_name", F.col("version_id").alias("parent"))
-    return e.join(present, ["repo_name", "parent"], "left_semi").distinct()
+def in_blocks(commits: DataFrame, place: Column, size: int) -> tuple[DataFrame, bool]:
+    """``commits`` (repo_name, node, ..) with the number of their ``block``, and whether any history has several.
 
+    Blocks follow ``place``, a whole number; commits of one place may be dealt to neighbouring blocks.
+    """
+    counts = commits.groupBy("repo_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > size)
+    if counts.isEmpty():
+        return commits.withColumn("block", F.lit(0)), False
+    commits = commits.withColumn("__place", place + F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / (1 << 20))
+    shares = [i / CUTS for i in range(1, CUTS)]
+    found = commits.join(counts, "repo_name").groupBy("repo_name", "n").agg(F.percentile_approx("__place", shares, 10 * CUTS).alias("cuts"))
+    every = F.greatest(F.lit(1), F.floor(F.lit(CUTS * size) / F.col("n"))).cast("int")
+    chosen = found.select("repo_name", every.alias("every"), "cuts").select("repo_name", F.expr("filter(cuts, (c, i) -> (i + 1) % every = 0)").alias("cuts"))
+    block = F.coalesce(F.expr("size(filter(cuts, c -> c < __place))"), F.lit(0))
+    placed = commits.join(chosen, "repo_name", "left").withColumn("block", F.when(F.col("cuts").isNull(), 0).otherwise(block))
+    return placed.drop("cuts", "__place"), True
+
+
+class Flow(NamedTuple):
+    """A value that commits hand on to their parents, or their children, until nothing changes."""
+
+    upwards: bool
+    pick: Callable[[Any, Any], Any]
+    gather: Callable[[str], Column]
+    kind: str
+    #: What a commit hands on, from its own value and the one handed to it.
+    send: Callable[[Any, Any], Any]
+
+
+def _either(pick: Callable[[Any, Any], Any], a: Any, b: Any) -> Any:
+    return b if a is None else a if b is None else pick(a, b)
+
+
+def _parents_first(parents: list[list[int]]) -> list[int]:
+    waiting, children = [len(p) for p in parents], [[] for _ in parents]
+    for i, own in enumerate(parents):
+        for p in own:
+            children[p].append(i)
+    order = [i for i, n in enumerate(waiting) if not n]
+    for i in order:
+        for c in children[i]:
+            waiting[c] -= 1
+            if not waiting[c]:
+                order.append(c)
+    return order
+
+
+def _settled(nodes: DataFrame, flow: Flow) -> DataFrame:
+    """repo_name, node, ``value`` (handed to it) and ``sent`` (hands on), from own and given values within each block."""
+
+    def settle(block: pa.Table) -> pa.Table:
+        node, own, value = (block[c].to_pylist() for c in ("node", "own", "given"))
+        at = {n: i for i, n in enumerate(node)}
+        parents = [[at[p] for p in listed or () if p in at] for listed in block["parents"].to_pylist()]
+        order = _parents_first(parents)
+        for i in order if flow.upwards else reversed(order):
+            for p in parents[i]:
+                source, target = (p, i) if flow.upwards else (i, p)
+                value[target] = _either(flow.pick, value[target], flow.send(own[source], value[source]))
+        kind = block.schema.field("given").type
+        sent = pa.array(map(flow.send, own, value), kind)
+        return pa.table({"repo_name": block["repo_name"], "node": node, "value": pa.array(value, kind), "sent": sent})
+
+    return nodes.select("repo_name", "block", "node", "parents", "own", "given").groupBy("repo_name", "block").applyInArrow(
+        settle, f"repo_name string, node string, value {flow.kind}, sent {flow.kind}")
+
+
+def hand_on(commits: DataFrame, place: Column, flow: Flow, size: int) -> DataFrame:
+    """repo_name, node and the ``value`` that ``flow`` hands to every commit of ``commits`` (repo_name, node, parents, own, given)."""
+    nodes, several = in_blocks(commits, place, size)
+    if not several:
+        return _settled(nodes, flow).drop("sent")
+    nodes = _cut(nodes)
+    ends = nodes.select("repo_name", F.col("node").alias("parent"), F.col("block").alias("parent_block"))
+    links = nodes.select("repo_name", F.col("node").alias("child"), F.col("block").alias("child_block"), F.explode("parents").alias("parent"))
+    source, target = ("parent", "child") if flow.upwards else ("child", "parent")
+    borders = _cut(links.join(ends, ["repo_name", "parent"]).where("child_block <> parent_block").select(
+        "repo_name", F.col(source).alias("node"), F.col(target).alias("target"), F.col(f"{target}_block").alias("block")).distinct())
+    key, active = ["repo_name", "block", "node"], nodes
+    given = _cut(nodes.where("given is not null").select(*key, "given"))
+    while True:
+        sent = _settled(active, flow).where("sent is not null").join(borders, ["repo_name", "node"]).select("repo_name", "block", F.col("target").alias("node"), F.col("sent").alias("given"))
+        now = sent.union(given).groupBy(*key).agg(flow.gather("given").alias("now"))
+        given = _cut(now.join(given, key, "left").select(*key, F.col("now").alias("given"), (~F.col("now").eqNullSafe(F.col("given"))).alias("changed")))
+        changed = given.where("changed").select("repo_name", "block").distinct()
+        given = given.drop("changed")
+        nodes = nodes.drop("given").join(given, key, "left")
+        if changed.isEmpty():
+            return _settled(nodes, flow).drop("sent")
+        active = nodes.join(changed, ["repo_name", "block"], "left_semi")
 
-def _degrees(commits: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per commit its number of present parents and children."""
-    nodes = commits.select("repo_name", F.col("version_id").alias("node"))
-    np_ = edges.groupBy("repo_name", F.col("child").alias("node")).agg(F.count(F.lit(1)).alias("n_par"))
-    nc = edges.groupBy("repo_name", F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("n_chi"))
-    return nodes.join(np_, ["repo_name", "node"], "left").join(nc, ["repo_name", "node"], "left").select(
-        "repo_name", "node", F.coalesce("n_par", F.lit(0)).alias("n_par"), F.coalesce("n_chi", F.lit(0)).alias("n_chi"))
 
+def _nodes(commits: DataFrame, own: Column, given: str) -> DataFrame:
+    return commits.select("repo_name", F.col("version_id").alias("node"), "parents", "commit_date", own.alias("own"), F.lit(None).cast(given).alias("given"))
 
-def contract(links: DataFrame, combine: Callable[[Column, Column], Column]) -> DataFrame:
-    """Pointer doubling along one-to-one links.
 
-    ``links`` has (repo_name, node, ptr, acc): ``ptr`` is the next node of the
-    run (NULL at a run end) and ``acc`` the value of that step.  Returns the
-    same columns with ``ptr`` the run end reached from ``node`` (NULL for run
-    ends themselves) and ``acc`` all steps combined up to and including it.
-    """
-    state = _cut(links)
-    while True:
-        t = state.select("repo_name", F.col("node").alias("ptr"), F.col("ptr").alias("t_ptr"), F.col("acc").alias("t_acc"))
-        j = state.join(t, ["repo_name", "ptr"], "left")
-        hop = F.col("ptr").isNotNull() & F.col("t_ptr").isNotNull()
-        nxt = _cut(j.select(
-            "repo_name", "node",
-            F.when(hop, F.col("t_ptr")).otherwise(F.col("ptr")).alias("ptr"),
-            F.when(hop, combine(F.col("acc"), F.col("t_acc"))).otherwise(F.col("acc")).alias("acc"),
-            hop.alias("moved"),
-        ))
-        if nxt.filter("moved").isEmpty():
-            return nxt.drop("moved")
-        state = nxt.drop("moved")
-
-
-def _fixpoint(values: DataFrame, edges: DataFrame, better: str) -> DataFrame:
-    """Semi-naive fixpoint of v(dst) = best(v(dst), v(src) + w) over (repo_name, src, dst, w).
-
-    ``better`` is ``"max"`` (w numeric, added) or ``"min"`` (w ignored, v structs).
-    """
-    agg = F.max if better == "max" else F.min
-    cur = _cut(values)
-    frontier = cur.filter(F.col("v").isNotNull())
-    while True:
-        step = frontier.join(edges.withColumnRenamed("src", "node"), ["repo_name", "node"])
-        nv = (F.col("v") + F.col("w")) if better == "max" else F.col("v")
-        cand = step.groupBy("repo_name", F.col("dst").alias("node")).agg(agg(nv).alias("nv"))
-        j = cur.join(cand, ["repo_name", "node"], "left")
-        gain = (F.col("nv") > F.col("v")) if better == "max" else (F.col("nv") < F.col("v"))
-        improves = F.col("nv").isNotNull() & (F.col("v").isNull() | gain)
-        nxt = _cut(j.select("repo_name", "node", F.when(improves, F.col("nv")).otherwise(F.col("v")).alias("v"),
-                            improves.alias("changed")))
-        frontier = nxt.filter("changed").select("repo_name", "node", "v")
-        if frontier.isEmpty():
-            return nxt.select("repo_name", "node", "v")
-        cur = nxt.select("repo_name", "node", "v")
-
-
-def commit_depth(commits: DataFrame) -> DataFrame:
-    """Generation number: 0 for roots, else 1 + the greatest depth of present parents.
-
-    Runs of single-parent commits contract to their bottom (a root or a
-    merge) with the run length; the longest-path fixpoint then runs over
-    roots and merges only.
-    """
-    edges = parent_edges(commits)
-    deg = _degrees(commits, edges)
-    single = edges.join(deg.filter("n_par = 1").select("repo_name", F.col("node").alias("child")), ["repo_name", "child"])
-    links = deg.join(single.select("repo_name", F.col("child").alias("node"), F.col("parent").alias("ptr")),
-                     ["repo_name", "node"], "left").select(
-        "repo_name", "node", "ptr", F.when(F.col("ptr").isNotNull(), F.lit(1).cast("bigint")).alias("acc"))
-    runs = contract(links, lambda a, b: a + b)
-    # Bottom of each commit's run and the distance to it.
-    bottom = runs.select("repo_name", "node", F.coalesce("ptr", "node").alias("anchor"),
-                         F.coalesce("acc", F.lit(0).cast("bigint")).alias("dist"))
-    merges = deg.filter("n_par > 1").select("repo_name", F.col("node").alias("dst"))
-    medges = edges.join(merges.withColumnRenamed("dst", "child"), ["repo_name", "child"]).join(
-        bottom.withColumnRenamed("node", "parent"), ["repo_name", "parent"]).select(
-        "repo_name", F.col("anchor").alias("src"), F.col("child").alias("dst"), (F.col("dist") + 1).alias("w"))
-    medges = _cut(medges.groupBy("repo_name", "src", "dst").agg(F.max("w").alias("w")))
-    anchors = deg.filter("n_par != 1").select(
-        "repo_name", "node", F.when(F.col("n_par") == 0, F.lit(0).cast("bigint")).alias("v"))
-    anchor_depth = _fixpoint(anchors, medges, "max")
-    return bottom.join(anchor_depth.withColumnRenamed("node", "anchor"), ["repo_name", "anchor"]).select(
-        "repo_name", F.col("node").alias("version_id"), (F.col("v") + F.col("dist")).alias("depth"))
+def commit_depth(commits: DataFrame, size: int = BLOCK_COMMITS) -> DataFrame:
+    """Generation number: 0 for roots, else 1 + the greatest depth of present parents."""
+    flow = Flow(True, max, F.max, "long", lambda own, value: (value or 0) + 1)
+    depths = hand_on(_nodes(commits, F.lit(None).cast("long"), "long"), F.unix_seconds("commit_date"), flow, size)
+    return depths.select("repo_name", F.col("node").alias("version_id"), F.coalesce("value", F.lit(0)).alias("depth"))
 
 
 def branch_name(message: Column) -> Column:
@@ -151,144 +163,149 @@ def branch_name(message: Column) -> Column:
     return out
 
 
-def origin_branch(commits: DataFrame) -> DataFrame:
-    """Per commit, the branch named by the oldest merge among its strict descendants.
+def _merge_key() -> Column:
+    """Text that sorts merges by time, then id; NULL for other commits."""
+    return F.when(F.size("parents") > 1, F.format_string("%020d%s", F.unix_micros("commit_date") + F.lit(1 << 62), "version_id"))
 
-    The oldest merge is the smallest (commit_date, version_id).  With
-    ``own(c)`` a merge's key (NULL for other commits), ``best(x)`` is the
-    minimum of ``own(c)`` and ``best(c)`` over the children ``c`` of ``x``.
-    Runs of single-child commits contract upwards to a junction (no child or
-    several); the minimum fixpoint then runs over junctions only.
-    """
-    edges = parent_edges(commits)
-    deg = _degrees(commits, edges)
-    # Only the ordering key travels through the rounds; the merge's branch name is joined at the end.
-    own = commits.select("repo_name", F.col("version_id").alias("node"),
-                         F.when(F.size("parents") > 1, F.struct("commit_date", "version_id")).alias("own"))
-    single = edges.join(deg.filter("n_chi = 1").select("repo_name", F.col("node").alias("parent")), ["repo_name", "parent"])
-    links = deg.select("repo_name", "node").join(
-        single.select("repo_name", F.col("parent").alias("node"), F.col("child").alias("ptr")), ["repo_name", "node"], "left"
-    ).join(own.withColumnRenamed("node", "ptr"), ["repo_name", "ptr"], "left").select(
-        "repo_name", "node", "ptr", F.col("own").alias("acc"))
-    runs = contract(links, lambda a, b: F.least(a, b))
-    top = runs.select("repo_name", "node", F.coalesce("ptr", "node").alias("junction"),
-                      F.when(F.col("ptr").isNotNull(), F.col("acc")).alias("acc"))
-    # Junction edges: from the run end above each child to the junction, carrying own(child) and the run's minimum.
-    child_top = top.join(own, ["repo_name", "node"]).select(
-        "repo_name", F.col("node").alias("child"), F.col("junction").alias("src"),
-        F.least(F.col("own"), F.col("acc")).alias("w"))
-    jedges = edges.join(deg.filter("n_chi != 1").select("repo_name", F.col("node").alias("parent")), ["repo_name", "parent"]).join(
-        child_top, ["repo_name", "child"]).select("repo_name", "src", F.col("parent").alias("dst"), "w")
-    jedges = _cut(jedges)
-    init = deg.filter("n_chi != 1").select("repo_name", "node").join(
-        jedges.groupBy("repo_name", F.col("dst").alias("node")).agg(F.min("w").alias("v")), ["repo_name", "node"], "left")
-    best_j = _fixpoint(init, jedges.select("repo_name", "src", "dst", F.lit(0).alias("w")), "min")
-    res = top.join(best_j.withColumnRenamed("node", "junction"), ["repo_name", "junction"]).select(
-        "repo_name", "node", F.least(F.col("acc"), F.col("v"))["version_id"].alias("best"))
-    names = commits.filter(F.size("parents") > 1).select(
-        "repo_name", F.col("version_id").alias("best"), branch_name(F.col("message")).alias("branch"))
-    return res.join(names, ["repo_name", "best"], "left").select("repo_name", F.col("node").alias("version_id"), "branch")
-
-
-def ancestor_chains(commits: DataFrame, edges: DataFrame) -> DataFrame:
-    """Simple chains for ancestor walks.
-
-    A commit links to its parent when it has exactly one parent and that
-    parent has exactly one child, so every chain is a path.  Returns
-    (repo_name, node, chain, dist): ``chain`` is the bottom commit of the
-    path and ``dist`` the number of steps above it.
+
+OLDEST_MERGE = Flow(False, min, F.min, "string", lambda own, value: _either(min, own, value))
+
+
+def stored_merges(commits: DataFrame, size: int = BLOCK_COMMITS) -> DataFrame:
+    """What later runs need to go on from: repo_name, version_id, parents, commit_date, own and merge.
+
+    ``merge`` is the key of the oldest merge among a commit's strict descendants, ``own`` that of the commit itself.
     """
-    deg = _degrees(commits, edges)
-    single_par = edges.join(deg.filter("n_par = 1").select("repo_name", F.col("node").alias("child")), ["repo_name", "child"])
-    ok = single_par.join(deg.filter("n_chi = 1").select("repo_name", F.col("node").alias("parent")), ["repo_name", "parent"])
-    links = deg.select("repo_name", "node").join(
-        ok.select("repo_name", F.col("child").alias("node"), F.col("parent").alias("ptr")), ["repo_name", "node"], "left"
-    ).select("repo_name", "node", "ptr", F.when(F.col("ptr").isNotNull(), F.lit(1).cast("bigint")).alias("acc"))
-    runs = contract(links, lambda a, b: a + b)
-    return runs.select("repo_name", "node", F.coalesce("ptr", "node").alias("chain"),
-                       F.coalesce("acc", F.lit(0).cast("bigint")).alias("dist"))
-
-
-def ancestor_cover(starts: DataFrame, commits: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Chains and, per (query, chain), the highest height covered by the query's ancestors.
-
-    The walk moves a chain at a time: entering a chain at height ``dist``
-    covers the chain up to that height; a chain's bottom leads to the chains
-    of its parents.  State per (query, chain) is the highest entry.
+    found = hand_on(_nodes(commits, _merge_key(), "string"), F.unix_seconds("commit_date"), OLDEST_MERGE, size)
+    found = found.select("repo_name", F.col("node").alias("version_id"), F.col("value").alias("merge"))
+    return commits.select("repo_name", "version_id", "parents", "commit_date", _merge_key().alias("own")).join(found, ["repo_name", "version_id"])
+
+
+def with_branches(found: DataFrame, commits: DataFrame) -> DataFrame:
+    """repo_name, version_id and the branch that the message of each commit's ``merge`` names."""
+    names = commits.where(F.size("parents") > 1).select("repo_name", _merge_key().alias("merge"), branch_name(F.col("message")).alias("branch"))
+    return found.join(names, ["repo_name", "merge"], "left").select("repo_name", "version_id", "branch")
+
+
+def origin_branch(commits: DataFrame, size: int = BLOCK_COMMITS) -> DataFrame:
+    """Per commit, the branch named by the oldest merge among its strict descendants, by (commit_date, version_id)."""
+    found = hand_on(_nodes(commits, _merge_key(), "string"), F.unix_seconds("commit_date"), OLDEST_MERGE, size)
+    return with_branches(found.select("repo_name", F.col("node").alias("version_id"), F.col("value").alias("merge")), commits)
+
+
+def changed_merges(stored: DataFrame, commits: DataFrame, size: int = BLOCK_COMMITS) -> DataFrame:
+    """What new ``commits`` add to or change in ``stored``, whose rows are as ``stored_merges`` returns them.
+
+    A stored commit can only change if it has no merge yet, or one younger than the
+    oldest new one of its repository, and so can all commits between the two.  Only
+    those are read again.  ``commits`` must not be stored yet; parents may land after their children.
     """
-    chains = _cut(ancestor_chains(commits, edges))
-    # Chain steps: from a chain bottom to each parent's chain at the parent's height.
-    steps = _cut(edges.join(chains.select("repo_name", F.col("node").alias("child"), F.col("chain").alias("from_chain"),
-                                          F.col("dist").alias("cd")), ["repo_name", "child"]).filter(F.col("cd") == 0).join(
-        chains.select("repo_name", F.col("node").alias("parent"), "chain", "dist"), ["repo_name", "parent"]).select(
-        "repo_name", "from_chain", "chain", "dist"))
-    entry = starts.join(chains, ["repo_name", "node"]).groupBy("repo_name", "qid", "chain").agg(F.max("dist").alias("top"))
-    reached = _cut(entry)
-    frontier = reached
-    while True:
-        nxt = frontier.select("repo_name", "qid", F.col("chain").alias("from_chain")).join(steps, ["repo_name", "from_chain"]).groupBy(
-            "repo_name", "qid", "chain").agg(F.max("dist").alias("top"))
-        j = nxt.join(reached.withColumnRenamed("top", "old_top"), ["repo_name", "qid", "chain"], "left")
-        new_chains = _cut(j.filter(F.col("old_top").isNull()).select("repo_name", "qid", "chain", "top"))
-        raised = j.filter(F.col("old_top").isNotNull() & (F.col("top") > F.col("old_top"))).select("repo_name", "qid", "chain", "top")
-        if new_chains.isEmpty():
-            reached = _cut(reached.unionByName(raised).groupBy("repo_name", "qid", "chain").agg(F.max("top").alias("top")))
-            break
-        reached = _cut(reached.unionByName(new_chains).unionByName(raised).groupBy("repo_name", "qid", "chain").agg(
-            F.max("top").alias("top")))
-        frontier = new_chains
-    return chains, reached
-
-
-def ancestors(starts: DataFrame, commits: DataFrame, edges: DataFrame) -> DataFrame:
-    """All ancestors (inclusive) of each start (repo_name, qid, node)."""
-    chains, reached = ancestor_cover(starts, commits, edges)
-    return reached.join(chains, ["repo_name", "chain"]).filter(F.col("dist") <= F.col("top")).select(
-        "repo_name", "qid", "node")
-
-
-def revision_range(commits: DataFrame, bounds: DataFrame) -> DataFrame:
+    merges = commits.withColumn("own", _merge_key())
+    # A stored child that lands before its parent hands on its merge, or itself if it is one.
+    late = stored.select("repo_name", F.explode("parents").alias("version_id"), "merge", "own").join(commits.select("repo_name", "version_id"), ["repo_name", "version_id"], "left_semi")
+    late = late.groupBy("repo_name", "version_id").agg(F.min(F.least("merge", "own")).alias("given"))
+    merges = merges.join(late, ["repo_name", "version_id"], "left")
+    oldest = merges.groupBy("repo_name").agg(F.min(F.least("own", "given")).alias("oldest"))
+    open_ = stored.join(oldest, "repo_name").where("merge is null or merge > oldest")
+    columns = ["repo_name", F.col("version_id").alias("node"), "parents", "commit_date", "own"]
+    region = merges.select(*columns, "given", F.lit(True).alias("new")).union(open_.select(*columns, F.col("merge").alias("given"), F.lit(False).alias("new")))
+    region = _cut(region)
+    found = hand_on(region.drop("new"), F.unix_seconds("commit_date"), OLDEST_MERGE, size)
+    before = region.select("repo_name", "node", "parents", "commit_date", "own", "new", F.col("given").alias("before"))
+    rows = before.join(found, ["repo_name", "node"]).where("new or not (before <=> value)")
+    return rows.select("repo_name", F.col("node").alias("version_id"), "parents", "commit_date", "own", F.col("value").alias("merge"))
+
+
+def revision_range(commits: DataFrame, bounds: DataFrame, size: int = BLOCK_COMMITS) -> DataFrame:
     """Commits in ``from...to``: those in exactly one of the two ancestor sets.
 
-    ``bounds`` has (repo_name, to_id, from_id); a NULL ``from_id`` gives all
-    ancestors of ``to_id``.
+    ``bounds`` has one row (repo_name, to_id, from_id) a repository; a NULL ``from_id``
+    gives all ancestors of ``to_id``.  Both ends pass a mark of their own down the history.
     """
-    edges = _cut(parent_edges(commits))
-    starts = bounds.select("repo_name", F.lit("to").alias("qid"), F.col("to_id").alias("node")).unionByName(
-        bounds.filter(F.col("from_id").isNotNull()).select("repo_name", F.lit("from").alias("qid"), F.col("from_id").alias("node")))
-    anc = ancestors(starts, commits, edges)
-    counted = anc.groupBy("repo_name", "node").agg(F.count_distinct("qid").alias("sets"))
-    return counted.filter(F.col("sets") == 1).select("repo_name", F.col("node").alias("version_id"))
+    marks = [F.when(F.col("version_id") == F.col(c), mark).otherwise(0) for c, mark in (("to_id", 1), ("from_id", 2))]
+    starts = commits.join(bounds, "repo_name").withColumn("mark", F.nullif((marks[0] + marks[1]).cast("long"), F.lit(0)))
+    flow = Flow(False, or_, F.bit_or, "long", lambda own, value: _either(or_, own, value))
+    nodes = _nodes(starts, F.col("mark"), "long").withColumn("given", F.col("own"))
+    found = hand_on(nodes, F.unix_seconds("commit_date"), flow, size)
+    return found.where("value in (1, 2)").select("repo_name", F.col("node").alias("version_id"))
+
+
+NEW, OLD = 1, 2
 
 
-def expand_push_ranges(pushes: DataFrame, commits: DataFrame) -> DataFrame:
+def _walked(history: pa.Table, marked: pa.Table) -> pa.Table:
+    """Follow pushes through a block, deepest commits first: ``done`` rows are in the range, others go on in lower blocks.
+
+    A push is done when all commits still to visit are ancestors of its old end.
+    """
+    depth = dict(zip(history["node"].to_pylist(), history["depth"].to_pylist()))
+    parents = dict(zip(depth, history["parents"].to_pylist()))
+    lowest, pushes, rows = history["block"][0].as_py() == 0, defaultdict(list), []
+    for row in marked.select(["event_id", "node", "marks", "elsewhere"]).to_pylist():
+        pushes[row["event_id"]].append(row)
+    for event, starts in pushes.items():
+        marks, elsewhere = {r["node"]: r["marks"] for r in starts}, starts[0]["elsewhere"]
+        only_new = {n for n, m in marks.items() if m == NEW}
+        heap = [(-depth[n], n) for n in marks]
+        heapify(heap)
+        while heap and (only_new or elsewhere):
+            _, node = heappop(heap)
+            mark = marks[node]
+            only_new.discard(node)
+            if mark == NEW:
+                rows.append((event, node, mark, True))
+            for p in parents[node] or ():
+                if p not in depth and lowest:
+                    continue
+                if p not in marks and p in depth:
+                    heappush(heap, (-depth[p], p))
+                marks[p] = marks.get(p, 0) | mark
+                (only_new.add if marks[p] == NEW else only_new.discard)(p)
+        if only_new or elsewhere:
+            rows += [(event, n, m, False) for n, m in marks.items() if n not in depth]
+    columns = list(zip(*rows)) or [[]] * 4
+    kinds = (pa.int64(), pa.string(), pa.int32(), pa.bool_())
+    return pa.table({"repo_name": pa.array([history["repo_name"][0].as_py()] * len(rows), pa.string()), **{n: pa.array(c, k) for n, c, k in zip(("event_id", "node", "marks", "done"), columns, kinds)}})
+
+
+def expand_push_ranges(pushes: DataFrame, commits: DataFrame, size: int = BLOCK_COMMITS, pushes_at_once: int = BLOCK_PUSHES) -> DataFrame:
     """One row per commit in each pushed range old..new: ancestors of new except those of old.
 
-    Each distinct start commit is walked once, a chain at a time, however
-    many pushes name it (one push's new commit is usually the next push's
-    old one).  The difference is taken per (push, chain) on the covered
-    heights, so only the part of a chain reached from ``new`` above the part
-    reached from ``old`` is expanded back to commits.  A push whose old or
+    A push is followed from both ends at once, by depth, so it meets little more
+    than the commits of its range, also after a forced push.  A push whose old or
     new hash is not a commit of the repository gives no rows.
     """
-    edges = _cut(parent_edges(commits))
-    known = commits.select("repo_name", F.col("version_id").alias("node"))
-    p = pushes.select("repo_name", "event_id", "old_sha", "new_sha")
-    p = p.join(known.withColumnRenamed("node", "old_sha"), ["repo_name", "old_sha"], "left_semi").join(
-        known.withColumnRenamed("node", "new_sha"), ["repo_name", "new_sha"], "left_semi")
-    starts = p.select("repo_name", F.col("new_sha").alias("node")).unionByName(
-        p.select("repo_name", F.col("old_sha").alias("node"))).distinct().withColumn("qid", F.col("node"))
-    chains, reached = ancestor_cover(starts, commits, edges)
-    cover = reached.select("repo_name", F.col("qid").alias("start"), "chain", "top")
-    new = p.select("repo_name", "event_id", F.col("new_sha").alias("start")).join(cover, ["repo_name", "start"]).select(
-        "repo_name", "event_id", "chain", F.col("top").alias("t_top"))
-    old = p.select("repo_name", "event_id", F.col("old_sha").alias("start")).join(cover, ["repo_name", "start"]).select(
-        "repo_name", "event_id", "chain", F.col("top").alias("f_top"))
-    only_new = new.join(old, ["repo_name", "event_id", "chain"], "left").filter(
-        F.col("f_top").isNull() | (F.col("t_top") > F.col("f_top")))
-    return only_new.join(chains, ["repo_name", "chain"]).filter(
-        (F.col("dist") <= F.col("t_top")) & (F.col("f_top").isNull() | (F.col("dist") > F.col("f_top")))
-    ).select("event_id", "repo_name", F.col("node").alias("version_id"))
+    depths = commit_depth(commits, size).withColumnRenamed("version_id", "node")
+    nodes = commits.select("repo_name", F.col("version_id").alias("node"), "parents").join(depths, ["repo_name", "node"])
+    nodes, several = in_blocks(_cut(nodes), F.col("depth"), size)
+    nodes, push = _cut(nodes) if several else nodes, ["repo_name", "event_id"]
+    ends = F.inline(F.array(F.struct(F.col("new_sha").alias("node"), F.lit(NEW).alias("marks")), F.struct(F.col("old_sha").alias("node"), F.lit(OLD).alias("marks"))))
+    marked = pushes.select(*push, ends).join(nodes.select("repo_name", "node", "block"), ["repo_name", "node"])
+    whole = marked.groupBy(*push).agg(F.bit_or("marks").alias("ends")).where(F.col("ends") == NEW | OLD)
+    marked, found = marked.join(whole.drop("ends"), push, "left_semi"), []
+    at = ["repo_name", "block"]
+    while True:
+        marked = marked.groupBy(*push, "node", "block").agg(F.bit_or("marks").cast("int").alias("marks"))
+        own = Window.partitionBy(*push)
+        marked = marked.withColumn("top", F.max("block").over(own)).withColumn("elsewhere", F.max((F.col("marks") == NEW) & (F.col("block") < F.col("top"))).over(own))
+        marked = _cut(marked) if several else marked
+        active = marked.where("block = top")
+        parts = active.groupBy(*at).agg(F.ceil(F.count(F.lit(1)) / pushes_at_once).cast("int").alias("parts"))
+        # Renamed columns keep the two sides apart where they are grouped together.
+        history = nodes.join(parts, at).select("node", "parents", "depth", *(F.col(c).alias(c) for c in at), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        active = active.join(parts, at).withColumn("part", F.pmod(F.xxhash64("event_id"), "parts").cast("int"))
+        walked = history.groupBy(*at, "part").cogroup(active.groupBy(*at, "part")).applyInArrow(_walked, "repo_name string, event_id long, node string, marks int, done boolean")
+        if not several:
+            return walked.select("event_id", "repo_name", F.col("node").alias("version_id"))
+        walked = _cut(walked)
+        found.append(walked.where("done"))
+        onward = walked.where("not done").join(nodes.select("repo_name", "node", "block"), ["repo_name", "node"])
+        marked = marked.where("block < top").select(*push, "node", "block", "marks").union(onward.select(*push, "node", "block", "marks"))
+        # Pushes end where nothing is left that only their new end reaches.
+        going = marked.groupBy(*push, "node").agg(F.bit_or("marks").alias("marks")).where(F.col("marks") == NEW).select(*push).distinct()
+        marked = _cut(marked.join(going, push, "left_semi"))
+        if marked.isEmpty():
+            return reduce(DataFrame.union, found).select("event_id", "repo_name", F.col("node").alias("version_id"))
 
 
 def latest_commit(commits: DataFrame, before: Column | None = None) -> DataFrame:

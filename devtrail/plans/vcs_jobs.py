@@ -163,6 +163,16 @@ def origin_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.origin_branch(V.distinct_commits(commits))
 
 
+def origin_branch_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branches of origin from two runs: the second reads the commits since July 2024 and stores only what they add or change."""
+    (commits,) = load(spark, data_dir, "vcs_commits")
+    commits, folder = V.distinct_commits(commits), run_folder(spark, "oldest_merges")
+    new = F.col("commit_date") >= F.lit("2024-07-01 00:00:00").cast("timestamp")
+    G.stored_merges(commits.where(~new)).write.parquet(f"{folder}/run=1")
+    G.changed_merges(spark.read.parquet(f"{folder}/run=1"), commits.where(new)).write.parquet(f"{folder}/run=2")
+    return G.with_branches(keep_last(spark.read.parquet(folder), ["repo_name", "version_id"], ["run"]), commits)
+
+
 def commit_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     (commits,) = load(spark, data_dir, "vcs_commits")
     return G.commit_depth(V.distinct_commits(commits))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import bag, diff
+from devtrail.operators import graph, vcs
 from devtrail.plans import review_jobs, vcs_jobs
 
 PATTERNS = [
@@ -140,3 +143,56 @@ def test_expand_push_ranges(spark, folder):
             want.append((eid, r, v))
     got = bag(review_jobs.expand_push_ranges(spark, d).collect())
     assert got == bag(want), diff(got, bag(want))
+
+
+def commits_of(spark, folder):
+    return vcs.distinct_commits(spark.read.parquet(f"{folder}/vcs_commits.parquet"))
+
+
+def test_small_blocks_give_the_same_as_whole_histories(spark, odd):
+    """Blocks of 40 commits, so that most merges and ranges cross borders."""
+    commits = commits_of(spark, odd)
+    for job in (graph.commit_depth, graph.origin_branch):
+        assert bag(job(commits, size=40).collect()) == bag(job(commits).collect())
+    to = graph.latest_commit(commits).withColumnRenamed("version_id", "to_id")
+    bounds = to.join(commits.groupBy("repo_name").agg({"version_id": "min"}).toDF("repo_name", "from_id"), "repo_name")
+    assert bag(graph.revision_range(commits, bounds, size=40).collect()) == bag(graph.revision_range(commits, bounds).collect())
+
+
+def test_forced_and_distant_pushes_over_small_blocks(spark, odd):
+    """Pushes between any two commits of a repository, most of them neither's ancestor."""
+    commits, parents, _ = load(odd)
+    draw, repos = random.Random(3), defaultdict(list)
+    for repo, version in sorted(commits):
+        repos[repo].append(version)
+    pushes = [(i, repo, *draw.choices(repos[repo], k=2)) for i, repo in enumerate(draw.choices(sorted(repos), k=60))]
+    pushes += [(100, pushes[0][1], pushes[0][2], pushes[0][2]), (101, pushes[0][1], "missing", pushes[0][2])]
+    ancestors = {k: closure(k, parents) for k in {(r, v) for _, r, *ends in pushes for v in ends if v != "missing"}}
+    want = bag((i, r, v) for i, repo, old, new in pushes if old != "missing" for r, v in ancestors[repo, new] - ancestors[repo, old])
+    rows = spark.createDataFrame(pushes, "event_id long, repo_name string, old_sha string, new_sha string")
+    for size in (40, 100_000):
+        got = bag(graph.expand_push_ranges(rows, commits_of(spark, odd), size=size, pushes_at_once=7).collect())
+        assert got == want, (size, diff(got, want))
+
+
+def test_stored_merges_are_extended_by_new_commits_only(spark, odd):
+    """Three batches by time, one of them landing before its parents, end where one run over all commits does."""
+    commits = commits_of(spark, odd).withColumn("batch", F.expr("case when commit_date < '2023-10-01' then 1 when commit_date < '2024-06-01' then 0 else 2 end")).cache()
+    state, rewritten = None, []
+    for batch in range(3):
+        new = commits.where(F.col("batch") == batch).drop("batch")
+        changed = graph.changed_merges(state, new) if state is not None else graph.stored_merges(new)
+        changed = changed.checkpoint()
+        rewritten.append((changed.count(), new.count()))
+        state = changed if state is None else state.join(changed, ["repo_name", "version_id"], "left_anti").unionByName(changed).checkpoint()
+    whole = graph.stored_merges(commits.drop("batch"))
+    columns = ["repo_name", "version_id", "merge"]
+    assert bag(state.select(*columns).collect()) == bag(whole.select(*columns).collect())
+    assert bag(graph.with_branches(state, commits).collect()) == bag(graph.origin_branch(commits).collect())
+    last, added = rewritten[2]
+    assert added <= last < added + commits.where("batch < 2").count() / 4
+    commits.unpersist()
+
+
+def test_two_runs_name_the_same_branches_as_one(spark, odd):
+    assert bag(vcs_jobs.origin_branch_incremental(spark, odd).collect()) == bag(vcs_jobs.origin_branch(spark, odd).collect())
