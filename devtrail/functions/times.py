@@ -8,6 +8,8 @@ UTC; jobs pin the session time zone to UTC before bucketing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,25 @@ def utc_text(text: Column) -> Column:
     return F.try_to_timestamp(F.concat(base, F.lit("+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
 
 
+def local_time(text: Column, formats: Sequence[str]) -> Column:
+    """A wall clock time in the first of ``formats`` that fits the whole text; NULL if none does."""
+    return F.coalesce(*(F.try_to_timestamp(F.concat(text, F.lit(" +00")), F.lit(f"{f} x")) for f in formats)).cast("timestamp_ntz")
+
+
+def utc_from_local(wall: Column, zone: Column | str) -> Column:
+    """The instant at which clocks of ``zone`` show ``wall``.
+
+    A time that a clock change repeats means its first occurrence.  One that a change
+    skips is read as if the clocks had not changed yet, so it moves on by what was skipped.
+    """
+    return F.convert_timezone(F.lit(zone) if isinstance(zone, str) else zone, F.lit("UTC"), wall).cast("timestamp")
+
+
+def local_from_utc(instant: Column, zone: Column | str) -> Column:
+    """What clocks of ``zone`` show at an instant."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone) if isinstance(zone, str) else zone, instant.cast("timestamp_ntz"))
+
+
 def second(ts: Column) -> Column:
     return F.date_trunc("second", ts)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CHECK_SCHEMA = "ARRAY<STRUCT<name: STRING, lastCheck: STRUCT<time: BIGINT, ISO: STRING>, isOk: BOOLEAN, details: STRING>>"
@@ -46,13 +46,40 @@ def hourly(rows: DataFrame) -> DataFrame:
     ).select("project_key", "name", F.col("w.start").alias("hour"), "checks", "failures", "mean_value")
 
 
+def spool_health_lines(lines: DataFrame, path: str) -> None:
+    """Write payloads as text files, one a line, in a folder per project.
+
+    Line ends inside a payload become tabs, which JSON reads alike: blank between values, an error in a string.
+    """
+    payload = F.regexp_replace("payload", r"[\r\n]", "\t")
+    lines.select("project_key", payload.alias("value")).write.partitionBy("project_key").text(path)
+
+
 def read_status_lines(spark: SparkSession, path: str, project_key: str | None = None) -> DataFrame:
     """Health lines spooled as text files, one JSON array of checks per line, as (line_id, project_key, payload).
 
-    ``line_id`` hashes the file, its modification time and the line, so a re-read gives the same ids.
+    Without ``project_key``, ``path`` holds a folder per project.  ``line_id`` hashes the file,
+    its modification time and the line, so a re-read gives the same ids.
+    """
+    spooled = spark.read.text(path) if project_key else spark.read.schema("value string, project_key string").text(path)
+    lines = spooled.select(
+        F.col("value").alias("payload"), (F.lit(project_key) if project_key else F.col("project_key")).alias("project_key"),
+        F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_modification_time").alias("__mtime"))
+    return lines.select(F.xxhash64("__file", "__mtime", "payload").alias("line_id"), "project_key", "payload")
+
+
+def outages(checks: DataFrame) -> DataFrame:
+    """Every stretch in which a host check failed, from its first failure to the next success.
+
+    ``checks`` are rows of ``health_rows``; those at one time count as one, which failed if any did.
     """
-    lines = spark.read.text(path).select(
-        F.col("value").alias("payload"), F.col("_metadata.file_path").alias("__file"),
-        F.col("_metadata.file_modification_time").alias("__mtime"))
-    numbered = lines.withColumn("line_id", F.xxhash64("__file", "__mtime", "payload"))
-    return numbered.select("line_id", F.lit(project_key).cast("string").alias("project_key"), "payload")
+    key = ["project_key", "name"]
+    known = checks.where("name is not null and checked_time is not null and ok is not null")
+    known = known.groupBy(*key, "checked_time").agg(F.bool_and("ok").alias("ok"))
+    # A success and the failures behind it share a number.
+    so_far = Window.partitionBy(*key).orderBy("checked_time").rowsBetween(Window.unboundedPreceding, 0)
+    runs = known.withColumn("run", F.sum(F.col("ok").cast("int")).over(so_far)).groupBy(*key, "run").agg(
+        F.min(F.when(F.col("ok"), F.col("checked_time"))).alias("success"), F.min(F.when(~F.col("ok"), F.col("checked_time"))).alias("started_at"), F.count_if(~F.col("ok")).alias("failed_checks"))
+    runs = runs.withColumn("ended_at", F.lead("success").over(Window.partitionBy(*key).orderBy("run")))
+    hours = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 3.6e9
+    return runs.where("started_at is not null").select(*key, "started_at", "ended_at", "failed_checks", hours.alias("hours"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.privacy import pseudonym
+from ..functions.privacy import pseudonym, stored_form
 from ..sources.tables import settings
 from .reviews import latest_requests
+from .vcs import distinct_commits
 
 #: A character that no prefix holds, so that a backslash in one stands for itself.
 _NO_ESCAPE = "\u0001"
@@ -49,3 +50,41 @@ def project_people(entries: DataFrame, commits: DataFrame, requests: DataFrame,
     people = people.withColumn("person", F.when(secret, pseudonym(F.col("login"), F.col("salt"), F.col("pepper"))).otherwise(F.col("login")))
     counts = [F.sum(F.when(F.col("kind") == kind, F.col("acts")).otherwise(0)).alias(name) for kind, name in (("request", "requests"), ("note", "notes"), ("push", "pushes"))]
     return people.groupBy("project_key", "person", "encrypted").agg(*counts)
+
+
+def hashed_authors(commits: DataFrame, entries: DataFrame) -> DataFrame:
+    """Distinct commits of every project, their author's name and mail held as the project's secrets demand."""
+    secrets = settings(entries, "secrets").select("project_key", "salt", "pepper")
+    rows = distinct_commits(commits).where("project_key is not null").join(secrets, "project_key", "left")
+    people = [stored_form(F.col(c), F.col("salt"), F.col("pepper")).alias(c) for c in ("author_name", "author_email")]
+    return rows.select("project_key", "repo_name", "version_id", "commit_date", *people)
+
+
+def find_people(entries: DataFrame, commits: DataFrame, people: DataFrame) -> DataFrame:
+    """What the exports of all projects hold about every account of the directory.
+
+    ``commits`` is as ``hashed_authors`` returns it, ``people`` as ``project_people``.  Pseudonyms
+    can't be read back, so each account is put into the form that each project stores, and
+    these meet the exports on equality.  Commits are counted per author first, so that
+    neither a large project nor a busy author brings many rows to one task.
+    """
+    held = commits.select("project_key").union(people.select("project_key")).distinct()
+    secrets = held.join(settings(entries, "secrets").drop("key"), "project_key", "left")
+    accounts = settings(entries, "account").select(F.concat(F.lit("account/"), "key").alias("account"), "login", "display_name", "mail")
+    salt, pepper = F.col("salt"), F.col("pepper")
+    probes = accounts.crossJoin(secrets).select(
+        "account", "project_key", stored_form(F.col("display_name"), salt, pepper).alias("name"), stored_form(F.col("mail"), salt, pepper).alias("mail"),
+        stored_form(apply_rules(F.col("login"), F.col("username_rules")), salt, pepper).alias("person"))
+
+    def signs(name: str, mail: str) -> Column:
+        return F.inline(F.array(F.struct(F.lit("name").alias("sign"), F.col(name).alias("value")), F.struct(F.lit("mail").alias("sign"), F.col(mail).alias("value"))))
+
+    authors = commits.groupBy("project_key", "author_name", "author_email").agg(
+        F.count(F.lit(1)).alias("commits"), F.min("commit_date").alias("first_commit"), F.max("commit_date").alias("last_commit"))
+    matched = authors.select("*", signs("author_name", "author_email")).join(probes.select("account", "project_key", signs("name", "mail")), ["project_key", "sign", "value"])
+    # An author found by both name and mail is one author.
+    matched = matched.drop("sign", "value").distinct().groupBy("account", "project_key").agg(
+        F.sum("commits").alias("commits"), F.min("first_commit").alias("first_commit"), F.max("last_commit").alias("last_commit"))
+    active = people.join(probes.select("account", "project_key", "person"), ["project_key", "person"]).select("account", "project_key", "requests", "notes", "pushes")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("commits", "requests", "notes", "pushes")]
+    return matched.join(active, ["account", "project_key"], "full").select("account", "project_key", counts[0], "first_commit", "last_commit", *counts[1:])

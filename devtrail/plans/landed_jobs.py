@@ -7,12 +7,18 @@ the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import ci, components, declared_fields, delivery, identities, sources
+from ..functions.privacy import pseudonym
+from ..operators import ci, components, declared_fields, delivery, health, identities, meetings, sources
 from ..operators.issues import current_issues
+from ..operators.vcs import commit_type, distinct_commits
 from ..session import run_folder
 from ..sources import archives, landed_pages
-from .common import load
+from ..sources.export import encode_text, write_export
+from ..sources.export_versions import StoredExport, merge_exports
+from ..sources.tables import settings
+from .common import load, secrets
 
 
 def archived_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +77,48 @@ def sprint_scope_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each sprint began with, gained, lost and finished."""
     issues, board = load(spark, data_dir, "tracker_issues", "sprint_board")
     return delivery.sprint_scope(current_issues(issues), board)
+
+
+def person_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the pseudonymised exports of all projects hold about every person of the directory."""
+    entries, commits, *acts = load(spark, data_dir, "config_entries", "vcs_commits", "review_requests", "review_notes", "push_events")
+    folder, stored = run_folder(spark, "project-exports"), []
+    for name, rows in ("commits", identities.hashed_authors(commits, entries)), ("people", identities.project_people(entries, commits, *acts)):
+        rows.write.partitionBy("project_key").parquet(f"{folder}/{name}")
+        # With its schema named, a folder's project key stays text.
+        stored.append(spark.read.schema(rows.schema).parquet(f"{folder}/{name}"))
+    return identities.find_people(entries, *stored)
+
+
+def archived_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits from three generations of stored exports, for the repositories still pushed to."""
+    commits, pushes = load(spark, data_dir, "vcs_commits", "push_events")
+    salt, pepper = secrets(spark)
+    rows = distinct_commits(commits).select("repo_name", "version_id", "commit_date", F.col("author_name").alias("developer"), "size", commit_type(F.col("parents")).alias("type"))
+    hashed, folder = rows.withColumn("developer", pseudonym(F.col("developer"), salt, pepper)), run_folder(spark, "commit-exports")
+    first = ["repo_name", "version_id", "commit_date", "developer"]
+    write_export(encode_text(rows.where("commit_date < timestamp'2024-01-01'").select(first)), f"{folder}/1")
+    write_export(encode_text(hashed.where("commit_date >= timestamp'2023-07-01' and commit_date < timestamp'2024-07-01'").select(*first, "size")), f"{folder}/2")
+    hashed.where("commit_date >= timestamp'2024-04-01'").write.parquet(f"{folder}/3")
+    exports = [StoredExport(1, f"{folder}/1", first, clear=["developer"]), StoredExport(2, f"{folder}/2", [*first, "size"]), StoredExport(3, f"{folder}/3", rows.columns, text=False)]
+    types = {"repo_name": "string", "version_id": "string", "type": "string", "size": "bigint", "developer": "string", "commit_date": "timestamp"}
+    merged = merge_exports(spark, exports, types, ["repo_name", "version_id"], (salt, pepper), pushes.select("repo_name"))
+    return merged.select("repo_name", "version_id", "export", "type", "size", "developer", F.date_trunc("second", "commit_date").alias("commit_date"))
+
+
+def meeting_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits of each project against its reserved meeting hours, by calendar day in Berlin."""
+    texts, commits = load(spark, data_dir, "landed_texts", "vcs_commits")
+    return meetings.meeting_load(texts, distinct_commits(commits), "Europe/Berlin")
+
+
+def host_outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outage of a host check, from spooled dumps; also writes the lines left out."""
+    lines, entries = load(spark, data_dir, "health_lines", "config_entries")
+    folder = run_folder(spark, "host-outages")
+    health.spool_health_lines(lines, f"{folder}/spool")
+    parsed = health.parse_health_lines(health.read_status_lines(spark, f"{folder}/spool"))
+    known = settings(entries, "project").select(F.col("key").alias("project_key"))
+    unknown = parsed.join(known, "project_key", "left_anti").where("checks is not null").drop("checks")
+    health.quarantined(parsed).unionByName(unknown).write.parquet(f"{folder}/quarantine")
+    return health.outages(health.health_rows(parsed.join(known, "project_key", "left_semi")))

@@ -77,6 +77,7 @@ SCHEMAS: dict[str, str] = {
     ),
     "config_entries": (
         "name STRING, project_key STRING, "
+        "project STRUCT<tracker_name: STRING, main_project: STRING, quality_name: STRING, group_name: STRING>, "
         "secrets STRUCT<salt: STRING, pepper: STRING, "
         "username_rules: ARRAY<STRUCT<prefix: STRING, pattern: STRING, replacement: STRING, mutate: STRING>>>, "
         "source STRUCT<source_type: STRING, name: STRING, url: STRING>, "
@@ -84,7 +85,8 @@ SCHEMAS: dict[str, str] = {
         "field STRUCT<primary_name: STRING, field: STRING, property: STRING, casts: ARRAY<STRING>>, "
         "metric STRUCT<value_type: STRING, direction: INT, qualitative: BOOLEAN, hidden: BOOLEAN>, "
         "gate STRUCT<is_default: BOOLEAN, conditions: ARRAY<STRUCT<metric: STRING, error: STRING>>>, "
-        "component STRUCT<gate: STRING>"
+        "component STRUCT<gate: STRING>, "
+        "account STRUCT<login: STRING, display_name: STRING, mail: STRING>"
     ),
     "ci_jobs": (
         "job_id BIGINT, server STRING, project_key STRING, parent_name STRING, name STRING, "
