@@ -7,19 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def finished_batches(spark: SparkSession, root: str, before: int | None = None) -> list[int]:
-    """Ids of the batches under ``root`` that were written to the end, in order, optionally only those before an id."""
+def folders(spark: SparkSession, root: str, column: str, finished: bool = False) -> list[str]:
+    """Values of ``column`` in the names of the folders under ``root`` (``column=value``), optionally only of those written to the end."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    ids = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
+    found = [st.getPath() for st in fs.listStatus(path) if st.getPath().getName().startswith(f"{column}=")]
+    return [p.getName().split("=", 1)[1] for p in found if not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+
+
+def finished_batches(spark: SparkSession, root: str, before: int | None = None) -> list[int]:
+    """Ids of the batches under ``root`` that were written to the end, in order, optionally only those before an id."""
+    ids = map(int, folders(spark, root, "batch", finished=True))
     return sorted(i for i in ids if before is None or i < before)
 
 

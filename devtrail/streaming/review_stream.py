@@ -4,21 +4,25 @@ Event time is the note's ``created_at`` or the push's ``pushed_at``; rows
 arrive in ``landed_at`` order.  The watermark at a row's arrival is the
 greatest event time of rows with an earlier ``landed_at`` minus the allowed
 delay; a row behind it is dropped.  State between batches is that greatest
-event time, written per batch id; the output is appended per batch id with a
-hash of each row's input columns, and a row identical to one already emitted
-is not emitted again.
+event time, written per batch id.  A row identical to one already emitted is
+not emitted again: hashes of emitted rows lie in a folder per day of their event
+time, and a batch reads only the days that the watermark has not passed yet.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.privacy import canonical_login, is_bot, is_group_account, pseudonym
 from ..operators.lateness import drop_late
 from ..sources.tables import SCHEMAS
-from .batches import finished_batches
+from .batches import finished_batches, folders
 
+#: The day of rows without an event time.
+NO_DAY = "none"
 OUTPUT = "source STRING, id BIGINT, request_or_repo STRING, author STRING, event_time TIMESTAMP, row_hash BIGINT"
 
 
@@ -62,15 +66,25 @@ def _read(spark: SparkSession, root: str, before: int | None = None) -> DataFram
     return spark.read.parquet(f"{root}/batch={ids[-1]}") if ids else None
 
 
+SEEN = "source STRING, row_hash BIGINT, event_time TIMESTAMP, batch INT"
+
+
+def open_days(spark: SparkSession, out_dir: str, best: dt.datetime | None, delay: str) -> list[str]:
+    """Days of emitted rows that a repeat could still be on time for; rows without an event time have a day of their own."""
+    days = folders(spark, f"{out_dir}/seen", "day")
+    if best is None:
+        return days
+    first = spark.range(1).select((F.lit(best).cast("timestamp") - F.expr(f"INTERVAL {delay}")).cast("date").cast("string")).first()[0]
+    return [d for d in days if d >= first or d == NO_DAY]
+
+
 def _process(ready: DataFrame, out_dir: str, batch_id: int, salt: str, pepper: str, delay: str,
-             initial: Column | None, target: str) -> DataFrame:
+             best: dt.datetime | None, target: str) -> DataFrame:
     spark = ready.sparkSession
-    rows = review_activity(ready, salt, pepper, delay, initial)
-    done = finished_batches(spark, f"{out_dir}/rows", batch_id)
-    if done:
-        emitted = spark.read.schema(OUTPUT).parquet(*[f"{out_dir}/rows/batch={i}" for i in done])
-        if initial is not None:  # repeats of earlier rows are late now
-            emitted = emitted.filter(F.col("event_time").isNull() | (F.col("event_time") >= initial - F.expr(f"INTERVAL {delay}")))
+    rows = review_activity(ready, salt, pepper, delay, F.lit(best).cast("timestamp") if best is not None else None)
+    days = open_days(spark, out_dir, best, delay)
+    if days:
+        emitted = spark.read.schema(SEEN).option("basePath", f"{out_dir}/seen").parquet(*[f"{out_dir}/seen/day={d}" for d in days]).where(F.col("batch") < batch_id)
         emitted = emitted.select(F.col("source").alias("__source"), F.col("row_hash").alias("__hash"), F.col("event_time").alias("__time"))
         rows = rows.join(emitted, (F.col("source") == F.col("__source")) & (F.col("row_hash") == F.col("__hash"))
                          & F.col("event_time").eqNullSafe(F.col("__time")), "left_anti")
@@ -78,6 +92,14 @@ def _process(ready: DataFrame, out_dir: str, batch_id: int, salt: str, pepper: s
     return rows
 
 
+def _remember(spark: SparkSession, out_dir: str, batch_id: int) -> None:
+    """File the hashes of a batch's rows by day.  A repeated batch has the same days, and replaces its own files there."""
+    emitted = spark.read.schema(OUTPUT).parquet(f"{out_dir}/rows/batch={batch_id}")
+    day = F.coalesce(F.col("event_time").cast("date").cast("string"), F.lit(NO_DAY))
+    emitted.select("source", "row_hash", "event_time", day.alias("day"), F.lit(batch_id).alias("batch")).repartition("day").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(f"{out_dir}/seen")
+
+
 def emit_batch(batch: DataFrame, batch_id: int, out_dir: str, salt: str, pepper: str, delay: str) -> None:
     """Merge both sources in arrival order.
 
@@ -98,14 +120,14 @@ def emit_batch(batch: DataFrame, batch_id: int, out_dir: str, salt: str, pepper:
     marks = {r["source"]: r["landed"] for r in seen.collect()}
     horizon = min(marks.values()) if len(marks) == 2 else None
     best = state.first()["best"] if state is not None else None
-    initial = F.lit(best).cast("timestamp") if best is not None else None
     if horizon is not None:
         ready = pool.filter(F.col("landed_at") < F.lit(horizon).cast("timestamp"))
         hold = pool.filter(F.col("landed_at") >= F.lit(horizon).cast("timestamp"))
     else:
         ready = pool.limit(0)
         hold = pool
-    _process(ready, out_dir, batch_id, salt, pepper, delay, initial, f"{out_dir}/rows/batch={batch_id}")
+    _process(ready, out_dir, batch_id, salt, pepper, delay, best, f"{out_dir}/rows/batch={batch_id}")
+    _remember(spark, out_dir, batch_id)
     hold.write.mode("overwrite").parquet(f"{out_dir}/buffer/batch={batch_id}")
     new_best = ready.agg(F.max("event_time").alias("m")).first()["m"]
     if best is not None and (new_best is None or best > new_best):
@@ -124,8 +146,7 @@ def flush(spark: SparkSession, out_dir: str, salt: str, pepper: str, delay: str)
     state = spark.read.parquet(f"{out_dir}/state/batch={last}")
     best = state.first()["best"]
     buffer = spark.read.parquet(f"{out_dir}/buffer/batch={last}")
-    _process(buffer, out_dir, last + 1, salt, pepper, delay,
-             F.lit(best).cast("timestamp") if best is not None else None, f"{out_dir}/flush")
+    _process(buffer, out_dir, last + 1, salt, pepper, delay, best, f"{out_dir}/flush")
 
 
 def stream_review_activity(spark: SparkSession, source: str, out_dir: str, checkpoint: str, salt: str, pepper: str,

@@ -1,77 +1,69 @@
 """Report snapshots as a stream, replayed into target versions.
 
-State per report: the latest snapshot seen (it may still grow if its rows
-arrive over several batches) and the snapshot before it, the base it is
-compared with.  Each batch replays, per report it touches, the state plus the
-new rows; versions at or after the latest snapshot of the state are replaced,
-earlier ones are final.  A batch writes targets and state of the reports it
-touches to folders named by its id.  The state also says from which time on
-the batch replaces earlier targets, which readers apply.  A batch replayed
-after a restart rewrites exactly its own folders.
+Spark's state store keeps, per report, the latest snapshot seen (it may still
+grow if its rows arrive over several batches) and the snapshot before it, with
+which it is compared.  A batch therefore reads the state of the reports it
+touches and of no others.  It writes their target rows to a folder named by its
+id, along with the time from which on they replace earlier ones, which readers
+apply.  A batch replayed after a restart starts from the same state and rewrites
+its own folder.
 """
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import quality as Q
 from ..sources.tables import SCHEMAS
 from .batches import finished_batches, read_batches
 
-TARGET_COLUMNS = ["report_uuid", "version_time", "metric_uuid", "target", "low_target", "debt_target", "comment",
-                  "scale", "direction"]
-ROW_COLUMNS = ["report_uuid", "snapshot_at", "metric_uuid", "target", "low_target", "debt_target", "comment",
-               "scale", "direction"]
-
+SETTINGS = ["target", "low_target", "debt_target", "comment", "scale", "direction"]
+TARGETS = ("report_uuid STRING, version_time TIMESTAMP, metric_uuid STRING, target STRING, low_target STRING, "
+           "debt_target STRING, comment STRING, scale STRING, direction STRING")
+#: Times are microseconds, so that neither Python nor a time zone rounds or moves them.
+REPLAYED = "report_uuid STRING, at BIGINT, metric_uuid STRING, settings ARRAY<STRING>, replaces_from BIGINT"
 
-def _state(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    """The rows that the last batch of every report left."""
-    ids = finished_batches(spark, root, before)
-    if not ids:
-        return None
-    stored = read_batches(spark, root, ids)
-    last = stored.groupBy("report_uuid").agg(F.max("batch").alias("batch"))
-    return stored.join(last, ["report_uuid", "batch"], "left_semi").select(*ROW_COLUMNS)
 
+def replay(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Targets that are new or changed in each snapshot of a report, from its last two known snapshots and new rows.
 
-def replay_batch(batch: DataFrame, batch_id: int, types: DataFrame, out_dir: str) -> None:
-    spark = batch.sparkSession
-    rows = Q.target_rows(batch, types).select(*ROW_COLUMNS)
-    state = _state(spark, f"{out_dir}/state", batch_id)
-    if state is None:
-        state = rows.limit(0)
-    carried = state.join(rows.select("report_uuid").distinct(), "report_uuid", "left_semi")
-    combined = carried.unionByName(rows)
-    # With two snapshots in the state, the earlier one is the base, which is replayed but never emitted again.
-    known = carried.groupBy("report_uuid").agg(
-        F.min("snapshot_at").alias("__first"), F.max("snapshot_at").alias("replaces_from"),
-    ).withColumn("__base", F.when(F.col("__first") < F.col("replaces_from"), F.col("__first")))
-    settings_like = combined.select(
-        "report_uuid", "snapshot_at", "metric_uuid", "target", F.col("low_target").alias("near_target"),
-        "debt_target", "comment", "scale", "direction", F.lit(None).cast("string").alias("metric_type"))
-    _, targets = Q.target_changes(settings_like, types.limit(0))
-    targets.join(known, "report_uuid", "left").filter(
-        F.col("__base").isNull() | (F.col("version_time") > F.col("__base"))
-    ).select(*TARGET_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/targets/batch={batch_id}")
-    # New state per touched report: its last two snapshots of the combined rows.
-    w = Window.partitionBy("report_uuid").orderBy(F.col("snapshot_at").desc())
-    last_two = combined.select("report_uuid", "snapshot_at").distinct().withColumn("__r", F.row_number().over(w)).filter("__r <= 2")
-    combined.join(last_two, ["report_uuid", "snapshot_at"], "left_semi").join(
-        known.select("report_uuid", "replaces_from"), "report_uuid", "left"
-    ).select(*ROW_COLUMNS, "replaces_from").write.mode("overwrite").parquet(f"{out_dir}/state/batch={batch_id}")
+    The first row has no metric; it says from which time on the others replace earlier ones.
+    """
+    known = {int(t): s for t, s in json.loads(state.get[0]).items()} if state.exists else {}
+    snapshots = defaultdict(dict, {t: dict(s) for t, s in known.items()})
+    for part in parts:
+        for at, metric, settings in zip(part["at"], part["metric_uuid"], part["settings"]):
+            snapshots[int(at)][metric] = [None if s is None else str(s) for s in settings]
+    times = sorted(snapshots)
+    # Of two known snapshots, the earlier one is only compared with.
+    base = min(known) if len(known) > 1 else None
+    rows = [(key[0], 0, None, None, max(known, default=None))]
+    for before, at in zip([None, *times], times):
+        if base is None or at > base:
+            earlier = snapshots[before] if before is not None else {}
+            rows += [(key[0], at, m, s, None) for m, s in snapshots[at].items() if m not in earlier or earlier[m] != s]
+    state.update((json.dumps({t: snapshots[t] for t in times[-2:]}),))
+    found = pd.DataFrame(rows, columns=["report_uuid", "at", "metric_uuid", "settings", "replaces_from"])
+    yield found.astype({"replaces_from": "Int64"})
 
 
 def current_targets(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Target rows of all batches without those that a later batch of their report replaced; None before the first batch."""
-    ids = finished_batches(spark, f"{out_dir}/state")
+    ids = finished_batches(spark, out_dir)
     if not ids:
         return None
+    stored = read_batches(spark, out_dir, ids)
     later = Window.partitionBy("report_uuid").orderBy("batch")
-    final = read_batches(spark, f"{out_dir}/state", ids).select("report_uuid", "batch", "replaces_from").distinct().withColumn(
-        "__until", F.lead("replaces_from").over(later))
-    return read_batches(spark, f"{out_dir}/targets", ids).join(final, ["report_uuid", "batch"]).filter(
-        F.col("__until").isNull() | (F.col("version_time") < F.col("__until"))).select(*TARGET_COLUMNS)
+    final = stored.where("metric_uuid is null").select("report_uuid", "batch", F.lead("replaces_from").over(later).alias("until"))
+    rows = stored.where("metric_uuid is not null").join(final, ["report_uuid", "batch"]).where("until is null or at < until")
+    return rows.select("report_uuid", F.timestamp_micros("at").alias("version_time"), "metric_uuid", *(F.col("settings")[i].alias(c) for i, c in enumerate(SETTINGS)))
 
 
 def stream_target_changes(spark: SparkSession, source: str, types: DataFrame, out_dir: str, checkpoint: str,
@@ -82,16 +74,16 @@ def stream_target_changes(spark: SparkSession, source: str, types: DataFrame, ou
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    rows = Q.target_rows(reader.parquet(source), types).select(
+        "report_uuid", F.unix_micros("snapshot_at").alias("at"), "metric_uuid", F.array(*SETTINGS).alias("settings"))
+    changes = rows.groupBy("report_uuid").applyInPandasWithState(replay, REPLAYED, "snapshots STRING", "append", GroupStateTimeout.NoTimeout)
     q = (
-        reader.parquet(source).writeStream
-        .foreachBatch(lambda df, bid: replay_batch(df, bid, types, out_dir))
+        changes.writeStream.outputMode("append")
+        .foreachBatch(lambda df, bid: df.write.mode("overwrite").parquet(f"{out_dir}/batch={bid}"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
     out = current_targets(spark, out_dir)
-    if out is None:
-        return spark.createDataFrame([], "report_uuid STRING, version_time TIMESTAMP, metric_uuid STRING, target STRING, "
-                                         "low_target STRING, debt_target STRING, comment STRING, scale STRING, direction STRING")
-    return out
+    return spark.createDataFrame([], TARGETS) if out is None else out

@@ -156,3 +156,40 @@ def test_review_activity_stream_in_pieces_equals_walk(spark, odd):
     got = bag(stream_review_activity(spark, src, f"{out}/a", f"{out}/c", "s4lt", "p3pp3r", **kwargs).collect())
     want = bag(_activity_walk(odd))
     assert got == want, diff(got, want)
+
+
+def test_compacted_history_reads_the_same(spark, odd):
+    """Readers see equal rows before, during and after a compaction, and no longer need the folders it covers."""
+    import os
+
+    from devtrail.streaming.issue_stream import compact, latest_history
+
+    src, staging, out = (tempfile.mkdtemp(prefix=f"compact-{p}-") for p in ("src", "stage", "out"))
+    place(split_by(f"{odd}/tracker_issues.parquet", "fetched_at", 5, staging), src, 0)
+    whole = bag(stream_issue_versions(spark, src, f"{out}/issue", f"{out}/ckpt", max_files_per_trigger=1, compact_every=2).collect())
+    assert sorted(os.listdir(f"{out}/issue/compacted")) == ["batch=1", "batch=3"]
+    assert whole == bag(issue_jobs.issue_history(spark, odd).collect())
+    opened = latest_history(spark, f"{out}/issue")
+    compact(spark, f"{out}/issue", 4)
+    os.remove(f"{out}/issue/compacted/batch=4/_SUCCESS")
+    unfinished = latest_history(spark, f"{out}/issue")
+    compact(spark, f"{out}/issue", 4)
+    finished = latest_history(spark, f"{out}/issue")
+    assert {f.rsplit("/", 2)[1] for f in finished.inputFiles()} == {"batch=4"}
+    a, b, c = (bag(df.collect()) for df in (opened, finished, unfinished.select(*finished.columns)))
+    assert a == b == c
+
+
+def test_review_stream_reads_only_open_days(spark, odd):
+    """After the last batch, repeats can only be on time for the last days of a year and a half."""
+    import datetime as dt
+
+    from devtrail.streaming.batches import folders
+    from devtrail.streaming.review_stream import open_days, stream_review_activity
+
+    out = tempfile.mkdtemp(prefix="review-days-")
+    stream_review_activity(spark, odd, f"{out}/a", f"{out}/c", "s4lt", "p3pp3r")
+    days = sorted(folders(spark, f"{out}/a/seen", "day"))
+    last = dt.datetime.fromisoformat(days[-1])
+    assert len(days) > 50
+    assert len(open_days(spark, f"{out}/a", last, "1 DAY")) <= 2
