@@ -16,6 +16,7 @@ INSTANCE = f"host STRING, jobs ARRAY<STRUCT<{JOB}>>, views ARRAY<STRUCT<name: ST
 def ci_job_catalog(instances: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Flatten jobs, multibranch children (``parent/child``), builds and default parameters.
 
+    A job with many builds may land in several rows, each with some of them.
     Defaults come from the first parameter block in ``actions``, else in ``property``.
     """
     top = instances.select("host", F.explode("jobs").alias("j"))
@@ -37,7 +38,7 @@ def ci_job_catalog(instances: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
                         F.coalesce(first_block(F.col("j.actions")), first_block(F.col("j.property"))).alias("p")).select(
         "host", "job", F.explode("p").alias("d")).select(
         "host", "job", F.col("d.name").alias("parameter"), F.col("d.defaultParameterValue.value").alias("default_value"))
-    return all_jobs.drop("builds"), builds, params
+    return all_jobs.drop("builds").distinct(), builds, params.distinct()
 
 
 def latest_builds(builds: DataFrame) -> DataFrame:
@@ -65,12 +66,13 @@ def latest_builds(builds: DataFrame) -> DataFrame:
 
 
 def ci_usage(instances: DataFrame) -> DataFrame:
-    """Number of top-level jobs, views and nodes per build server host."""
-    return instances.groupBy("host").agg(
-        F.sum(F.coalesce(F.size("jobs"), F.lit(0))).alias("jobs"),
+    """Number of top-level jobs, views and nodes per build server host; a job that lands in several rows counts once."""
+    jobs = instances.select("host", F.explode("jobs.name").alias("job")).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("jobs"))
+    others = instances.groupBy("host").agg(
         F.sum(F.coalesce(F.size("views"), F.lit(0))).alias("views"),
         F.sum(F.coalesce(F.size("nodes"), F.lit(0))).alias("nodes"),
     )
+    return others.join(jobs, "host", "left").select("host", F.coalesce("jobs", F.lit(0)).alias("jobs"), "views", "nodes")
 
 
 def broken_stretches(jobs: DataFrame) -> DataFrame:

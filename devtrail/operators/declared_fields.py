@@ -38,6 +38,10 @@ def _date(text: Column) -> Column:
     return F.when(text.isNotNull(), F.when(known, bare).otherwise(NO_DATE))
 
 
+def _no_value(text: Column) -> Column:
+    return F.lit(None).cast("string")
+
+
 #: Casts from text to text.
 TEXT_CASTS = {
     "str": lambda t: t,
@@ -77,10 +81,16 @@ def field_value(document: Column, field: Row) -> Column:
         if cast in VALUE_CASTS:
             text = VALUE_CASTS[cast](value if text is None else text.cast("variant"))
         else:
-            text = TEXT_CASTS[cast](_text(value) if text is None else text)
+            text = TEXT_CASTS.get(cast, _no_value)(_text(value) if text is None else text)
     return _text(value) if text is None else text
 
 
+def unknown_casts(entries: DataFrame) -> DataFrame:
+    """Declared fields that name a cast which doesn't exist, so that they never have a value."""
+    casts = settings(entries, "field").select(F.col("key").alias("column_name"), F.explode("casts").alias("cast"))
+    return casts.where(~F.col("cast").isin(*TEXT_CASTS, *VALUE_CASTS))
+
+
 def latest_documents(texts: DataFrame) -> DataFrame:
     """issue_id and the parsed ``document`` that was fetched last."""
     documents = texts.where("kind = 'document' and issue_id is not null")

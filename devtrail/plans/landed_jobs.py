@@ -41,9 +41,11 @@ def component_quality_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def declared_field_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values of the declared fields of all issue documents; also writes the ready statuses by id."""
+    """Values of the declared fields of all issue documents; also writes the ready statuses by id, and fields with unknown casts."""
     texts, entries = load(spark, data_dir, "landed_texts", "config_entries")
-    declared_fields.ready_statuses(texts, entries).write.parquet(f"{run_folder(spark, 'declared-fields')}/ready_status")
+    folder = run_folder(spark, "declared-fields")
+    declared_fields.ready_statuses(texts, entries).write.parquet(f"{folder}/ready_status")
+    declared_fields.unknown_casts(entries).write.parquet(f"{folder}/unknown_casts")
     return declared_fields.declared_fields(texts, entries)
 
 
