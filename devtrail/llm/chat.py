@@ -1,9 +1,10 @@
 """Conversations rendered with a chat template that can be read back without loss.
 
-Turns are set between control strings.  A control string inside a text would
-end its turn early, so every rendered turn is parsed again; where the parser
-doesn't find the same role and text, the turn is rendered with its control
-strings escaped by a backslash, and a turn that already holds such an escape
+Turns are set between control strings.  A control string inside a text could
+end its turn early or be taken for one by a tokenizer, so every rendered turn is
+parsed again.  Where the parser meets other control strings than the template's
+own, or another role or text, the turn is rendered with its control strings broken
+up by a backslash behind their first character; one that is already broken up
 gets one more.  All of it is DataFrame work without Python in the tasks.
 """
 
@@ -14,18 +15,20 @@ from pyspark.sql import functions as F
 
 #: Control strings of the template; none is part of another, and texts stand behind and before a blank.
 CONTROLS = ("[INST]", "[/INST]", "<s>", "</s>", "[ROLE]", "[/ROLE]")
-_ANY = "(" + "|".join(c.replace("[", "\\[").replace("]", "\\]") for c in CONTROLS) + ")"
+_ANY = "|".join(c.replace("[", "\\[").replace("]", "\\]") for c in CONTROLS)
+#: What follows the first character of a control string.
+_REST = "(" + "|".join(c[1:].replace("]", "\\]") for c in CONTROLS) + ")"
 #: Users, assistants, and any other role with its name.
 _TURN = r"(?s)\[INST\] (.*?) \[/INST\]|<s> (.*?) </s>|\[ROLE\] (.*?) \[/ROLE\] (.*?) \[/ROLE\]"
 
 
 def escape(text: Column) -> Column:
-    """A backslash before every control string, also before those that have some already."""
-    return F.regexp_replace(text, r"(\\*)" + _ANY, r"\\$1$2")
+    """A backslash behind the first character of every control string, also of those that have some already."""
+    return F.regexp_replace(text, r"([\[<])(\\*)" + _REST, r"$1\\$2$3")
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"\\(\\*)" + _ANY, "$1$2")
+    return F.regexp_replace(text, r"([\[<])\\(\\*)" + _REST, "$1$2$3")
 
 
 def _pieces(role: Column, text: Column) -> tuple[Column, Column, Column]:
@@ -60,7 +63,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     plain = F.concat(*_pieces(F.col("role"), F.col("text")))
-    same = F.col("parsed") == F.array(F.struct("role", "text"))
+    own = F.when(F.col("role").isin("user", "assistant"), 2).otherwise(3)
+    same = (F.col("parsed") == F.array(F.struct("role", "text"))) & (F.regexp_count(plain, F.lit(_ANY)) == own)
     before, text, behind = _pieces(F.col("safe.role"), F.col("safe.text"))
     pieces = (
         rows.withColumn("parsed", parse(plain))
