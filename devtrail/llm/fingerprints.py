@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from .text import mix, placed_words, run_hashes
 
-#: Lanes modulo 2**64 and lanes modulo 2**16.
+#: Lanes modulo 2**64 and lanes modulo 2**32.
 WHOLE, PAIRS = 4, 256
 _STEPS = mix(np.arange(1, WHOLE + 1, dtype=np.uint64))
 
@@ -37,7 +37,7 @@ def fingerprint(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     alone = ~(np.r_[False, joined] | np.r_[joined, False])[: len(words)]
     found = mix(np.r_[(words[:-1] * _STEPS[0] + words[1:])[joined], words[alone]])
     lanes, signs = (found & np.uint64(PAIRS - 1)).astype(np.int64), (found >> np.uint64(63)).astype(np.int64)
-    return whole, np.bincount(lanes, 1.0 - 2.0 * signs, PAIRS).astype(np.int64).astype(np.uint16)
+    return whole, np.bincount(lanes, 1.0 - 2.0 * signs, PAIRS).astype(np.int64).astype(np.uint32)
 
 
 def combine(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], sign: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -46,14 +46,14 @@ def combine(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
 
 
 def encode(lanes: tuple[np.ndarray, np.ndarray]) -> str:
-    return base64.b64encode(lanes[0].astype("<u8").tobytes() + lanes[1].astype("<u2").tobytes()).decode()
+    return base64.b64encode(lanes[0].astype("<u8").tobytes() + lanes[1].astype("<u4").tobytes()).decode()
 
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Estimated share of word pairs in common, from 0 to 1; equal fingerprints give 1."""
     if all((x == y).all() for x, y in zip(a, b)):
         return 1.0
-    x, y = (v[1].astype(np.int16).astype(float) for v in (a, b))
+    x, y = (v[1].astype(np.int32).astype(float) for v in (a, b))
     size = max(x @ x, y @ y)
     return float(np.clip(x @ y / size, 0, 1)) if size else 0.0
 
