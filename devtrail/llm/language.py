@@ -6,11 +6,12 @@ hasn't seen the byte, an escape is paid and the next shorter context asked.  The
 statistics are frozen after training, so the cost of a byte depends only on the
 ``ORDER`` bytes before it, and a text is scored from the counts of its byte
 sequences.  The language that would code the text in the fewest bits wins.
+
+Trees are counted in Spark and kept whole, in sorted arrays that tasks map into memory.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,13 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .sorted_arrays import SortedTable, sorted_table
 from .storage import in_small_batches
 
 ORDER = 3
-#: Nodes kept of all trees together: short contexts first, then the most frequent.
-NODES = 1_000_000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+#: A node's key: its language, its depth, whether it stands for a context, and up to four bytes.
+_LANGUAGE, _DEPTH, _CONTEXT = 1 << 40, 1 << 33, 1 << 32
+#: Characters whose sequences are looked up at once.
+CHARS = 1_000_000
 
 
 def sequences(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -44,61 +47,45 @@ def _suffix(runs: np.ndarray, size: int) -> np.ndarray:
     return runs & np.uint32((1 << (8 * size)) - 1)
 
 
-def _places(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(known, wanted), max(0, len(known) - 1))
-    return at, known[at] == wanted if len(known) else np.zeros(len(wanted), bool)
-
-
-@dataclass
+@dataclass(frozen=True)
 class ContextTrees:
-    """For each depth: known sequences with their bits in every language, and contexts with the bits of their escapes."""
+    """Sequences with how often they occur, and contexts with how often and before how many bytes they do."""
 
     languages: list[str]
-    runs: list[np.ndarray]
-    bits: list[np.ndarray]
-    contexts: list[np.ndarray]
-    escapes: list[np.ndarray]
-
-    def cost(self, wanted: np.ndarray, depth: int = ORDER) -> np.ndarray:
-        """Bits of the last byte of every sequence after the ``depth`` bytes before it, one column a language."""
-        if depth < 0:
-            return np.full((len(wanted), len(self.languages)), 8.0)
-        at, found = _places(self.runs[depth], _suffix(wanted, depth + 1))
-        out = np.empty((len(wanted), len(self.languages)))
-        out[found] = self.bits[depth][at[found]]
-        if not found.all():
-            rest = wanted[~found]
-            at, known = _places(self.contexts[depth], _suffix(rest >> np.uint32(8), depth))
-            out[~found] = self.cost(rest, depth - 1) + np.where(known[:, None], self.escapes[depth][at] if len(self.escapes[depth]) else 0.0, 0.0)
+    nodes: SortedTable
+
+    def cost(self, wanted: np.ndarray) -> np.ndarray:
+        """Bits of the last byte of distinct sequences behind the bytes before it, one column a language."""
+        runs = wanted.astype(np.int64)
+        levels = []
+        for d in range(ORDER + 1):
+            levels += [_DEPTH * d + _suffix(wanted, d + 1).astype(np.int64), _DEPTH * d + _CONTEXT + (_suffix(wanted, d + 1) >> np.uint32(8)).astype(np.int64)]
+        keys, of = np.unique(np.concatenate(levels), return_inverse=True)
+        of = of.reshape(ORDER + 1, 2, len(runs))
+        out = np.empty((len(runs), len(self.languages)))
+        for k in range(len(self.languages)):
+            count, distinct = self.nodes.find(keys + _LANGUAGE * k)
+            bits = np.full(len(runs), 8.0)
+            for node, context in of:
+                seen, total, others = count[node], count[context], distinct[context]
+                # Escapes weigh as much as the distinct bytes that a context has seen; an unknown context costs nothing.
+                bits = np.where(seen > 0, -np.log2(np.maximum(seen, 1) / np.maximum(total + others, 1)), bits - np.log2(np.where(total > 0, others, 1) / np.maximum(total + others, 1)))
+            out[:, k] = bits
         return out
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its share of the probability; no letters: unknown, 0."""
-        if not text or not self.languages or not _LETTER.search(text):
-            return UNKNOWN, 0.0
-        runs, counts = sequences(text)
-        bits = counts @ self.cost(runs)
-        best = int(bits.argmin())
-        return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
-
-
-def build(languages: list[str], language: np.ndarray, depth: np.ndarray, run: np.ndarray, count: np.ndarray) -> ContextTrees:
-    """Trees from counted sequences of every depth; escapes weigh as much as the distinct bytes a context has seen."""
-    trees = ContextTrees(languages, [], [], [], [])
-    for d in range(ORDER + 1):
-        own = depth == d
-        runs, at = np.unique(run[own], return_inverse=True)
-        seen = np.zeros((len(runs), len(languages)))
-        seen[at, language[own]] = count[own]
-        contexts, of = np.unique(_suffix(runs >> np.uint32(8), d), return_inverse=True)
-        total, distinct = (np.stack([np.bincount(of, x[:, k], len(contexts)) for k in range(len(languages))], 1) if len(runs) else np.zeros((0, len(languages))) for x in (seen, seen > 0))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            escape = np.where(total > 0, -np.log2(distinct / (total + distinct)), 0.0)
-            direct = -np.log2(seen / (total + distinct)[of])
-        bits = np.where(seen > 0, direct, escape[of] + trees.cost(runs, d - 1))
-        for held, new in ((trees.runs, runs), (trees.bits, bits), (trees.contexts, contexts), (trees.escapes, escape)):
-            held.append(new)
-    return trees
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """The language of every text and its share of the probability; without letters: unknown, 0."""
+        known = [i for i, t in enumerate(texts) if t and self.languages and any(map(str.isalpha, t))]
+        found, out = [sequences(texts[i]) for i in known], [(UNKNOWN, 0.0)] * len(texts)
+        if not found:
+            return out
+        runs, at = np.unique(np.concatenate([r for r, _ in found]), return_inverse=True)
+        cost = self.cost(runs)
+        for i, (_, counts), own in zip(known, found, np.split(at, np.cumsum([len(r) for r, _ in found])[:-1])):
+            bits = counts @ cost[own]
+            best = int(bits.argmin())
+            out[i] = self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
+        return out
 
 
 def _sum(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -120,19 +107,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_languages(docs: DataFrame) -> ContextTrees:
-    """Context trees of all values of ``lang``, from every text of ``docs`` that has one.
-
-    Sequences are counted over all documents.  The trees that reach the driver
-    and the tasks have at most ``NODES`` nodes, however much text there is.
-    """
+    """Context trees of all values of ``lang``, from every text of ``docs`` that has one; only the names of the languages reach the driver."""
     texts = in_small_batches(docs).where("lang is not null and text is not null").select("lang", "text")
+    languages = sorted(r.lang for r in texts.select("lang").distinct().collect())
+    place = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), F.col("lang")) - 1
     counted = texts.mapInArrow(_count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
     depths = F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), F.col("run").bitwiseAND(F.lit((1 << (8 * d + 8)) - 1)).alias("run")) for d in range(ORDER + 1))))
-    nodes = counted.select("lang", "n", depths.alias("s")).groupBy("lang", "s.depth", "s.run").agg(F.sum("n").alias("n"))
-    rows = nodes.orderBy("depth", F.desc("n"), "lang", "run").limit(NODES).toArrow()
-    languages = sorted(set(rows["lang"].to_pylist()))
-    place = {x: i for i, x in enumerate(languages)}
-    return build(languages, np.array([place[x] for x in rows["lang"].to_pylist()], int), rows["depth"].to_numpy(), rows["run"].to_numpy().astype(np.uint32), rows["n"].to_numpy())
+    nodes = counted.select("n", place.alias("lang"), depths.alias("s")).groupBy("lang", "s.depth", "s.run").agg(F.sum("n").alias("n"))
+    tree = F.col("lang") * F.lit(_LANGUAGE) + F.col("depth") * F.lit(_DEPTH)
+    contexts = nodes.groupBy((tree + F.lit(_CONTEXT) + F.shiftright("run", 8)).alias("key")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct"))
+    return ContextTrees(languages, sorted_table(nodes.select((tree + F.col("run")).alias("key"), "n", F.lit(0).cast("long").alias("distinct")).union(contexts), "context-trees"))
 
 
 def predicted_language(trees: ContextTrees, text: str = "text") -> Column:
@@ -140,7 +124,14 @@ def predicted_language(trees: ContextTrees, text: str = "text") -> Column:
 
     @F.arrow_udf(T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())]))
     def predict(texts: pa.Array) -> pa.Array:
-        found = [trees.predict(t.as_py()) for t in texts]
+        found, held, size = [], [], 0
+        for text in texts.to_pylist():
+            held.append(text)
+            size += len(text or "")
+            if size >= CHARS:
+                found += trees.predict(held)
+                held, size = [], 0
+        found += trees.predict(held)
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])
 
     return predict(F.col(text))
