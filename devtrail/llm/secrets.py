@@ -1,10 +1,16 @@
-"""Secrets in texts: known formats, and values whose guessing would be expensive."""
+"""Secrets in texts: known formats, and values whose guessing would be expensive.
+
+A run of letters is as cheap as a word only if its letters follow each other as
+they do in the documents; otherwise it has to be guessed letter by letter.
+"""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from math import log10
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +38,14 @@ COMMON = (
 ).split()
 _RANKS = {w: log10(i + 2) for i, w in enumerate(COMMON)}
 _LONGEST = max(map(len, COMMON))
-#: Any other run of letters in one case may be a word of a large vocabulary.
+#: Any other run of letters in one case may be a word of a large vocabulary, if it looks like one.
 WORD_COST = 5.0
+_RUN = re.compile(r"[a-z]{3,}")
+#: Letters by byte, 0 for anything else.
+_LETTERS = np.zeros(256, np.int64)
+_LETTERS[ord("a") : ord("z") + 1] = _LETTERS[ord("A") : ord("Z") + 1] = np.arange(1, 27)
+#: By letter before and letter: log10 of how much likelier it is there than at random.  Here, nothing is known of either.
+UNKNOWN_HABITS = np.zeros((27, 27))
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _NEXT = {a + b for row in KEY_ROWS for line in (row, row[::-1]) for a, b in zip(line, line[1:])}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d", re.ASCII)
@@ -46,7 +58,35 @@ def _char_cost(c: str) -> float:
     return 1.0 if c.isdigit() else log10(26) if c.isalpha() and c.isascii() else log10(33) if c.isascii() else 3.0
 
 
-def guess_cost(value: str) -> float:
+def letter_habits(docs: DataFrame) -> np.ndarray:
+    """How letters follow each other, and begin words, in all texts of ``docs``; see ``UNKNOWN_HABITS``.
+
+    A word counts once for some hundred texts, so copies of one text don't set habits.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(27 * 27, np.int64)
+        for batch in batches:
+            words: set[str] = set()
+            for text in batch.column(0):
+                words.update(_RUN.findall((text.as_py() or "").lower()))
+            letters = _LETTERS[np.frombuffer(" ".join(["", *words]).encode(), np.uint8)]
+            total += np.bincount(letters[:-1] * 27 + letters[1:], minlength=27 * 27)
+        yield pa.RecordBatch.from_pydict({"pair": np.arange(27 * 27), "n": total})
+
+    found = np.zeros(27 * 27)
+    for row in in_small_batches(docs).select(F.col("text").cast("string")).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        found[row.pair] = row.n
+    followed = found.reshape(27, 27)[:, 1:] + 5
+    return np.c_[np.zeros(27), np.log10(26 * followed / followed.sum(1, keepdims=True))]
+
+
+def _like_a_word(run: str, habits: np.ndarray) -> bool:
+    letters = _LETTERS[np.frombuffer(run.encode(), np.uint8)]
+    return bool(habits[np.r_[0, letters[:-1]], letters].sum() >= 0)
+
+
+def guess_cost(value: str, habits: np.ndarray = UNKNOWN_HABITS) -> float:
     """log10 of the guesses that the cheapest way to build ``value`` takes.
 
     The value is cut into words, dates, repeats, keyboard walks and single
@@ -75,12 +115,12 @@ def guess_cost(value: str) -> float:
                 reach(i, i + size, rank + 0.3 * (value[i : i + size] != low[i : i + size]))
         if found := _DATE.match(value, i):
             reach(i, found.end(), 2.0 if found.end() - i == 4 else 4.5)
-        if (i == 0 or not value[i - 1].isalpha()) and (found := _WORD.match(value, i)):
+        if (i == 0 or not value[i - 1].isalpha()) and (found := _WORD.match(value, i)) and _like_a_word(found[0], habits):
             reach(i, found.end(), WORD_COST)
     return best[n]
 
 
-def find_secrets(text: str | None) -> list[dict]:
+def find_secrets(text: str | None, habits: np.ndarray = UNKNOWN_HABITS) -> list[dict]:
     """Spans of secrets by start, then kind; positions count code points, end is exclusive.
 
     ``value_start`` is where the secret itself begins: behind the name and sign
@@ -93,20 +133,23 @@ def find_secrets(text: str | None) -> list[dict]:
         found += [(m.start(), 0, m.end(), m.start(1)) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
         for m in CONTEXT.finditer(text):
             value = m[1].rstrip(".,;:!?)]}")
-            if len(value) >= 6 and guess_cost(value) >= LEAST_COST:
+            if len(value) >= 6 and guess_cost(value, habits) >= LEAST_COST:
                 found.append((m.start(1), 3, m.start(1) + len(value), m.start(1)))
     return [{"kind": KINDS[kind], "start": start, "end": end, "value_start": value} for start, kind, end, value in sorted(found)]
 
 
-@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), *(T.StructField(n, T.IntegerType()) for n in ("start", "end", "value_start"))])))
-def secret_spans(texts: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value_start", pa.int32())]))
-    return pa.array([find_secrets(t.as_py()) for t in texts], kind)
+def secret_spans(text: Column, habits: np.ndarray) -> Column:
+    @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), *(T.StructField(n, T.IntegerType()) for n in ("start", "end", "value_start"))])))
+    def spans(texts: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value_start", pa.int32())]))
+        return pa.array([find_secrets(t.as_py(), habits) for t in texts], kind)
 
+    return spans(text)
 
-def redact(text: str | None) -> str | None:
+
+def redact(text: str | None, habits: np.ndarray = UNKNOWN_HABITS) -> str | None:
     """The text with every secret replaced by [SECRET]; other texts and null stay as they are."""
-    found = find_secrets(text)
+    found = find_secrets(text, habits)
     out, at = [], 0
     for start, end in sorted((s["value_start"], s["end"]) for s in found):
         if start >= at:
@@ -115,14 +158,17 @@ def redact(text: str | None) -> str | None:
     return "".join([*out, text[at:]]) if found else text
 
 
-@F.arrow_udf(T.StringType())
-def redacted_text(texts: pa.Array) -> pa.Array:
-    return pa.array([redact(t.as_py()) for t in texts], pa.string())
+def redacted_text(text: Column, habits: np.ndarray) -> Column:
+    @F.arrow_udf(T.StringType())
+    def redacted(texts: pa.Array) -> pa.Array:
+        return pa.array([redact(t.as_py(), habits) for t in texts], pa.string())
+
+    return redacted(text)
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """doc_id and ``secrets``, the spans of :func:`find_secrets`, for every row; null and empty texts have none."""
-    return in_small_batches(docs).select("doc_id", secret_spans(F.col("text")).alias("secrets"))
+    return in_small_batches(docs).select("doc_id", secret_spans(F.col("text"), letter_habits(docs)).alias("secrets"))
 
 
 def listed(spans: Column) -> Column:
@@ -132,7 +178,7 @@ def listed(spans: Column) -> Column:
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with secrets in text replaced; n_chars, where there is one, follows the changed texts."""
-    clean = in_small_batches(docs).withColumn("text", redacted_text(F.col("text")))
+    clean = in_small_batches(docs).withColumn("text", redacted_text(F.col("text"), letter_habits(docs)))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)))
     return clean.select(docs.columns)
