@@ -76,36 +76,39 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80)
     columns are ignored.  Returns doc_id, item_id, start_word (of the passage
     most like the item, counted from 0) and similarity: the shingles that both
     hold over those that either holds, repeats counted.  An item of fewer than
-    five words is one shingle and must occur whole.  Texts that are null or
+    five words is one shingle and must occur whole.  An item with several texts leaks
+    where any of them does.  Texts that are null or
     have no words neither leak nor are leaked, nor do rows without an id.
     Repeated rows count once.
     """
     items = benchmark.select("item_id", words("text").alias("words")).where("item_id is not null and size(words) > 0").distinct()
+    # Texts that share an item's id are told apart by their words.
+    items = items.withColumn("entry", F.xxhash64("words"))
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     sizes = F.size("words")
     kind = F.coalesce(*(F.when(sizes >= least, F.lit(i)) for i, (least, _, _) in enumerate(WINDOWS)))
     hits = None
     for (i,) in sorted(items.select(kind).distinct().collect()):
         _, size, step = WINDOWS[i]
-        wanted = _windows(items.where(kind == i), size, 1, ["item_id"]).withColumnsRenamed({"at": "offset", "print": "item_print"}).distinct()
+        wanted = _windows(items.where(kind == i), size, 1, ["item_id", "entry"]).withColumnsRenamed({"at": "offset", "print": "item_print"}).distinct()
         if wanted.count() <= BROADCAST_ROWS:
             wanted = F.broadcast(wanted)
         found = (
             _windows(texts.select("doc_id", words("text").alias("words")), size, step, ["doc_id"])
             .join(wanted, ["block", "bits"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-            .select("doc_id", "item_id", (F.col("at") - F.col("offset")).alias("start_word"))
+            .select("doc_id", "item_id", "entry", (F.col("at") - F.col("offset")).alias("start_word"))
         )
         hits = found if hits is None else hits.union(found)
     if hits is None:
         return texts.limit(0).join(items.limit(0)).select("doc_id", "item_id", F.lit(0).alias("start_word"), F.lit(0.0).alias("similarity"))
 
     hits = stored(hits.distinct(), "benchmark-hits")
-    place = ["doc_id", "item_id", "start_word"]
+    place = ["doc_id", "item_id", "entry", "start_word"]
     stretch = F.expr("slice(words, greatest(start_word, 0) + 1, greatest(size(item_words) + least(start_word, 0), 0))")
     sides = F.expr(f"concat(transform({_shingles('stretch')}, s -> struct(s, 1 as here, 0 as there)), transform({_shingles('item_words')}, s -> struct(s, 0 as here, 1 as there)))")
     alike = (
-        hits.join(items.select("item_id", F.col("words").alias("item_words")), "item_id")
+        hits.join(items.select("item_id", "entry", F.col("words").alias("item_words")), ["item_id", "entry"])
         .join(with_ids(texts, hits.select("doc_id").distinct()), "doc_id")
         .withColumn("words", words("text"))
         .select(*place, "item_words", stretch.alias("stretch"))
