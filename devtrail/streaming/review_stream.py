@@ -92,9 +92,14 @@ def _process(ready: DataFrame, out_dir: str, batch_id: int, salt: str, pepper: s
     return rows
 
 
-def _remember(spark: SparkSession, out_dir: str, batch_id: int) -> None:
-    """File the hashes of a batch's rows by day.  A repeated batch has the same days, and replaces its own files there."""
+def _remember(spark: SparkSession, out_dir: str, batch_id: int, best: dt.datetime | None, delay: str) -> None:
+    """File the hashes of a batch's rows by day, but for rows whose repeats are late by now.
+
+    A repeated batch has the same days, and replaces its own files there.
+    """
     emitted = spark.read.schema(OUTPUT).parquet(f"{out_dir}/rows/batch={batch_id}")
+    if best is not None:
+        emitted = emitted.where(F.col("event_time").isNull() | (F.col("event_time") >= F.lit(best).cast("timestamp") - F.expr(f"INTERVAL {delay}")))
     day = F.coalesce(F.col("event_time").cast("date").cast("string"), F.lit(NO_DAY))
     emitted.select("source", "row_hash", "event_time", day.alias("day"), F.lit(batch_id).alias("batch")).repartition("day").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(f"{out_dir}/seen")
@@ -127,11 +132,11 @@ def emit_batch(batch: DataFrame, batch_id: int, out_dir: str, salt: str, pepper:
         ready = pool.limit(0)
         hold = pool
     _process(ready, out_dir, batch_id, salt, pepper, delay, best, f"{out_dir}/rows/batch={batch_id}")
-    _remember(spark, out_dir, batch_id)
     hold.write.mode("overwrite").parquet(f"{out_dir}/buffer/batch={batch_id}")
     new_best = ready.agg(F.max("event_time").alias("m")).first()["m"]
     if best is not None and (new_best is None or best > new_best):
         new_best = best
+    _remember(spark, out_dir, batch_id, new_best, delay)
     spark.createDataFrame([(k, v, new_best) for k, v in marks.items()],
                           "source STRING, landed TIMESTAMP, best TIMESTAMP").write.mode("overwrite").parquet(
         f"{out_dir}/state/batch={batch_id}")

@@ -181,15 +181,15 @@ def test_compacted_history_reads_the_same(spark, odd):
 
 
 def test_review_stream_reads_only_open_days(spark, odd):
-    """After the last batch, repeats can only be on time for the last days of a year and a half."""
+    """Of rows over two years, only those of the last days are remembered, and fewer are read as time goes on."""
     import datetime as dt
 
     from devtrail.streaming.batches import folders
     from devtrail.streaming.review_stream import open_days, stream_review_activity
 
     out = tempfile.mkdtemp(prefix="review-days-")
-    stream_review_activity(spark, odd, f"{out}/a", f"{out}/c", "s4lt", "p3pp3r")
+    rows = stream_review_activity(spark, odd, f"{out}/a", f"{out}/c", "s4lt", "p3pp3r")
+    assert rows.selectExpr("date(event_time) as day").distinct().count() > 50
     days = sorted(folders(spark, f"{out}/a/seen", "day"))
-    last = dt.datetime.fromisoformat(days[-1])
-    assert len(days) > 50
-    assert len(open_days(spark, f"{out}/a", last, "1 DAY")) <= 2
+    assert 1 <= len(days) <= 3
+    assert open_days(spark, f"{out}/a", dt.datetime.fromisoformat(days[-1]) + dt.timedelta(days=3), "1 DAY") == []
