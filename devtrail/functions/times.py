@@ -62,3 +62,8 @@ def month_start(ts: Column) -> Column:
 
 def iso_week_monday(ts: Column) -> Column:
     return F.date_trunc("week", ts).cast("date")
+
+
+def moment(text: Column) -> Column:
+    """The instant that an ISO text with an offset such as ``+0200`` names; NULL if it can't be read."""
+    return F.regexp_replace(text, r"([+-]\d\d)(\d\d)$", "$1:$2").try_cast("timestamp")

@@ -500,11 +500,15 @@ def issue_flags_and_labels(current: DataFrame) -> DataFrame:
     )
 
 
+def first_done(current: DataFrame, done_ids: tuple[str, ...] = ("5", "6")) -> DataFrame:
+    """issue_id and done_at, when an issue first got a done status; issues that never did are left out."""
+    items = issue_events(current, []).filter((F.col("kind") == "item") & (F.col("field") == "status") & F.col("to_id").isin(*done_ids))
+    return items.filter(F.col("changed_at").isNotNull()).groupBy("issue_id").agg(F.min("changed_at").alias("done_at"))
+
+
 def issue_lead_times(current: DataFrame, done_ids: tuple[str, ...] = ("5", "6")) -> DataFrame:
     """Per project and month of the first done status: issues and the lower median of hours from creation."""
-    items = issue_events(current, []).filter((F.col("kind") == "item") & (F.col("field") == "status") & F.col("to_id").isin(*done_ids))
-    done = items.filter(F.col("changed_at").isNotNull()).groupBy("issue_id").agg(F.min("changed_at").alias("done_at"))
-    facts = done.join(current.select("issue_id", "project_key", wall_clock(F.col("created")).alias("created_at")), "issue_id")
+    facts = first_done(current, done_ids).join(current.select("issue_id", "project_key", wall_clock(F.col("created")).alias("created_at")), "issue_id")
     hours = (F.unix_micros(F.col("done_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))) / 3.6e9
     facts = facts.select("project_key", F.trunc("done_at", "month").alias("month"), hours.alias("hours"))
     return lower_median(facts, ["project_key", "month"], "hours", "issues", "median_hours")
