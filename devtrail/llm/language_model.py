@@ -3,7 +3,8 @@
 Counting and merging run as Spark jobs over blocks of numpy arrays: a block holds
 the triples, pairs or words of one range of hashes.  The merged counts are written to the
 shared checkpoint folder as sorted hash arrays, one file a range, which scoring
-tasks map into memory, so all workers of a machine share one copy.
+tasks map into memory, so all workers of a machine share one copy.  Blocks and
+files are kept small, since a corpus has almost as many distinct triples as words.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from .sorted_arrays import mapped_columns, width, write_columns
-from .storage import in_small_batches, stored
+from .hash_tables import HashTable, opened_table, write_table
+from .sorted_arrays import width
+from .storage import in_small_batches
 from .text import mix, word_hashes
 
 START, END = np.uint64(1), np.uint64(2)
@@ -26,8 +28,10 @@ START, END = np.uint64(1), np.uint64(2)
 WORD_BITS = 48
 #: First bits of a hash, which choose its range.
 RANGE_BITS = 24
+#: Parts that stand for sums over triples, pairs and words.
+OF_TRIPLES, OF_PAIRS, OF_WORDS = -1, -2, -3
 #: Tokens whose triples are counted at once in a task.
-TOKENS = 1_000_000
+TOKENS = 2_000_000
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -39,12 +43,6 @@ def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(mix(first) + second)
 
 
-def _triple_hash(context: np.ndarray, third: np.ndarray) -> np.ndarray:
-    """It begins with the bits of the context's hash that choose the range, so both lie in the same one."""
-    low = np.uint64((1 << 64 - RANGE_BITS) - 1)
-    return (context & ~low) | (_pair_hash(context, third) & low)
-
-
 def _merge(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Sorted distinct keys, where each first occurs, and sums of the columns."""
     found, first, of = np.unique(keys, return_index=True, return_inverse=True)
@@ -62,21 +60,31 @@ def _from_planes(data: np.ndarray, size: int) -> np.ndarray:
 
 
 def _pack(hashes: list[np.ndarray], counts: list[np.ndarray]) -> bytes:
-    """Columns by bytes of equal weight, which compress well; each word's hash is listed once, and hashes are places in that list."""
+    """Columns by bytes of equal weight, compressed; each word's hash is listed once, and hashes are places in that list.
+
+    Rows are sorted, and the list and the first places are kept as differences.
+    """
     words, at = np.unique(np.concatenate(hashes), return_inverse=True)
-    columns = [*np.split(at, len(hashes)), *counts]
+    places = np.split(at, len(hashes))
+    order = np.lexsort(places[::-1])
+    first, *others = (c[order] for c in [*places, *counts])
+    columns = [np.diff(first, prepend=0), *others]
     widths = [width(c) for c in columns]
-    return bytes([len(hashes), len(widths), *widths]) + len(words).to_bytes(8, "little") + _planes(words, WORD_BITS // 8) + b"".join(map(_planes, columns, widths))
+    data = _planes(np.diff(words, prepend=np.uint64(0)), WORD_BITS // 8) + b"".join(map(_planes, columns, widths))
+    head = np.array([len(hashes), len(words), len(data), *widths], "<u8")
+    return bytes([len(head)]) + head.tobytes() + pa.compress(data, "zstd", asbytes=True)
 
 
 def _unpack(block: bytes) -> list[np.ndarray]:
-    start = 2 + block[1]
-    widths, listed = list(block[2:start]), int.from_bytes(block[start : start + 8], "little") * (WORD_BITS // 8)
-    data = np.frombuffer(block, np.uint8, offset=start + 8)
-    words, data = _from_planes(data[:listed], WORD_BITS // 8), data[listed:]
+    start = 1 + 8 * block[0]
+    hashes, listed, size, *widths = (int(x) for x in np.frombuffer(block[1:start], "<u8"))
+    data = np.frombuffer(pa.decompress(block[start:], size, "zstd", asbytes=True), np.uint8)
+    listed *= WORD_BITS // 8
+    words, data = np.cumsum(_from_planes(data[:listed], WORD_BITS // 8), dtype=np.uint64), data[listed:]
     n = len(data) // sum(widths)
-    columns = [_from_planes(c, w) for c, w in zip(np.split(data, np.cumsum(widths)[:-1] * n), widths)]
-    return [words[c.astype(np.int64)] for c in columns[: block[0]]] + columns[block[0] :]
+    first, *others = (_from_planes(c, w) for c, w in zip(np.split(data, np.cumsum(widths)[:-1] * n), widths))
+    columns = [np.cumsum(first, dtype=np.uint64), *others]
+    return [words[c.astype(np.int64)] for c in columns[:hashes]] + columns[hashes:]
 
 
 def _blocks(part: np.ndarray, hashes: list[np.ndarray], counts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -121,14 +129,14 @@ def _count_triples(parts: int):
         for found in _chunks(tokens(t.as_py()) for batch in batches for t in batch.column(0)):
             first, second, third = _triples(found)
             context = _pair_hash(first, second)
-            _, at, (n,) = _merge(_triple_hash(context, third), [np.ones(len(first))])
+            _, at, (n,) = _merge(_pair_hash(context, third), [np.ones(len(first))])
             yield from _blocks(_part(context[at], 64, parts), [first[at], second[at], third[at]], [n])
 
     return run
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Each part with its blocks' columns joined; rows come sorted by part."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray] | bytes]]:
+    """Each part with its blocks' columns joined, and sums of earlier steps as they are; rows come sorted by part."""
     part, held = None, []
     for batch in batches:
         for p, block in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -136,7 +144,10 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.nda
                 yield part, [np.concatenate(c) for c in zip(*held)]
                 held = []
             part = p
-            held.append(_unpack(block.as_py()))
+            if p < 0:
+                yield p, block.as_py()
+            else:
+                held.append(_unpack(block.as_py()))
     if held:
         yield part, [np.concatenate(c) for c in zip(*held)]
 
@@ -146,8 +157,10 @@ def _counts_of_counts(n: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(n, 5).astype(np.int64), minlength=6)[1:5]
 
 
-def _summary(values: list[int]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"part": pa.array([-1], pa.int32()), "block": [np.array(values, np.int64).tobytes()]})
+def _sums(kind: int, values: list[int] | bytes) -> pa.RecordBatch:
+    """A row that later steps pass on, with sums over one part; ``kind`` is a negative part."""
+    data = values if isinstance(values, bytes) else np.array(values, np.int64).tobytes()
+    return pa.RecordBatch.from_pydict({"part": pa.array([kind], pa.int32()), "block": [data]})
 
 
 def _followers(n: np.ndarray) -> list[np.ndarray]:
@@ -161,14 +174,14 @@ def _merge_triples(parts: int, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, (first, second, third, n) in _parts(batches):
             context = _pair_hash(first, second)
-            hashes, at, (n,) = _merge(_triple_hash(context, third), [n])
-            write_columns(folder, f"triples-{part}", [hashes, n])
-            contexts, _, columns = _merge(context[at], _followers(n))
-            write_columns(folder, f"contexts-{part}", [contexts, *columns])
+            triples, at, (n,) = _merge(_pair_hash(context, third), [n])
+            write_table(folder, f"triples-{part}", triples, [n])
+            contexts, _, columns = _merge(mix(context[at]), _followers(n))
+            write_table(folder, f"contexts-{part}", contexts, columns)
             second, third = second[at], third[at]
             pairs, at, columns = _merge(_pair_hash(second, third), [np.ones(len(n)), n])
             yield from _blocks(_part(pairs, 64, parts), [second[at], third[at]], columns)
-            yield _summary([len(n), *_counts_of_counts(n)])
+            yield _sums(OF_TRIPLES, [len(n), *_counts_of_counts(n)])
 
     return run
 
@@ -177,26 +190,36 @@ def _merge_pairs(parts: int, folder: str):
     """Write each range of pairs with the number of words before them; yield what they add to the statistics of their words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, (first, second, before, n) in _parts(batches):
-            hashes, at, (before, n) = _merge(_pair_hash(first, second), [before, n])
+        for part, found in _parts(batches):
+            if part < 0:
+                yield _sums(part, found)
+                continue
+            first, second, before, n = found
+            pairs, at, (before, n) = _merge(mix(_pair_hash(first, second)), [before, n])
             first, second = first[at], second[at]
-            write_columns(folder, f"pairs-{part}", [hashes, before])
+            write_table(folder, f"pairs-{part}", pairs, [before])
             none, one = np.zeros(len(n)), np.ones(len(n))
             of_second, of_first = [n, one, none, none, none, none], [none, none, *_followers(before)]
             words, _, columns = _merge(np.r_[second, first], [np.r_[a, b] for a, b in zip(of_second, of_first)])
             yield from _blocks(_part(words, WORD_BITS, parts), [words], columns)
-            yield _summary([len(n), *_counts_of_counts(before)])
+            yield _sums(OF_PAIRS, [len(n), *_counts_of_counts(before)])
 
     return run
 
 
 def _merge_words(folder: str):
+    """Write each range of words; yield the sums over all triples, pairs and words."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, (words, *columns) in _parts(batches):
-            words, _, columns = _merge(words, columns)
-            write_columns(folder, f"words-{part}", [words, *columns])
-            real = words != START
-            yield _summary([int(real.sum()), int(columns[0][real].sum()), *_counts_of_counts(columns[1][real])])
+        for part, found in _parts(batches):
+            if part < 0:
+                yield _sums(part, found)
+                continue
+            words, *columns = found
+            keys, at, columns = _merge(mix(words), columns)
+            write_table(folder, f"words-{part}", keys, columns)
+            real = words[at] != START
+            yield _sums(OF_WORDS, [int(real.sum()), int(columns[0][real].sum()), *_counts_of_counts(columns[1][real])])
 
     return run
 
@@ -224,48 +247,43 @@ class KneserNey:
     word_discounts: np.ndarray
     word_rest: float
 
-    def _find(self, kind: str, bits: int, keys: np.ndarray, columns: int) -> list[np.ndarray]:
-        """Counts of sorted keys; 0 for those that the corpus lacks."""
-        if "_open" not in self.__dict__:
-            self._open: dict = {}
+    def _find(self, kind: str, part: np.ndarray, keys: np.ndarray, columns: int) -> list[np.ndarray]:
+        """Counts of distinct keys in their parts; 0 for those that the corpus lacks."""
         out = [np.zeros(len(keys), np.int64) for _ in range(columns)]
-        part = _part(keys, bits, self.parts)
-        cuts = np.searchsorted(part, np.arange(self.parts + 1))
+        order = np.argsort(part.astype(np.uint64) << np.uint64(40) | keys >> np.uint64(24))
+        cuts = np.searchsorted(part[order], np.arange(self.parts + 1))
         for p in np.flatnonzero(np.diff(cuts)):
-            name = f"{kind}-{p}"
-            if name not in self._open:
-                self._open[name] = mapped_columns(self.folder, name)
-            if self._open[name] is None:
-                continue
-            known, *counts = self._open[name]
-            own = slice(cuts[p], cuts[p + 1])
-            at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
-            there = known[at] == keys[own]
-            for o, c in zip(out, counts):
-                o[own] = np.where(there, c[at], 0)
+            own = order[cuts[p] : cuts[p + 1]]
+            table: HashTable | None = opened_table(self.folder, f"{kind}-{p}")
+            if table is not None:
+                for o, c in zip(out, table.find(keys[own])):
+                    o[own] = c
         return out
 
     def score(self, found: list[np.ndarray]) -> list[np.ndarray]:
         """For each text: tokens, known tokens, log10 of the unigram base and of the model."""
         first, second, third = _triples(found)
         words, at = np.unique(np.r_[second, third], return_inverse=True)
-        count, before, *followers = self._find("words", WORD_BITS, words, 6)
+        count, before, *followers = self._find("words", _part(words, WORD_BITS, self.parts), mix(words), 6)
         of_second, of_third = at[: len(second)], at[len(second) :]
         e = self.word_discounts
         word = np.maximum(before - e[np.minimum(before, 3)], 0) / max(1, self.pair_types) + self.word_rest / (self.words + 1)
 
-        def behind(kind: str, keys: np.ndarray, d: np.ndarray, followers: list[np.ndarray], of_context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        def behind(n: np.ndarray, d: np.ndarray, followers: list[np.ndarray], of_context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
             """The probability behind a context, which leaves what it discounts to the shorter one."""
             total, one, two, more = followers
-            keys, at = np.unique(keys, return_inverse=True)
-            (n,) = self._find(kind, 64, keys, 1)
             rest = np.where(total > 0, (d[1] * one + d[2] * two + d[3] * more) / np.maximum(total, 1), 1.0)
-            return np.maximum(n - d[np.minimum(n, 3)], 0)[at] / np.maximum(total, 1)[of_context] + rest[of_context] * shorter
+            return np.maximum(n - d[np.minimum(n, 3)], 0) / np.maximum(total, 1)[of_context] + rest[of_context] * shorter
 
-        pair = behind("pairs", _pair_hash(second, third), self.pair_discounts, followers, of_second, word[of_third])
+        pairs, of_pair = np.unique(_pair_hash(second, third), return_inverse=True)
+        (n,) = self._find("pairs", _part(pairs, 64, self.parts), mix(pairs), 1)
+        pair = behind(n[of_pair], self.pair_discounts, followers, of_second, word[of_third])
         context = _pair_hash(first, second)
         contexts, of_context = np.unique(context, return_inverse=True)
-        triple = behind("triples", _triple_hash(context, third), self.triple_discounts, self._find("contexts", 64, contexts, 4), of_context, pair)
+        followers = self._find("contexts", _part(contexts, 64, self.parts), mix(contexts), 4)
+        triples, at, of_triple = np.unique(_pair_hash(context, third), return_index=True, return_inverse=True)
+        (n,) = self._find("triples", _part(context[at], 64, self.parts), triples, 1)
+        triple = behind(n[of_triple], self.triple_discounts, followers, of_context, pair)
         known = count[of_third]
         base = np.log10((known + 0.5) / (self.train_tokens + 0.5 * (self.words + 1)))
         starts = np.cumsum([0] + [len(f) for f in found[:-1]])
@@ -288,16 +306,15 @@ def train_language_model(docs: DataFrame, parts: int | None = None) -> KneserNey
 
     kind = "part int, block binary"
     counted = docs.select(F.col("text").cast("string")).mapInArrow(_count_triples(parts), kind)
-    pairs = stored(gathered(counted).mapInArrow(_merge_triples(parts, folder), kind), "pair-statistics")
-    words = stored(gathered(pairs.where("part >= 0")).mapInArrow(_merge_pairs(parts, folder), kind), "word-statistics")
-    merged = gathered(words.where("part >= 0")).mapInArrow(_merge_words(folder), kind)
-
-    def total(rows: DataFrame, size: int) -> np.ndarray:
-        return sum((np.frombuffer(r.block, np.int64) for r in rows.where("part < 0").select("block").toLocalIterator()), np.zeros(size, np.int64))
-
-    _, *triple_counts = total(pairs, 5)
-    pair_types, *pair_counts = total(words, 5)
-    distinct, train_tokens, *word_counts = total(merged, 6)
+    pairs = gathered(counted).mapInArrow(_merge_triples(parts, folder), kind)
+    words = gathered(pairs).mapInArrow(_merge_pairs(parts, folder), kind)
+    # Only a few sums a part reach this point; the counts themselves went to the files.
+    sums = {of: np.zeros(6, np.int64) for of in (OF_TRIPLES, OF_PAIRS, OF_WORDS)}
+    for row in gathered(words).mapInArrow(_merge_words(folder), kind).collect():
+        found = np.frombuffer(row.block, np.int64)
+        sums[row.part][: len(found)] += found
+    triple_counts, (pair_types, *pair_counts) = sums[OF_TRIPLES][1:5], sums[OF_PAIRS][:5]
+    distinct, train_tokens, *word_counts = sums[OF_WORDS]
     discounts = _discounts(word_counts)
     shares = np.array([0, word_counts[0], word_counts[1], distinct - word_counts[0] - word_counts[1]])
     rest = float(discounts @ shares / pair_types) if pair_types else 1.0
