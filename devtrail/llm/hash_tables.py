@@ -1,7 +1,8 @@
 """Counts by 64-bit hash in small files that workers map into memory.
 
 A file's hashes are sorted and dealt into buckets by their first bits, so it
-keeps only the next 32 bits of each.  Most entries have one of few counts, so
+keeps only the next 24 bits of each: of a million absent hashes, about one is
+taken for a present one.  Most entries have one of few counts, so
 these are listed once and an entry takes a byte that says which one it has.
 """
 
@@ -40,12 +41,12 @@ def write_table(folder: str, name: str, hashes: np.ndarray, columns: list[np.nda
     codes = codes[of]
     rare = np.flatnonzero(codes == RARE)
 
-    bits = min(32, max(1, len(hashes).bit_length() - BUCKET_BITS))
+    bits = min(40, max(1, len(hashes).bit_length() - BUCKET_BITS))
     sizes = np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
     starts = np.r_[0, np.cumsum(sizes)]
-    rests = (hashes >> np.uint64(32 - bits)).astype("<u4")
+    rests = hashes >> np.uint64(40 - bits)
     head = np.array([bits, sizes.max(), len(hashes), len(columns), len(common), len(rare)], "<u8")
-    arrays = [starts.astype("<u4"), rests, codes, counts[first[common]], rare.astype("<u4"), counts[rare]]
+    arrays = [starts.astype("<u4"), (rests >> np.uint64(8)).astype("<u2"), rests.astype("u1"), codes, counts[first[common]], rare.astype("<u4"), counts[rare]]
     write_columns(folder, name, [np.concatenate([head, *map(_padded, arrays)])])
 
 
@@ -57,23 +58,27 @@ class HashTable:
     longest: int
     starts: np.ndarray
     rests: np.ndarray
+    last_bytes: np.ndarray
     codes: np.ndarray
     common: np.ndarray
     rare: np.ndarray
     rare_counts: np.ndarray
 
+    def _rest(self, at: np.ndarray) -> np.ndarray:
+        return self.rests[at].astype(np.int64) << 8 | self.last_bytes[at]
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """A row for each column, with the counts of the hashes; 0 for those that the table lacks."""
         bucket = (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
-        rest = (hashes >> np.uint64(32 - self.bits)).astype(np.uint32)
+        rest = (hashes >> np.uint64(40 - self.bits)).astype(np.int64) & 0xFFFFFF
         low, end, last = self.starts[bucket].astype(np.int64), self.starts[bucket + 1].astype(np.int64), len(self.rests) - 1
         high = end
         for _ in range(self.longest.bit_length()):
             middle = (low + high) >> 1
-            less = (low < high) & (self.rests[np.minimum(middle, last)] < rest)
+            less = (low < high) & (self._rest(np.minimum(middle, last)) < rest)
             low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
         at = np.minimum(low, last)
-        there = (low < end) & (self.rests[at] == rest)
+        there = (low < end) & (self._rest(at) == rest)
         codes = self.codes[at]
         counts = self.common[np.minimum(codes, len(self.common) - 1)]
         alone = np.flatnonzero(there & (codes == RARE))
@@ -91,9 +96,9 @@ def opened_table(folder: str, name: str) -> HashTable | None:
     data = columns[0]
     bits, longest, n, width, common, rare = (int(x) for x in data[:6])
     at, arrays = 48, []
-    for size, kind in ((1 << bits) + 1, "<u4"), (n, "<u4"), (n, "u1"), (common * width, "<i8"), (rare, "<u4"), (rare * width, "<i8"):
+    for size, kind in ((1 << bits) + 1, "<u4"), (n, "<u2"), (n, "u1"), (n, "u1"), (common * width, "<i8"), (rare, "<u4"), (rare * width, "<i8"):
         taken = size * np.dtype(kind).itemsize
         arrays.append(data.view(np.uint8)[at : at + taken].view(kind))
         at += -(-taken // 8) * 8
-    starts, rests, codes, listed, places, alone = arrays
-    return HashTable(bits, longest, starts, rests, codes, listed.reshape(-1, width), places, alone.reshape(-1, width))
+    starts, rests, last_bytes, codes, listed, places, alone = arrays
+    return HashTable(bits, longest, starts, rests, last_bytes, codes, listed.reshape(-1, width), places, alone.reshape(-1, width))

@@ -43,6 +43,16 @@ def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(mix(first) + second)
 
 
+def _place(first: np.ndarray, second: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """What a pair's part goes by: three bits of either word, then the pair's hash.
+
+    A part so meets an eighth of the words on each side, which keeps blocks
+    short, and pairs of a frequent word still lie in many parts.
+    """
+    shift = np.uint64(WORD_BITS - 3)
+    return (first >> shift) << np.uint64(61) | (second >> shift) << np.uint64(58) | pair >> np.uint64(6)
+
+
 def _merge(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Sorted distinct keys, where each first occurs, and sums of the columns."""
     found, first, of = np.unique(keys, return_index=True, return_inverse=True)
@@ -130,7 +140,7 @@ def _count_triples(parts: int):
             first, second, third = _triples(found)
             context = _pair_hash(first, second)
             _, at, (n,) = _merge(_pair_hash(context, third), [np.ones(len(first))])
-            yield from _blocks(_part(context[at], 64, parts), [first[at], second[at], third[at]], [n])
+            yield from _blocks(_part(_place(first, second, context)[at], 64, parts), [first[at], second[at], third[at]], [n])
 
     return run
 
@@ -180,7 +190,8 @@ def _merge_triples(parts: int, folder: str):
             write_table(folder, f"contexts-{part}", contexts, columns)
             second, third = second[at], third[at]
             pairs, at, columns = _merge(_pair_hash(second, third), [np.ones(len(n)), n])
-            yield from _blocks(_part(pairs, 64, parts), [second[at], third[at]], columns)
+            second, third = second[at], third[at]
+            yield from _blocks(_part(_place(second, third, pairs), 64, parts), [second, third], columns)
             yield _sums(OF_TRIPLES, [len(n), *_counts_of_counts(n)])
 
     return run
@@ -275,14 +286,15 @@ class KneserNey:
             rest = np.where(total > 0, (d[1] * one + d[2] * two + d[3] * more) / np.maximum(total, 1), 1.0)
             return np.maximum(n - d[np.minimum(n, 3)], 0) / np.maximum(total, 1)[of_context] + rest[of_context] * shorter
 
-        pairs, of_pair = np.unique(_pair_hash(second, third), return_inverse=True)
-        (n,) = self._find("pairs", _part(pairs, 64, self.parts), mix(pairs), 1)
+        pairs, at, of_pair = np.unique(_pair_hash(second, third), return_index=True, return_inverse=True)
+        (n,) = self._find("pairs", _part(_place(second[at], third[at], pairs), 64, self.parts), mix(pairs), 1)
         pair = behind(n[of_pair], self.pair_discounts, followers, of_second, word[of_third])
         context = _pair_hash(first, second)
-        contexts, of_context = np.unique(context, return_inverse=True)
-        followers = self._find("contexts", _part(contexts, 64, self.parts), mix(contexts), 4)
+        part = _part(_place(first, second, context), 64, self.parts)
+        contexts, at, of_context = np.unique(context, return_index=True, return_inverse=True)
+        followers = self._find("contexts", part[at], mix(contexts), 4)
         triples, at, of_triple = np.unique(_pair_hash(context, third), return_index=True, return_inverse=True)
-        (n,) = self._find("triples", _part(context[at], 64, self.parts), triples, 1)
+        (n,) = self._find("triples", part[at], triples, 1)
         triple = behind(n[of_triple], self.triple_discounts, followers, of_context, pair)
         known = count[of_third]
         base = np.log10((known + 0.5) / (self.train_tokens + 0.5 * (self.words + 1)))
