@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from compare import bag, diff
+from compare import bag, diff, duck_rows
 from conftest import data_root
 from devtrail.operators.forecast import weeks_needed
 from devtrail.operators.workflow import blocked_work
-from devtrail.plans import report_jobs
+from devtrail.plans import report_jobs, vcs_jobs
 from devtrail.sources.tables import SCHEMAS
 
 FOLDERS = ["sf0.01", "odd"]
@@ -122,3 +122,37 @@ def test_weeks_for_uneven_paces(remaining, units):
     found, counts = np.unique(paces, return_counts=True)
     half, most = weeks_needed(remaining, found, counts.astype(float), units=units)
     assert fits(half, remaining, paces, 0.5) and fits(most, remaining, paces, 0.85)
+
+
+SPRINT_COUNTS = """
+WITH projects AS (SELECT repo_name, min(project_key) AS project_key FROM vcs_commits WHERE project_key IS NOT NULL GROUP BY 1),
+latest AS (SELECT request_id, repo_name FROM review_requests QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC) = 1),
+notes AS (SELECT project_key, created_at AS t FROM (SELECT DISTINCT * FROM review_notes) JOIN latest USING (request_id) JOIN projects USING (repo_name)),
+listed AS (SELECT job_id, project_key, unnest(builds) AS b, generate_subscripts(builds, 1) AS place FROM ci_jobs),
+built AS (SELECT project_key, b.result AS result, make_timestamp(b.started_ms * 1000) AS t FROM listed QUALIFY row_number() OVER (PARTITION BY job_id, b.number ORDER BY place) = 1),
+measured AS (
+  SELECT s.sprint_id, m.metric_uuid, CASE WHEN coalesce(scale, 'count') = 'count' THEN count_status ELSE percentage_status END = 'target_met' AS met
+  FROM sprint_board s JOIN quality_measurements m ON m.project_key = s.project_key AND m."end" BETWEEN s.start_date AND s.end_date
+  QUALIFY row_number() OVER (PARTITION BY s.sprint_id, m.metric_uuid ORDER BY m."end" DESC, m.measurement_id DESC) = 1
+)
+SELECT sprint_id, (SELECT count(*) FROM notes n WHERE n.project_key = s.project_key AND t BETWEEN start_date AND end_date),
+  (SELECT count(*) FROM built b WHERE b.project_key = s.project_key AND t BETWEEN start_date AND end_date),
+  (SELECT count(*) FROM built b WHERE b.project_key = s.project_key AND t BETWEEN start_date AND end_date AND result IN ('FAILURE', 'UNSTABLE')),
+  (SELECT count(*) FROM measured m WHERE m.sprint_id = s.sprint_id), (SELECT count(*) FROM measured m WHERE m.sprint_id = s.sprint_id AND met)
+FROM sprint_board s WHERE start_date IS NOT NULL AND end_date IS NOT NULL
+"""
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sprint_features_equal_counts_over_whole_tables(spark, folder):
+    data = f"{data_root()}/{folder}"
+    got = report_jobs.sprint_feature_table(spark, data).collect()
+    counted = bag((r.sprint_id, r.notes, r.builds, r.failed_builds, r.metrics, r.met) for r in got)
+    want = bag(duck_rows(data, SPRINT_COUNTS))
+    assert counted == want, diff(counted, want)
+    dates = {r["sprint_id"]: (r["start_date"], r["end_date"]) for r in pq.read_table(f"{data}/sprint_board.parquet").to_pylist()}
+    for r in got:
+        ended = sorted((dates[o.sprint_id][1], o.sprint_id, o.done_points) for o in got if o.project_key == r.project_key and dates[o.sprint_id][1] <= dates[r.sprint_id][0])
+        assert r.velocity == (pytest.approx(np.mean([e[2] for e in ended[-3:]])) if ended else None)
+    churn = {(c.project_key, c.sprint_id): (c.commits, c.authors, c.insertions + c.deletions) for c in vcs_jobs.churn_per_sprint(spark, data).collect()}
+    assert all((r.commits, r.authors, r.changed_lines) == churn.get((r.project_key, r.sprint_id), (0, 0, 0)) for r in got)
