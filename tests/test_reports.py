@@ -156,3 +156,10 @@ def test_sprint_features_equal_counts_over_whole_tables(spark, folder):
         assert r.velocity == (pytest.approx(np.mean([e[2] for e in ended[-3:]])) if ended else None)
     churn = {(c.project_key, c.sprint_id): (c.commits, c.authors, c.insertions + c.deletions) for c in vcs_jobs.churn_per_sprint(spark, data).collect()}
     assert all((r.commits, r.authors, r.changed_lines) == churn.get((r.project_key, r.sprint_id), (0, 0, 0)) for r in got)
+
+
+def test_empty_tables_give_empty_reports(spark, tmp_path):
+    for name in ("tracker_issues", "vcs_commits", "file_changes"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (report_jobs.blocked_work_report, report_jobs.defect_origin_report, report_jobs.release_forecast, report_jobs.workflow_time_report):
+        assert job(spark, str(tmp_path)).collect() == []
