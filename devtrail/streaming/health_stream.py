@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import health as H
-from ..sources.tables import SCHEMAS
+from ..sources.tables import stream_table
+from .batches import finished_batches
+
+STATUS = "line_id BIGINT, project_key STRING, name STRING, checked_time TIMESTAMP, ok BOOLEAN, value DOUBLE, max DOUBLE"
 
 
 def append_batch(batch: DataFrame, batch_id: int, table_dir: str, quarantine_dir: str) -> None:
@@ -22,20 +25,16 @@ def append_batch(batch: DataFrame, batch_id: int, table_dir: str, quarantine_dir
 
 def stream_host_health(spark: SparkSession, source: str, table_dir: str, quarantine_dir: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
-    """Run the stream over the files in ``source`` (a folder; ``file_glob`` picks files) until drained, then return the appended status rows."""
-    reader = spark.readStream.schema(SCHEMAS["health_lines"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    """Run the stream over the files in ``source`` (a folder; ``file_glob`` picks files or folders of files) until drained, then return the appended status rows."""
+    lines = stream_table(spark, "health_lines", source, file_glob, max_files_per_trigger)
     q = (
-        reader.parquet(source).writeStream
+        lines.writeStream
         .foreachBatch(lambda df, bid: append_batch(df, bid, table_dir, quarantine_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return spark.read.schema(
-        "line_id BIGINT, project_key STRING, name STRING, checked_time TIMESTAMP, ok BOOLEAN, value DOUBLE, max DOUBLE"
-    ).parquet(table_dir)
+    if not finished_batches(spark, table_dir):
+        return spark.createDataFrame([], STATUS)
+    return spark.read.schema(STATUS).parquet(table_dir)

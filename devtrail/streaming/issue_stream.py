@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import issues as I
-from ..sources.tables import SCHEMAS, table_path
+from ..sources.tables import SCHEMAS, stream_table, table_path
 from .batches import finished_batches, read_batches
 
 #: Batches after which the history is written to one folder again.
@@ -66,13 +66,8 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, compact_every:
 def stream_issue_versions(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, file_glob: str | None = None,
                           compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Run the stream over the files in ``source`` (a folder; ``file_glob`` picks files) until drained, then return the merged history."""
-    reader = spark.readStream.schema(SCHEMAS["tracker_issues"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(source)
+    """Run the stream over the files in ``source`` (a folder; ``file_glob`` picks files or folders of files) until drained, then return the merged history."""
+    stream = stream_table(spark, "tracker_issues", source, file_glob, max_files_per_trigger)
     q = (
         stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, table_dir, compact_every))
         .option("checkpointLocation", checkpoint)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import quality as Q
-from ..sources.tables import SCHEMAS
+from ..sources.tables import stream_table
 from .batches import finished_batches, read_batches
 
 SETTINGS = ["target", "low_target", "debt_target", "comment", "scale", "direction"]
@@ -69,12 +69,8 @@ def current_targets(spark: SparkSession, out_dir: str) -> DataFrame | None:
 def stream_target_changes(spark: SparkSession, source: str, types: DataFrame, out_dir: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Run the stream over the files in ``source`` until drained; return the target rows."""
-    reader = spark.readStream.schema(SCHEMAS["metric_settings"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    rows = Q.target_rows(reader.parquet(source), types).select(
+    settings = stream_table(spark, "metric_settings", source, file_glob, max_files_per_trigger)
+    rows = Q.target_rows(settings, types).select(
         "report_uuid", F.unix_micros("snapshot_at").alias("at"), "metric_uuid", F.array(*SETTINGS).alias("settings"))
     changes = rows.groupBy("report_uuid").applyInPandasWithState(replay, REPLAYED, "snapshots STRING", "append", GroupStateTimeout.NoTimeout)
     q = (

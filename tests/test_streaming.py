@@ -193,3 +193,39 @@ def test_review_stream_reads_only_open_days(spark, odd):
     days = sorted(folders(spark, f"{out}/a/seen", "day"))
     assert 1 <= len(days) <= 3
     assert open_days(spark, f"{out}/a", dt.datetime.fromisoformat(days[-1]) + dt.timedelta(days=3), "1 DAY") == []
+
+
+def in_folders(data_dir: str, *names: str) -> str:
+    """Copies of these tables, each a folder of three files."""
+    import os
+
+    root = tempfile.mkdtemp(prefix="folders-")
+    for name in names:
+        os.makedirs(f"{root}/{name}.parquet")
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        third = -(-table.num_rows // 3)
+        for i in range(3):
+            pq.write_table(table.slice(i * third, third), f"{root}/{name}.parquet/part-{i}.parquet")
+    return root
+
+
+def test_health_stream_reads_a_table_of_several_files(spark, odd):
+    from devtrail.plans import stream_jobs
+
+    got = bag(stream_jobs.stream_host_health(spark, in_folders(odd, "health_lines")).collect())
+    want = bag(stream_jobs.stream_host_health(spark, odd).collect())
+    assert got and got == want, diff(got, want)
+
+
+def test_issue_and_target_streams_read_tables_of_several_files(spark, odd):
+    from devtrail.plans import stream_jobs
+
+    folders = in_folders(odd, "tracker_issues", "metric_settings", "metric_types")
+    for job in (stream_jobs.stream_issue_versions, stream_jobs.stream_target_changes):
+        got, want = bag(job(spark, folders).collect()), bag(job(spark, odd).collect())
+        assert got and got == want, diff(got, want)
+
+
+def test_health_stream_without_files_is_empty(spark):
+    src, out = tempfile.mkdtemp(prefix="health-none-"), tempfile.mkdtemp(prefix="health-out-")
+    assert stream_host_health(spark, src, f"{out}/rows", f"{out}/quarantine", f"{out}/ckpt").count() == 0
