@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.privacy import canonical_login, is_bot, is_group_account, pseudonym
 from ..operators.lateness import drop_late
-from ..sources.tables import SCHEMAS
+from ..sources.tables import stream_table
 from .batches import finished_batches, folders
 
 #: The day of rows without an event time.
@@ -158,8 +158,8 @@ def stream_review_activity(spark: SparkSession, source: str, out_dir: str, check
                            delay: str = "1 DAY", notes_glob: str = "review_notes.parquet",
                            pushes_glob: str = "push_events.parquet") -> DataFrame:
     """Run both streams over ``source`` until drained; return the emitted rows plus the flushed buffer."""
-    notes = spark.readStream.schema(SCHEMAS["review_notes"]).option("pathGlobFilter", notes_glob).parquet(source)
-    pushes = spark.readStream.schema(SCHEMAS["push_events"]).option("pathGlobFilter", pushes_glob).parquet(source)
+    notes = stream_table(spark, "review_notes", source, notes_glob)
+    pushes = stream_table(spark, "push_events", source, pushes_glob)
     events = note_events(notes).unionByName(push_events(pushes))
     q = (
         events.writeStream.foreachBatch(lambda df, bid: emit_batch(df, bid, out_dir, salt, pepper, delay))
@@ -168,7 +168,9 @@ def stream_review_activity(spark: SparkSession, source: str, out_dir: str, check
         .start()
     )
     q.awaitTermination()
-    flush(spark, out_dir, salt, pepper, delay)
     cols = ["source", "id", "request_or_repo", "author", "event_time"]
+    if not finished_batches(spark, f"{out_dir}/state"):
+        return spark.createDataFrame([], OUTPUT).select(*cols)
+    flush(spark, out_dir, salt, pepper, delay)
     emitted = spark.read.schema(OUTPUT).parquet(f"{out_dir}/rows").select(*cols)
     return emitted.unionByName(spark.read.schema(OUTPUT).parquet(f"{out_dir}/flush").select(*cols))

@@ -229,3 +229,22 @@ def test_issue_and_target_streams_read_tables_of_several_files(spark, odd):
 def test_health_stream_without_files_is_empty(spark):
     src, out = tempfile.mkdtemp(prefix="health-none-"), tempfile.mkdtemp(prefix="health-out-")
     assert stream_host_health(spark, src, f"{out}/rows", f"{out}/quarantine", f"{out}/ckpt").count() == 0
+
+
+def test_review_stream_reads_tables_of_several_files(spark, odd):
+    from devtrail.plans.stream_jobs import stream_review_activity
+
+    got = bag(stream_review_activity(spark, in_folders(odd, "review_notes", "push_events")).collect())
+    want = bag(_activity_walk(odd))
+    assert got == want, diff(got, want)
+
+
+def test_review_stream_without_files_is_empty(spark):
+    import os
+
+    from devtrail.plans.stream_jobs import stream_review_activity
+
+    src = tempfile.mkdtemp(prefix="review-none-")
+    for name in ("review_notes", "push_events"):
+        os.makedirs(f"{src}/{name}.parquet")
+    assert stream_review_activity(spark, src).count() == 0
