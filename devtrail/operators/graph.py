@@ -51,6 +51,16 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def by_length(commits: DataFrame, size: int) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """``commits`` of repositories with up to ``size`` of them, those of longer ones, and the names of the longer ones, if any."""
+    names = _cut(commits.groupBy("repo_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > size).select("repo_name"))
+    if names.isEmpty():
+        return commits, None, None
+    # Names are few, as each stands for more than ``size`` commits.
+    names = F.broadcast(names)
+    return commits.join(names, "repo_name", "left_anti"), _cut(commits.join(names, "repo_name", "left_semi")), names
+
+
 def in_blocks(commits: DataFrame, place: Column, size: int) -> tuple[DataFrame, bool]:
     """``commits`` (repo_name, node, ..) with the number of their ``block``, and whether any history has several.
 
@@ -120,10 +130,14 @@ def _settled(nodes: DataFrame, flow: Flow) -> DataFrame:
 
 def hand_on(commits: DataFrame, place: Column, flow: Flow, size: int) -> DataFrame:
     """repo_name, node and the ``value`` that ``flow`` hands to every commit of ``commits`` (repo_name, node, parents, own, given)."""
-    nodes, several = in_blocks(commits, place, size)
-    if not several:
-        return _settled(nodes, flow).drop("sent")
-    nodes = _cut(nodes)
+    short, long, _ = by_length(commits, size)
+    settled = _settled(short.withColumn("block", F.lit(0)), flow).drop("sent")
+    return settled if long is None else settled.union(_in_rounds(long, place, flow, size))
+
+
+def _in_rounds(commits: DataFrame, place: Column, flow: Flow, size: int) -> DataFrame:
+    """``hand_on`` for histories of several blocks; a round moves only blocks that got something new."""
+    nodes = _cut(in_blocks(commits, place, size)[0])
     ends = nodes.select("repo_name", F.col("node").alias("parent"), F.col("block").alias("parent_block"))
     links = nodes.select("repo_name", F.col("node").alias("child"), F.col("block").alias("child_block"), F.explode("parents").alias("parent"))
     source, target = ("parent", "child") if flow.upwards else ("child", "parent")
@@ -137,10 +151,9 @@ def hand_on(commits: DataFrame, place: Column, flow: Flow, size: int) -> DataFra
         given = _cut(now.join(given, key, "left").select(*key, F.col("now").alias("given"), (~F.col("now").eqNullSafe(F.col("given"))).alias("changed")))
         changed = given.where("changed").select("repo_name", "block").distinct()
         given = given.drop("changed")
-        nodes = nodes.drop("given").join(given, key, "left")
         if changed.isEmpty():
-            return _settled(nodes, flow).drop("sent")
-        active = nodes.join(changed, ["repo_name", "block"], "left_semi")
+            return _settled(nodes.drop("given").join(given, key, "left"), flow).drop("sent")
+        active = nodes.drop("given").join(F.broadcast(changed), ["repo_name", "block"], "left_semi").join(given, key, "left")
 
 
 def _nodes(commits: DataFrame, own: Column, given: str) -> DataFrame:
@@ -268,6 +281,27 @@ def _walked(history: pa.Table, marked: pa.Table) -> pa.Table:
     return pa.table({"repo_name": pa.array([history["repo_name"][0].as_py()] * len(rows), pa.string()), **{n: pa.array(c, k) for n, c, k in zip(("event_id", "node", "marks", "done"), columns, kinds)}})
 
 
+def _walked_whole(history: pa.Table, pushes: pa.Table) -> pa.Table:
+    """Ranges of pushes within a whole history."""
+    nodes, parents = history["node"].to_pylist(), history["parents"].to_pylist()
+    at = {n: i for i, n in enumerate(nodes)}
+    marks = defaultdict(lambda: defaultdict(int))
+    for push in pushes.select(["event_id", "old_sha", "new_sha"]).to_pylist():
+        for end, mark in (("new_sha", NEW), ("old_sha", OLD)):
+            if push[end] in at:
+                marks[push["event_id"]][push[end]] |= mark
+    rows = [(event, n, m, False) for event, ends in marks.items() if reduce(or_, ends.values()) == NEW | OLD for n, m in ends.items()]
+    if not rows:
+        return pa.table({"event_id": pa.array([], pa.int64()), "repo_name": pa.array([], pa.string()), "version_id": pa.array([], pa.string())})
+    # Parents come first and roots before all others, as by depth.
+    depth = [0] * len(nodes)
+    for place, i in enumerate(_parents_first([[at[p] for p in listed or () if p in at] for listed in parents])):
+        depth[i] = place
+    whole = pa.table({"repo_name": history["repo_name"], "node": nodes, "parents": history["parents"], "depth": depth, "block": [0] * len(nodes)})
+    found = _walked(whole, pa.table(dict(zip(("event_id", "node", "marks", "elsewhere"), map(list, zip(*rows))))))
+    return found.select(["event_id", "repo_name", "node"]).rename_columns(["event_id", "repo_name", "version_id"])
+
+
 def expand_push_ranges(pushes: DataFrame, commits: DataFrame, size: int = BLOCK_COMMITS, pushes_at_once: int = BLOCK_PUSHES) -> DataFrame:
     """One row per commit in each pushed range old..new: ancestors of new except those of old.
 
@@ -275,10 +309,22 @@ def expand_push_ranges(pushes: DataFrame, commits: DataFrame, size: int = BLOCK_
     than the commits of its range, also after a forced push.  A push whose old or
     new hash is not a commit of the repository gives no rows.
     """
+    pushes = pushes.where("repo_name is not null and event_id is not null")
+    short, long, names = by_length(commits.select("repo_name", "version_id", "parents", "commit_date"), size)
+    near = pushes if long is None else pushes.join(names, "repo_name", "left_anti")
+    parts = near.groupBy("repo_name").agg(F.ceil(F.count(F.lit(1)) / pushes_at_once).cast("int").alias("parts"))
+    # Renamed columns keep the two sides apart where they are grouped together.
+    history = short.join(parts, "repo_name").select(F.col("repo_name").alias("repo_name"), F.col("version_id").alias("node"), "parents", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    near = near.join(parts, "repo_name").withColumn("part", F.pmod(F.xxhash64("event_id"), "parts").cast("int"))
+    ranges = history.groupBy("repo_name", "part").cogroup(near.groupBy("repo_name", "part")).applyInArrow(_walked_whole, "event_id long, repo_name string, version_id string")
+    return ranges if long is None else ranges.union(_expand_in_rounds(pushes.join(names, "repo_name", "left_semi"), long, size, pushes_at_once))
+
+
+def _expand_in_rounds(pushes: DataFrame, commits: DataFrame, size: int, pushes_at_once: int) -> DataFrame:
+    """``expand_push_ranges`` for histories of several blocks, from the top block of each push down."""
     depths = commit_depth(commits, size).withColumnRenamed("version_id", "node")
     nodes = commits.select("repo_name", F.col("version_id").alias("node"), "parents").join(depths, ["repo_name", "node"])
-    nodes, several = in_blocks(_cut(nodes), F.col("depth"), size)
-    nodes, push = _cut(nodes) if several else nodes, ["repo_name", "event_id"]
+    nodes, push = _cut(in_blocks(_cut(nodes), F.col("depth"), size)[0]), ["repo_name", "event_id"]
     ends = F.inline(F.array(F.struct(F.col("new_sha").alias("node"), F.lit(NEW).alias("marks")), F.struct(F.col("old_sha").alias("node"), F.lit(OLD).alias("marks"))))
     marked = pushes.select(*push, ends).join(nodes.select("repo_name", "node", "block"), ["repo_name", "node"])
     whole = marked.groupBy(*push).agg(F.bit_or("marks").alias("ends")).where(F.col("ends") == NEW | OLD)
@@ -288,15 +334,13 @@ def expand_push_ranges(pushes: DataFrame, commits: DataFrame, size: int = BLOCK_
         marked = marked.groupBy(*push, "node", "block").agg(F.bit_or("marks").cast("int").alias("marks"))
         own = Window.partitionBy(*push)
         marked = marked.withColumn("top", F.max("block").over(own)).withColumn("elsewhere", F.max((F.col("marks") == NEW) & (F.col("block") < F.col("top"))).over(own))
-        marked = _cut(marked) if several else marked
+        marked = _cut(marked)
         active = marked.where("block = top")
         parts = active.groupBy(*at).agg(F.ceil(F.count(F.lit(1)) / pushes_at_once).cast("int").alias("parts"))
         # Renamed columns keep the two sides apart where they are grouped together.
-        history = nodes.join(parts, at).select("node", "parents", "depth", *(F.col(c).alias(c) for c in at), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        history = nodes.join(F.broadcast(parts), at).select("node", "parents", "depth", *(F.col(c).alias(c) for c in at), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
         active = active.join(parts, at).withColumn("part", F.pmod(F.xxhash64("event_id"), "parts").cast("int"))
         walked = history.groupBy(*at, "part").cogroup(active.groupBy(*at, "part")).applyInArrow(_walked, "repo_name string, event_id long, node string, marks int, done boolean")
-        if not several:
-            return walked.select("event_id", "repo_name", F.col("node").alias("version_id"))
         walked = _cut(walked)
         found.append(walked.where("done"))
         onward = walked.where("not done").join(nodes.select("repo_name", "node", "block"), ["repo_name", "node"])

@@ -196,3 +196,16 @@ def test_stored_merges_are_extended_by_new_commits_only(spark, odd):
 
 def test_two_runs_name_the_same_branches_as_one(spark, odd):
     assert bag(vcs_jobs.origin_branch_incremental(spark, odd).collect()) == bag(vcs_jobs.origin_branch(spark, odd).collect())
+
+
+def test_rounds_of_a_long_history_leave_short_ones_alone(spark, monkeypatch):
+    """One history of several blocks beside forty of one block: what rounds store is of the long one only."""
+    sizes, cut, stored = {"long": 90, **{f"short-{i}": 30 for i in range(40)}}, graph._cut, []
+    monkeypatch.setattr(graph, "_cut", lambda df: stored.append(cut(df)) or stored[-1])
+    rows = [(repo, f"{repo}/{i}", [f"{repo}/{i - 1}"] if i else [], i) for repo, n in sizes.items() for i in range(n)]
+    commits = spark.createDataFrame(rows, "repo_name string, version_id string, parents array<string>, at long").withColumn("commit_date", F.timestamp_seconds("at"))
+    pushes = spark.createDataFrame([(k, repo, f"{repo}/3", f"{repo}/{n - 2}") for k, (repo, n) in enumerate(sizes.items())], "event_id long, repo_name string, old_sha string, new_sha string")
+    got = bag(graph.expand_push_ranges(pushes, commits, size=40).collect())
+    assert got == bag((k, repo, f"{repo}/{i}") for k, (repo, n) in enumerate(sizes.items()) for i in range(4, n - 1))
+    assert bag(graph.commit_depth(commits, size=40).collect()) == bag((repo, version, i) for repo, version, _, i in rows)
+    assert stored and max(df.count() for df in stored) <= 2 * sizes["long"]
