defect_origin_report: read and order file changes once

Symptom: Tracing bug fixes to earlier commits shuffled about seven times as many bytes as it read.
Evidence: On 0.06 GB of tables it wrote 404 MB and read 681 MB of shuffle data. Changes were joined to commits up to five times, each file's questions were joined back to its months, and whole messages and parent lists were shuffled only to drop copies of commits.
Fix: Changes meet their commits once and give both the history of a file and the questions about it. Two windows answer them without a join. Commits carry only what is read from messages and parents.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 562 -> 309 s, shuffle 4.29 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.40 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 310 -> 399 MB; at 6 GB of input CPU 2265 -> 837 s, shuffle 31.97 -> 8.47 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.43 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 369 -> 462 MB; with hot keys, at 1 GB of input CPU 590 -> 287 s, shuffle 4.29 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.40 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 310 -> 399 MB.

@@ -17,27 +17,37 @@ def defect_origins(current: DataFrame, commits: DataFrame, changes: DataFrame) -
     newest change is carried on to later months, so a file that most commits
     touch is spread over many tasks.
     """
-    file = ["repo_name", "file"]
+    commit, file = ["repo_name", "version_id"], ["repo_name", "file"]
     bugs = current.where("issuetype = '1'").select("issue_id", "issue_key", moment(F.col("created")).alias("reported"))
-    single = distinct_commits(commits).where("coalesce(size(parents), 0) <= 1")
-    edits = (
-        changes.select("repo_name", "version_id", F.col("new_path").alias("file")).distinct()
-        .join(single.select("repo_name", "version_id", "commit_date"), ["repo_name", "version_id"])
-        .select(*file, F.struct("commit_date", "version_id").alias("at"))
-    )
-    fixes = single.select("repo_name", F.struct("commit_date", "version_id").alias("at"), F.explode(named_issues("message")).alias("issue_key")).join(bugs, "issue_key")
+    # Messages and parents are long, so only what is read from them goes with a commit when copies are dropped.
+    read = commits.select(*commit, "commit_date", (F.coalesce(F.size("parents"), F.lit(0)) <= 1).alias("single"), named_issues("message").alias("issue_keys"))
+    single = distinct_commits(read).where("single")
+    fixes = single.select(*commit, F.explode("issue_keys").alias("issue_key")).join(bugs, "issue_key").select(*commit, F.struct("issue_id", "reported", F.col("version_id").alias("fix")).alias("asked"))
+    edits = changes.select(*commit, F.col("new_path").alias("file")).join(single.select(*commit, "commit_date").join(fixes, commit, "left"), commit)
+
+    # Every change is one event of its file, and one of a fix is also a question.
+    at = F.struct("commit_date", "version_id")
     # No version is less than '', so this bound leaves out all that happened at the report or later.
-    report = F.struct(F.col("reported").alias("commit_date"), F.lit("").alias("version_id"))
-    asked = fixes.join(edits, ["repo_name", "at"]).select(*file, F.least("at", report).alias("at"), F.struct("issue_id", "reported", F.col("at.version_id").alias("fix")).alias("asked"))
+    report = F.struct(F.col("asked.reported").alias("commit_date"), F.lit("").alias("version_id"))
+    change = F.struct(at.alias("at"), F.lit(None).cast(fixes.schema["asked"].dataType).alias("asked"))
+    question = F.struct(F.least(at, report).alias("at"), "asked")
+    events = F.when(F.col("asked").isNull(), F.array(change)).otherwise(F.array(change, question))
+    timeline = edits.select(*file, F.inline(events)).withColumn("month", F.trunc("at.commit_date", "month"))
 
-    timeline = edits.withColumn("asked", F.lit(None).cast(asked.schema["asked"].dataType)).unionByName(asked).withColumn("month", F.trunc("at.commit_date", "month"))
     edit = F.when(F.col("asked").isNull(), F.col("at"))
-    months = timeline.groupBy(*file, "month").agg(F.max(edit).alias("newest"))
-    earlier = months.select(*file, "month", F.max("newest").over(Window.partitionBy(*file).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"))
     # Of equal times the question comes first, so a fix doesn't find itself.
-    within = Window.partitionBy(*file, "month").orderBy("at", F.col("asked").isNull()).rowsBetween(Window.unboundedPreceding, -1)
-    answered = timeline.withColumn("same_month", F.max(edit).over(within)).where("asked is not null and month is not null").join(earlier, [*file, "month"])
-    suspect = F.coalesce("same_month", "earlier")
-    unread = asked.where("at.commit_date is null").select("asked.issue_id", "repo_name", "asked.fix", "file", F.lit(None).cast("string").alias("suspect"), F.lit(None).cast("double").alias("hours"))
-    hours = (F.unix_micros("asked.reported") - F.unix_micros(suspect["commit_date"])) / 3.6e9
-    return answered.select("asked.issue_id", "repo_name", "asked.fix", "file", suspect["version_id"].alias("suspect"), hours.alias("hours")).union(unread)
+    within = Window.partitionBy(*file, "month").orderBy("at", F.col("asked").isNull())
+    newest = F.max(edit).over(within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    same_month = F.when(F.col("asked").isNotNull(), F.max(edit).over(within.rowsBetween(Window.unboundedPreceding, -1)))
+    kept = timeline.select("*", newest.alias("newest"), same_month.alias("same_month")).where("asked is not null or at = newest").drop("newest")
+
+    # Questions that their own month answers stay apart from the months of their file, so they don't gather in one task.
+    kept = kept.withColumn("settled", F.when(F.col("same_month").isNotNull(), F.col("month")))
+    earlier = F.max(edit).over(Window.partitionBy(*file, "settled").orderBy("month", F.col("asked").isNull()).rowsBetween(Window.unboundedPreceding, -1))
+    # Without a month, the fix or the report has no time that could be read.
+    suspect = F.when(F.col("month").isNotNull(), F.coalesce("same_month", earlier))
+    answered = kept.withColumn("suspect", suspect).where("asked is not null and (file is not null or month is null)")
+    hours = (F.unix_micros("asked.reported") - F.unix_micros("suspect.commit_date")) / 3.6e9
+    # A file that a commit lists twice has asked twice.
+    found = answered.select(*file, "settled", "asked.issue_id", "asked.fix", F.col("suspect.version_id").alias("suspect"), hours.alias("hours")).distinct()
+    return found.select("issue_id", "repo_name", "fix", "file", "suspect", "hours")

@@ -9,6 +9,7 @@ import pytest
 
 from compare import bag, diff, duck_rows
 from conftest import data_root
+from devtrail.operators.defects import defect_origins
 from devtrail.operators.forecast import weeks_needed
 from devtrail.operators.workflow import blocked_work
 from devtrail.plans import report_jobs, vcs_jobs
@@ -163,3 +164,35 @@ def test_empty_tables_give_empty_reports(spark, tmp_path):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
     for job in (report_jobs.blocked_work_report, report_jobs.defect_origin_report, report_jobs.release_forecast, report_jobs.workflow_time_report):
         assert job(spark, str(tmp_path)).collect() == []
+
+
+def scans(df, column):
+    """How many scans of the plan read ``column``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("FileScan" in line and column in line.partition("Batched")[0] for line in plan.splitlines())
+
+
+def test_causes_of_bugs_come_from_one_pass_over_the_changes(spark, odd):
+    assert scans(report_jobs.defect_origin_report(spark, odd), "new_path") == 1
+
+
+def test_causes_of_bugs_with_missing_times_and_paths_and_repeated_rows(spark):
+    day = lambda month, day: datetime(2024, month, day)
+    bugs = [(1, "P-1", "1", "2024-03-10T12:00:00.000+0000"), (2, "P-2", "1", "unknown"), (3, "P-3", "2", "2024-03-10T12:00:00.000+0000"), (4, "P-1", "1", "2024-01-01T00:00:00.000+0000")]
+    commits = [
+        ("r", "undated", None, "", None), ("r", "old", ["undated"], None, day(1, 5)), ("r", "same month", [], "", day(3, 2)), ("r", "late", [], "", day(3, 11)),
+        ("r", "fix", ["late"], "P-1, P-2 and P-3", day(4, 1)), ("r", "merge", ["fix", "late"], "P-1", day(4, 2)), ("r", "undated fix", [], "P-1", None), (None, "lost", [], "P-1", day(4, 3)),
+    ]
+    changes = [("r", "old", "a"), ("r", "old", "b"), ("r", "same month", "a"), ("r", "late", "a"), ("r", "late", "b"), ("r", "undated", "c"), ("r", "merge", "a"), (None, "lost", "a")]
+    changes += [("r", fix, f) for fix in ("fix", "undated fix") for f in ("a", "a", "b", "c", "new", None)]
+    got = defect_origins(
+        spark.createDataFrame(bugs, "issue_id long, issue_key string, issuetype string, created string"),
+        spark.createDataFrame(commits * 2, "repo_name string, version_id string, parents array<string>, message string, commit_date timestamp"),
+        spark.createDataFrame(changes, "repo_name string, version_id string, new_path string"),
+    )
+    unknown = {(i, "r", fix, f, None, None) for i, fix in ((1, "undated fix"), (2, "fix"), (4, "undated fix")) for f in ("a", "b", "c", "new", None)}
+    hours = lambda since: (datetime(2024, 3, 10, 12) - since).total_seconds() / 3600
+    # Commits without a date count as the oldest.
+    want = unknown | {(1, "r", "fix", "a", "same month", hours(day(3, 2))), (1, "r", "fix", "b", "old", hours(day(1, 5)))}
+    want |= {(i, "r", "fix", f, "undated fix", None) for i, f in ((1, "c"), (1, "new"), (4, "a"), (4, "b"), (4, "c"), (4, "new"))}
+    assert bag(got.collect()) == Counter(want), diff(bag(got.collect()), Counter(want))
