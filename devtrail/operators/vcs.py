churn_per_sprint: build the commit table without joining commits to themselves

Symptom: Counting churn per sprint shuffled about seven times as many bytes as it read.
Evidence: On 0.04 GB of tables it wrote and read 280 MB of shuffle data. Copies of commits were dropped five times, once for each step, and the results were joined back by commit. Line statistics also had the parent as a join key, so both sides were shuffled again.
Fix: Statistics, branch and sprint are added to the same rows one after the other, and the parent is compared beside the join keys. Branches of origin are still found for all commits; they now drop copies once instead of twice.
Effect: at 1 GB of input CPU 609 -> 473 s, shuffle 3.44 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.68 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 321 -> 312 MB; at 6 GB of input CPU 1709 -> 1290 s, shuffle 21.08 -> 14.63 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 4.06 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 625 -> 591 MB; with hot keys, at 1 GB of input CPU 561 -> 497 s, shuffle 3.43 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.68 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 321 -> 312 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,30 +23,31 @@ def commit_type(parents: Column) -> Column:
     return F.when(F.size(parents) > 1, "merge").otherwise("commit")
 
 
-def commit_stats(commits: DataFrame, changes: DataFrame) -> DataFrame:
+def commit_stats(commits: DataFrame, changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Insertions, deletions, files and lines per commit against its first parent.
 
     Change rows are aggregated per (repo, version, parent) before the join,
     so the join meets one small row per commit and parent; a merge's rows
-    against other parents are dropped by the equality on the first parent.
+    against other parents are dropped as they differ from the first parent.
+    ``keep`` names further columns of ``commits`` to return, which saves
+    callers from joining the statistics back to them.
     """
     per_parent = changes.groupBy("repo_name", "version_id", "parent_id").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum(F.coalesce("insertions", F.lit(0))).alias("insertions"),
         F.sum(F.coalesce("deletions", F.lit(0))).alias("deletions"),
     )
-    c = commits.select("repo_name", "version_id", first_parent(F.col("parents")).alias("__fp"), "size")
-    cond = (
-        (c["repo_name"] == per_parent["repo_name"]) & (c["version_id"] == per_parent["version_id"])
-        & c["__fp"].eqNullSafe(per_parent["parent_id"])
-    )
+    c = commits.select("repo_name", "version_id", first_parent(F.col("parents")).alias("__fp"), "size", *keep)
+    # The parent is compared beside the keys: as a key it would have all commits shuffled by it, and callers again by commit.
+    first = F.coalesce(c["__fp"] == per_parent["parent_id"], c["__fp"].isNull() & per_parent["parent_id"].isNull())
+    cond = (c["repo_name"] == per_parent["repo_name"]) & (c["version_id"] == per_parent["version_id"]) & first
     j = c.join(per_parent, cond, "left")
     ins = F.coalesce(per_parent["insertions"], F.lit(0)).cast("bigint")
     dels = F.coalesce(per_parent["deletions"], F.lit(0)).cast("bigint")
     return j.select(
         c["repo_name"], c["version_id"], ins.alias("insertions"), dels.alias("deletions"),
         F.coalesce(per_parent["files"], F.lit(0)).cast("bigint").alias("files"),
-        (ins + dels).alias("lines"), c["size"],
+        (ins + dels).alias("lines"), c["size"], *(c[k] for k in keep),
     )
 
 

@@ -44,15 +44,18 @@ def file_change_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commit_table(commits: DataFrame, changes: DataFrame, board: DataFrame, salt: str, pepper: str) -> DataFrame:
-    """Commit table with type, sprint, line statistics, origin branch and pseudonymised developer."""
-    c = V.distinct_commits(commits)
-    stats = V.commit_stats(c, changes).drop("size")
-    sprint = S.assign_sprint(c.select("repo_name", "version_id", "project_key", "commit_date"), board, "commit_date").select(
-        "repo_name", "version_id", "sprint_id")
-    branch = G.origin_branch(c)
-    return c.join(stats, ["repo_name", "version_id"]).join(sprint, ["repo_name", "version_id"]).join(
-        branch, ["repo_name", "version_id"], "left").select(
-        "repo_name", "version_id", V.commit_type(F.col("parents")).alias("type"), "sprint_id",
+    """Commit table with type, sprint, line statistics, origin branch and pseudonymised developer.
+
+    Each step adds its columns to the commits.  Statistics and branches both
+    join by commit, so the commits are shuffled for them once; the sprint comes
+    last, as it joins by project and day.
+    """
+    c = V.distinct_commits(commits).where("repo_name is not null")
+    stats = V.commit_stats(c, changes, ["parents", "author_email", "author_name", "commit_date", "author_date", "project_key"])
+    table = stats.join(G.origin_branch(c), ["repo_name", "version_id"], "left").where("version_id is not null")
+    table = table.withColumn("type", V.commit_type(F.col("parents"))).drop("parents")
+    return S.assign_sprint(table, board, "commit_date").select(
+        "repo_name", "version_id", "type", "sprint_id",
         "insertions", "deletions", F.col("files").alias("number_of_files"), F.col("lines").alias("number_of_lines"),
         "branch", pseudonym(F.col("author_email"), salt, pepper).alias("developer"),
         pseudonym(F.col("author_name"), salt, pepper).alias("developer_name"),

@@ -93,3 +93,24 @@ def test_churn_sums_the_exported_commits(spark, odd):
     want = bag((*k, n, m, len(people), a, b) for k, (n, m, people, a, b) in groups.items())
     got = bag(vcs_jobs.churn_per_sprint(spark, odd).collect())
     assert got == want, diff(got, want)
+
+
+def test_churn_reads_commits_once_besides_branches(spark, odd):
+    plan = vcs_jobs.churn_per_sprint(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    # Changes, sprints and commits, and twice the commits for their branches.
+    assert plan.count("FileScan parquet") == 5
+
+
+def test_churn_with_missing_keys_parents_and_projects(spark, tmp_path):
+    row = dict.fromkeys(f.split()[0] for f in SCHEMAS["vcs_commits"].split(", "))
+    made = lambda repo, version, parents, **more: row | {"repo_name": repo, "version_id": version, "parents": parents, "author_email": "A@x", "project_key": "P"} | more
+    commits = [
+        made("r", "root", None), made("r", "merge", ["a", "b"], author_email="a@X"), made("r", "empty", [""]), made("r", "plain", ["root"], project_key=None), made("r", "unlisted", ["x"]),
+        made(None, "root", None), made("r", None, ["root"]),
+    ]
+    sums = [("r", "root", None, 1), ("r", "root", "a", 10), ("r", "merge", "a", 100), ("r", "merge", "a", None), ("r", "merge", "b", 1000), ("r", "empty", None, 10_000), ("r", "plain", "root", 7), (None, "root", None, 100_000)]
+    change = dict.fromkeys(f.split()[0] for f in SCHEMAS["file_changes"].split(", "))
+    changes = [change | {"repo_name": r, "version_id": v, "parent_id": p, "insertions": n} for r, v, p, n in sums]
+    for name, rows in (("vcs_commits", commits * 2), ("file_changes", changes), ("sprint_board", [])):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert bag(vcs_jobs.churn_per_sprint(spark, str(tmp_path)).collect()) == bag([("P", None, 4, 1, 1, 101, 0), (None, None, 1, 0, 1, 7, 0)])
