sprint_feature_table: rebuild past issue versions once, not twice

Symptom: The feature table shuffled between four and five times as many bytes as it read, and rebuilding issues took the most time.
Evidence: On 0.08 GB of tables it wrote 356 MB and read 406 MB of shuffle data. Velocity was computed from sprints and joined back to them, so every version of every issue was rebuilt for both sides, from 49 MB read twice.
Fix: Velocity is added to the rows of the sprints in one pass, without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 987 -> 892 s, shuffle 4.29 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.97 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 458 -> 458 MB; at 6 GB of input CPU 2785 -> 2191 s, shuffle 26.37 -> 20.69 GB, spill 0.00 -> 0.00 GB, read 7.48 -> 5.83 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 642 -> 642 MB; with hot keys, at 1 GB of input CPU 882 -> 910 s, shuffle 4.28 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.97 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 458 -> 458 MB.

@@ -11,14 +11,17 @@ from .reviews import latest_requests
 SPRINT = ["sprint_id", "project_key"]
 
 
-def velocities(sprints: DataFrame) -> DataFrame:
-    """sprint_id and velocity: the mean done points of the three sprints of the project that ended last before the start."""
+def with_velocity(sprints: DataFrame) -> DataFrame:
+    """``sprints`` with their velocity: the mean done points of the three sprints of the project that ended last before the start."""
     order = Window.partitionBy("project_key").orderBy("end_date", "sprint_id").rowsBetween(-2, Window.currentRow)
-    ends = sprints.select("project_key", "sprint_id", F.col("end_date").alias("time"), F.lit(0).alias("starts"), F.avg("done_points").over(order).alias("mean"))
-    starts = sprints.select("project_key", "sprint_id", F.col("start_date").alias("time"), F.lit(1).alias("starts"), F.lit(None).cast("double").alias("mean"))
+    means = sprints.withColumn("mean", F.avg("done_points").over(order))
+    # The end of a sprint gives a mean and its start asks for one, so each sprint is taken twice.
+    end = F.struct(F.col("end_date").alias("time"), F.lit(0).alias("starts"), F.col("mean").alias("given"))
+    start = F.struct(F.col("start_date").alias("time"), F.lit(1).alias("starts"), F.lit(None).cast("double").alias("given"))
     # Of equal times ends come first, so a sprint that ends when another starts counts for it.
     before = Window.partitionBy("project_key").orderBy("time", "starts", "sprint_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ends.union(starts).withColumn("velocity", F.last("mean", ignorenulls=True).over(before)).where("starts = 1").select("sprint_id", "velocity")
+    times = means.select(*sprints.columns, F.inline(F.array(end, start)))
+    return times.withColumn("velocity", F.last("given", ignorenulls=True).over(before)).where("starts = 1").select(*sprints.columns, "velocity")
 
 
 def during(facts: DataFrame, sprints: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def sprint_features(
         during(built, sprints).groupBy(*SPRINT).agg(count("builds"), F.count_if("failed").alias("failed_builds")),
         last.groupBy(*SPRINT).agg(count("metrics"), F.count_if("met").alias("met")),
     ]
-    rows = sprints.join(velocities(sprints), "sprint_id")
+    rows = with_velocity(sprints)
     for part in parts:
         rows = rows.join(part, SPRINT, "left")
     counts = ["commits", "authors", "changed_lines", "notes", "builds", "failed_builds", "metrics", "met"]

@@ -11,6 +11,7 @@ from compare import bag, diff, duck_rows
 from conftest import data_root
 from devtrail.operators.defects import defect_origins
 from devtrail.operators.forecast import weeks_needed
+from devtrail.operators.sprint_features import with_velocity
 from devtrail.operators.workflow import blocked_work
 from devtrail.plans import report_jobs, vcs_jobs
 from devtrail.sources.tables import SCHEMAS
@@ -196,3 +197,15 @@ def test_causes_of_bugs_with_missing_times_and_paths_and_repeated_rows(spark):
     want = unknown | {(1, "r", "fix", "a", "same month", hours(day(3, 2))), (1, "r", "fix", "b", "old", hours(day(1, 5)))}
     want |= {(i, "r", "fix", f, "undated fix", None) for i, f in ((1, "c"), (1, "new"), (4, "a"), (4, "b"), (4, "c"), (4, "new"))}
     assert bag(got.collect()) == Counter(want), diff(bag(got.collect()), Counter(want))
+
+
+def test_sprint_features_rebuild_issues_once(spark, odd):
+    assert scans(report_jobs.sprint_feature_table(spark, odd), "histories") == 1
+
+
+def test_velocity_of_sprints_that_touch_or_have_no_project(spark):
+    day = lambda d: datetime(2024, 3, d)
+    sprints = [(1, "P", 4.0, day(1), day(5)), (2, "P", 8.0, day(5), day(9)), (3, "P", None, day(5), day(9)), (4, "P", 1.0, day(9), day(9)), (5, "P", 2.0, day(20), day(10)), (6, None, 3.0, day(1), day(2)), (7, None, 5.0, day(3), day(4))]
+    got = with_velocity(spark.createDataFrame(sprints, "sprint_id long, project_key string, done_points double, start_date timestamp, end_date timestamp"))
+    # Sprint 4 starts as it ends, so it counts for itself; sprint 5 ends before it starts.
+    assert {tuple(r)[:5]: r.velocity for r in got.collect()} == dict(zip(sprints, (None, 4.0, 4.0, 4.5, 1.5, None, 3.0)))
